@@ -5,7 +5,9 @@ edges (parallel edges each carry it); every title v of U then gets
 ``d * (sum received) + (1 - d) / N``. Rank held by pages without out-links is not
 passed on, so ranks can sum to well under 1. Round 0 is 1/N on V.
 
-Each round is one join (weighted edges with the current ranks, on ``src``) and one
+The static inputs of the rounds (edges with their source's out-degree, and U) are
+written once to the checkpoint folder, so every round plans over small scans. Each
+round is one join (weighted edges with the current ranks, on ``src``) and one
 aggregation (sum per target, with a zero row per title of U so that titles nothing
 links to are kept) - one shuffle of the per-title partial sums, combined map side, so
 a hub target never gathers its in-edges in one task. A source page with very many
@@ -18,11 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..functions.order import number_rows
-from ..storage import materialize, read_committed
+from ..functions.order import number_rows, top_rows
+from ..storage import cut_lineage, materialize, read_committed, remove_own_folder
 from .graph import LinkGraph
 
 # The single-precision 0.85 widened to double: the damping the ranking is defined with.
@@ -73,6 +75,30 @@ def rank_step(
     return summed.select("title", (F.lit(damping) * F.col("s") + F.lit(base)).alias("rank"))
 
 
+def _step_with_change(
+    weighted_edges: DataFrame, ranked: DataFrame, ranks: DataFrame, n: int, damping: float
+) -> DataFrame:
+    """:func:`rank_step` plus ``_d``, each title's change from ``ranks``: the old rank
+    rides along in the same aggregation, so no join is needed to compare rounds."""
+    received = rank_contributions(weighted_edges, ranks).select(
+        F.col("dst").alias("title"),
+        (F.col("contribution") * F.col("edges")).alias("c"),
+        F.lit(None).cast("double").alias("old"),
+    )
+    keep = ranked.select("title", F.lit(0.0).alias("c"), F.lit(None).cast("double").alias("old"))
+    before = ranks.select("title", F.lit(0.0).alias("c"), F.col("rank").alias("old"))
+    summed = (
+        received.unionByName(keep)
+        .unionByName(before)
+        .groupBy("title")
+        .agg(F.sum("c").alias("s"), F.max("old").alias("old"))
+    )
+    new = F.lit(damping) * F.col("s") + F.lit((1.0 - damping) / n)
+    return summed.select(
+        "title", new.alias("rank"), F.abs(new - F.coalesce(F.col("old"), F.lit(0.0))).alias("_d")
+    )
+
+
 def _state_path(state_dir: str, k: int) -> str:
     return f"{state_dir.rstrip('/')}/iter{k}"
 
@@ -92,8 +118,9 @@ def iterate_ranks(
     ``start`` (``title, rank``) replaces the uniform round-0 ranks, e.g. stored ranks of
     an earlier round. With ``state_dir``, each round's ranks are written there as Parquet
     (``iter<k>``) and read back; a round whose folder is already complete is read rather
-    than recomputed, so a stopped job resumes where it stopped. Without it, rounds are cut
-    from their lineage with ``checkpoint``.
+    than recomputed, so a stopped job resumes where it stopped. Without it, each round is
+    written to the checkpoint folder and removed once the next round no longer needs it
+    (snapshots are kept).
     """
     wanted = set(snapshots)
     out: dict[int, DataFrame] = {}
@@ -101,17 +128,26 @@ def iterate_ranks(
         empty = graph.vertices.sparkSession.createDataFrame([], RANK_SCHEMA)
         return {k: empty for k in wanted if start_round < k <= rounds}
     spark = graph.vertices.sparkSession
-    edges = graph.weighted_edges()
-    ranked = graph.ranked
+    edges, edges_path = cut_lineage(graph.weighted_edges())
+    ranked, ranked_path = cut_lineage(graph.ranked)
     ranks = start if start is not None else initial_ranks(graph, n)
     if start_round in wanted:
         out[start_round] = ranks
+    scratch: str | None = None
     for k in range(start_round + 1, rounds + 1):
-        path = _state_path(state_dir, k) if state_dir else None
-        stored = read_committed(spark, path) if path else None
-        ranks = stored if stored is not None else materialize(rank_step(edges, ranked, ranks, n, damping), path)
+        if state_dir:
+            path = _state_path(state_dir, k)
+            stored = read_committed(spark, path)
+            ranks = stored if stored is not None else materialize(rank_step(edges, ranked, ranks, n, damping), path)
+        else:
+            ranks, written = cut_lineage(rank_step(edges, ranked, ranks, n, damping))
+            if scratch:
+                remove_own_folder(spark, scratch)
+            scratch = None if k in wanted else written
         if k in wanted:
             out[k] = ranks
+    remove_own_folder(spark, edges_path)
+    remove_own_folder(spark, ranked_path)
     return out
 
 
@@ -145,28 +181,33 @@ def rank_until_stable(
 ) -> tuple[DataFrame, int]:
     """Repeat rounds until no rank moves by more than ``tolerance`` (or ``max_rounds``).
 
-    Returns the last ranks and the number of rounds run. Each round costs one extra
-    aggregate for the largest change, a single number brought back to the driver.
+    Returns the last ranks and the number of rounds run. Each round is one job: the new
+    ranks are written to the checkpoint folder (cutting the lineage) and the largest
+    change is gathered while they are written, through an observed metric - a single
+    number for the driver. A round's folder is removed once the next one is written.
     """
     spark = graph.vertices.sparkSession
     if n == 0:
         return spark.createDataFrame([], RANK_SCHEMA), 0
-    edges = graph.weighted_edges()
-    ranked = graph.ranked
+    edges, edges_path = cut_lineage(graph.weighted_edges())
+    ranked, ranked_path = cut_lineage(graph.ranked)
     ranks = initial_ranks(graph, n)
     rounds = 0
+    previous: str | None = None
     while rounds < max_rounds:
-        new = materialize(rank_step(edges, ranked, ranks, n, damping))
         rounds += 1
-        change = (
-            new.alias("a")
-            .join(ranks.alias("b"), "title", "full")
-            .agg(F.max(F.abs(F.coalesce(F.col("a.rank"), F.lit(0.0)) - F.coalesce(F.col("b.rank"), F.lit(0.0)))))
-            .first()[0]
-        )
-        ranks = new
+        moved = _step_with_change(edges, ranked, ranks, n, damping)
+        seen = Observation(f"rank-change-{rounds}")
+        done, written = cut_lineage(moved.observe(seen, F.max("_d").alias("change")))
+        if previous:
+            remove_own_folder(spark, previous)
+        previous = written
+        ranks = done.select("title", "rank")
+        change = seen.get.get("change")
         if change is None or change <= tolerance:
             break
+    remove_own_folder(spark, edges_path)
+    remove_own_folder(spark, ranked_path)
     return ranks, rounds
 
 
@@ -188,3 +229,28 @@ def rank_mass(graph: LinkGraph, snaps: dict[int, DataFrame]) -> DataFrame:
         rows = one if rows is None else rows.unionByName(one)
     return rows
 
+
+
+def rank_movement(first: DataFrame, last: DataFrame) -> DataFrame:
+    """``title, rank_iter1, rank_iter8, position_iter1, position_iter8, rank_change``:
+    each title's rank and full-order position in two rounds."""
+    a = number_rows(first, rank_order()).select("title", F.col("rank").alias("rank_iter1"), F.col("position").alias("position_iter1"))
+    b = number_rows(last, rank_order()).select("title", F.col("rank").alias("rank_iter8"), F.col("position").alias("position_iter8"))
+    return a.join(b, "title", "full").select(
+        "title",
+        "rank_iter1",
+        "rank_iter8",
+        "position_iter1",
+        "position_iter8",
+        (F.col("rank_iter8") - F.col("rank_iter1")).alias("rank_change"),
+    )
+
+
+def top_ranked(ranks: DataFrame, graph: LinkGraph, k: int = 100) -> DataFrame:
+    """The ``k`` highest ranked titles with their in-degree: ``position, title, rank,
+    in_edges``. Only the top ``k`` rows are joined with the degrees."""
+    top = top_rows(ranks, rank_order(), k)
+    deg = graph.vertices.select("title", "in_edges")
+    return top.join(deg, "title", "left").select(
+        "position", "title", "rank", F.coalesce(F.col("in_edges"), F.lit(0)).cast("bigint").alias("in_edges")
+    )

@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import components as CC
+from ..operators import fixes as FX
 from ..operators import graph as G
 from ..operators import parse as P
+from ..operators import quality as Q
 from ..operators import rank as R
+from ..operators import reports as REP
+from ..operators import sketches as S
 from ..sources.records import read_page_records
-from ..storage import new_folder
+from ..storage import materialize, new_folder
 from . import corpus as C
 
 
@@ -128,3 +133,139 @@ def rank_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_results(spark: SparkSession, root: str) -> DataFrame:
     return C.published_frame(_records(spark, root), new_folder(spark, "publish"))
+
+
+# --- ranking variants ----------------------------------------------------------------
+
+
+def rank_until_stable(spark: SparkSession, root: str) -> DataFrame:
+    g = _graph(spark, root)
+    ranks, rounds = R.rank_until_stable(g, g.page_count())
+    return ranks.select("title", "rank", F.lit(rounds).cast("int").alias("rounds"))
+
+
+def rank_mass_by_round(spark: SparkSession, root: str) -> DataFrame:
+    g = _graph(spark, root)
+    snaps = R.iterate_ranks(g, g.page_count(), snapshots=range(0, R.ROUNDS + 1))
+    return R.rank_mass(g, snaps).withColumn("iteration", F.col("iteration").cast("int"))
+
+
+def rank_movement(spark: SparkSession, root: str) -> DataFrame:
+    g = _graph(spark, root)
+    snaps = R.iterate_ranks(g, g.page_count(), snapshots=(1, R.ROUNDS))
+    return R.rank_movement(snaps[1], snaps[R.ROUNDS])
+
+
+def top_ranked_pages(spark: SparkSession, root: str) -> DataFrame:
+    g, _, ranks = _round8(spark, root)
+    return R.top_ranked(ranks, g)
+
+
+def rank_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    _, _, ranks = _round8(spark, root)
+    return S.rank_quantiles(ranks)
+
+
+# --- graph reports -------------------------------------------------------------------
+
+
+def wanted_pages(spark: SparkSession, root: str) -> DataFrame:
+    return REP.wanted_pages(_graph(spark, root))
+
+
+def orphan_pages(spark: SparkSession, root: str) -> DataFrame:
+    return REP.orphan_pages(_graph(spark, root))
+
+
+def dead_end_pages(spark: SparkSession, root: str) -> DataFrame:
+    return REP.dead_end_pages(_graph(spark, root))
+
+
+def bodiless_pages(spark: SparkSession, root: str) -> DataFrame:
+    return REP.bodiless_pages(_graph(spark, root))
+
+
+def in_degree(spark: SparkSession, root: str) -> DataFrame:
+    return REP.in_degree(_graph(spark, root))
+
+
+def degree_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return REP.degree_histogram(_graph(spark, root))
+
+
+def top_linked_pages(spark: SparkSession, root: str) -> DataFrame:
+    return REP.top_linked_pages(_graph(spark, root))
+
+
+def reciprocal_links(spark: SparkSession, root: str) -> DataFrame:
+    return REP.reciprocal_links(_graph(spark, root))
+
+
+def broken_link_share(spark: SparkSession, root: str) -> DataFrame:
+    return REP.broken_link_share(_graph(spark, root))
+
+
+def link_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    return CC.link_graph_components(_graph(spark, root))
+
+
+def fixable_red_links(spark: SparkSession, root: str) -> DataFrame:
+    return FX.fixable_red_links(_graph(spark, root))
+
+
+def repeated_titles(spark: SparkSession, root: str) -> DataFrame:
+    return REP.repeated_titles(_graph(spark, root))
+
+
+def corpus_profile(spark: SparkSession, root: str) -> DataFrame:
+    records = _records(spark, root)
+    return REP.corpus_profile(G.build_graph(records), records)
+
+
+# --- estimates -----------------------------------------------------------------------
+
+
+def approx_page_count(spark: SparkSession, root: str) -> DataFrame:
+    return S.approx_page_count(_graph(spark, root))
+
+
+def approx_distinct_targets(spark: SparkSession, root: str) -> DataFrame:
+    return S.approx_distinct_targets(_graph(spark, root))
+
+
+def approx_wanted_pages(spark: SparkSession, root: str) -> DataFrame:
+    return S.approx_wanted_pages(_graph(spark, root))
+
+
+# --- load quality --------------------------------------------------------------------
+
+
+def record_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the quarantined records with their raw xml to a side table and returns
+    ``record_id, dump_name, reason``."""
+    q = Q.record_quarantine(_records(spark, root))
+    side = new_folder(spark, "record-quarantine")
+    q.write.parquet(side)
+    return spark.read.parquet(side).select("record_id", "dump_name", "reason")
+
+
+def duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_loads(_records(spark, root))
+
+
+def dump_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    manifest = spark.read.parquet(f"{root.rstrip('/')}/dump_files.parquet")
+    return Q.dump_load_audit(_records(spark, root), manifest)
+
+
+def title_variants(spark: SparkSession, root: str) -> DataFrame:
+    return Q.title_variants(_records(spark, root))
+
+
+def upsert_latest_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the records into an empty current-pages table, stores it, then merges the
+    same records again into the stored table (a replay), which must change nothing."""
+    records = _records(spark, root)
+    folder = new_folder(spark, "current-pages")
+    first = materialize(Q.merge_latest_revisions(None, records), f"{folder}/v1")
+    return materialize(Q.merge_latest_revisions(first, records), f"{folder}/v2")

@@ -52,19 +52,31 @@ def committed_attempt(spark: SparkSession, folder: str) -> str | None:
 
 
 def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once and cut its lineage by writing it as Parquet and reading it back.
 
-    With ``folder``: write Parquet into a new attempt folder below it and read it back
-    (durable, restartable state). Otherwise a reliable ``checkpoint`` into the session's
-    checkpoint folder. Both survive the loss of an executor.
+    With ``folder``, the data goes to a new attempt folder below it (durable,
+    restartable state, see :func:`read_committed`); otherwise to a new folder under the
+    checkpoint root. One job either way, and both survive the loss of an executor.
     """
+    return cut_lineage(df, folder)[0]
+
+
+def cut_lineage(df: DataFrame, folder: str | None = None) -> tuple[DataFrame, str]:
+    """Like :func:`materialize`, also returning the written folder, so that a loop can
+    remove the folders of steps it no longer needs (:func:`remove_own_folder`)."""
     spark = df.sparkSession
     if folder is None:
-        checkpoint_root(spark)
-        return df.checkpoint(eager=True)
-    attempt = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(attempt)
-    return spark.read.parquet(attempt)
+        path = new_folder(spark, "stage")
+    else:
+        path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote with :func:`cut_lineage`; nothing else."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
 
 
 def read_committed(spark: SparkSession, folder: str) -> DataFrame | None:
