@@ -17,9 +17,12 @@ from ..operators import quality as Q
 from ..operators import rank as R
 from ..operators import reports as REP
 from ..operators import sketches as S
+from ..sources import layouts as L
+from ..sources import run_files as RF
 from ..sources.records import read_page_records
-from ..storage import materialize, new_folder
+from ..storage import cut_lineage, materialize, new_folder
 from . import corpus as C
+from . import stored_runs as SR
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -269,3 +272,66 @@ def upsert_latest_revisions(spark: SparkSession, root: str) -> DataFrame:
     folder = new_folder(spark, "current-pages")
     first = materialize(Q.merge_latest_revisions(None, records), f"{folder}/v1")
     return materialize(Q.merge_latest_revisions(first, records), f"{folder}/v2")
+
+
+# --- stopped runs --------------------------------------------------------------------
+
+
+def _run_files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/run_files.parquet")
+
+
+def read_link_lists(spark: SparkSession, root: str) -> DataFrame:
+    return RF.link_lists(RF.committed_lines(_run_files(spark, root)))
+
+
+def read_rank_state(spark: SparkSession, root: str) -> DataFrame:
+    return RF.rank_state(RF.committed_lines(_run_files(spark, root)))
+
+
+def stored_run_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return SR.stored_run_inventory(_run_files(spark, root))
+
+
+def stored_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the quarantined lines to a side table and returns them."""
+    side = new_folder(spark, "line-quarantine")
+    SR.stored_line_quarantine(_run_files(spark, root)).write.parquet(side)
+    return spark.read.parquet(side)
+
+
+def prune_stored_inlinks(spark: SparkSession, root: str) -> DataFrame:
+    """Also writes the rebuilt lists per run in the out-link layout."""
+    lists, _ = cut_lineage(SR.prune_stored_inlinks(_run_files(spark, root)))
+    line = F.concat(F.col("title"), F.lit("\t "), F.array_join("outlinks", "\t"))
+    lists.select("run_id", line.alias("value")).write.partitionBy("run_id").text(new_folder(spark, "pruned-outlinks"))
+    return lists
+
+
+def count_stored_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Also writes the count line ``N = <n>⇥`` per run."""
+    counts, _ = cut_lineage(SR.count_stored_pages(_run_files(spark, root)))
+    counts.select("run_id", L.count_line(F.col("n")).alias("value")).write.partitionBy("run_id").text(
+        new_folder(spark, "page-counts")
+    )
+    return counts
+
+
+def transpose_stored_outlinks(spark: SparkSession, root: str) -> DataFrame:
+    return SR.transpose_stored_outlinks(_run_files(spark, root))
+
+
+def rank_round_from_state(spark: SparkSession, root: str) -> DataFrame:
+    return SR.rank_round_from_state(_run_files(spark, root), new_folder(spark, "next-round"))
+
+
+def iterate_from_stored_state(spark: SparkSession, root: str) -> DataFrame:
+    return SR.iterate_from_stored_state(_run_files(spark, root), new_folder(spark, "continued-rounds"))
+
+
+def report_stored_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return SR.report_stored_ranking(_run_files(spark, root), new_folder(spark, "stored-rankings"))
+
+
+def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
+    return SR.resume_stopped_runs(_run_files(spark, root), new_folder(spark, "resumed-runs"))

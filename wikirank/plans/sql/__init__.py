@@ -14,6 +14,8 @@ from ...operators.rank import DAMPING, ROUNDS
 
 _HERE = files(__package__)
 _BASE = "link_graph_base.sql"
+_RUNS_BASE = "stored_runs_base.sql"
+_RUNS_MARK = "-- base: stored_runs"
 
 
 def rank_rounds_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
@@ -35,9 +37,48 @@ def rank_rounds_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
     return ",\n".join(ctes)
 
 
+def stored_rounds_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
+    """CTEs ``s1 .. s<rounds>`` over stopped runs with a count: each advances the runs
+    whose latest committed round is below ``rounds`` by one round. ``s0`` is that
+    latest state; ``from_round`` remembers where each run started."""
+    d = f"{damping!r}::DOUBLE"
+    ctes = [
+        """s0 AS (
+    SELECT l.run_id, l.iteration, l.title, l.rank, l.outlinks, l.iteration AS from_round
+    FROM latest l JOIN counts c ON c.run_id = l.run_id
+)"""
+    ]
+    for k in range(1, rounds + 1):
+        p = f"s{k - 1}"
+        ctes.append(
+            f"""s{k} AS (
+    SELECT run_id, iteration, title, rank, outlinks, from_round FROM {p} WHERE iteration >= {rounds}
+    UNION ALL
+    SELECT x.run_id, x.it + 1 AS iteration, x.title,
+           {d} * x.s + (1.0::DOUBLE - {d}) / c.n::DOUBLE AS rank, a.outlinks, x.from_round
+    FROM (
+        SELECT run_id, iteration AS it, from_round, title, sum(c) AS s FROM (
+            SELECT run_id, iteration, from_round, unnest(outlinks) AS title, rank / len(outlinks) AS c
+            FROM {p} WHERE iteration < {rounds} AND outlinks IS NOT NULL
+            UNION ALL
+            SELECT run_id, iteration, from_round, title, 0.0 AS c
+            FROM {p} WHERE iteration < {rounds} AND outlinks IS NOT NULL
+        ) GROUP BY run_id, iteration, from_round, title
+    ) x
+    JOIN counts c ON c.run_id = x.run_id
+    LEFT JOIN (SELECT run_id, title, outlinks FROM {p} WHERE outlinks IS NOT NULL) a
+      ON a.run_id = x.run_id AND a.title = x.title
+)"""
+        )
+    return ",\n".join(ctes)
+
+
 def query_sql(name: str) -> str:
-    base = _HERE.joinpath(_BASE).read_text()
     tail = _HERE.joinpath(f"{name}.sql").read_text()
+    if tail.startswith(_RUNS_MARK):
+        base = _HERE.joinpath(_RUNS_BASE).read_text()
+        return f"{base},\n{stored_rounds_sql()}\n{tail}"
+    base = _HERE.joinpath(_BASE).read_text()
     return f"{base},\n{rank_rounds_sql()}\n{tail}"
 
 
@@ -45,6 +86,6 @@ def oracle_queries() -> dict[str, str]:
     names = sorted(
         p.name[: -len(".sql")]
         for p in _HERE.iterdir()
-        if p.name.endswith(".sql") and p.name != _BASE
+        if p.name.endswith(".sql") and p.name not in (_BASE, _RUNS_BASE)
     )
     return {name: query_sql(name) for name in names}
