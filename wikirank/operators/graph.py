@@ -80,7 +80,13 @@ class LinkGraph:
 
 def build_graph(records: DataFrame) -> LinkGraph:
     """Parse raw blocks (``record_id, xml``) once and derive T, E, red links and degrees."""
-    recs = parse.link_records(records).persist(_LEVEL)
+    return graph_from_link_records(parse.link_records(records))
+
+
+def graph_from_link_records(link_recs: DataFrame) -> LinkGraph:
+    """Build the graph from parsed records (``record_id, title, has_body, links``, one
+    row per record, as :func:`~wikirank.operators.parse.link_records` gives)."""
+    recs = link_recs.persist(_LEVEL)
     titles = recs.groupBy("title").agg(
         F.bool_or("has_body").alias("has_body"),
         F.count(F.lit(1)).alias("records"),

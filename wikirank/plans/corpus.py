@@ -65,7 +65,21 @@ def rank_corpus(
     positions 1-based within each round's report. Rank state of every round is kept
     under ``out_dir/state`` and reused when the job is run again on the same folder.
     """
-    stage = build_link_graph(records)
+    return rank_graph(G.build_graph(records), out_dir, rounds, report_rounds, factor, damping, single_file)
+
+
+def rank_graph(
+    graph: G.LinkGraph,
+    out_dir: str,
+    rounds: int = R.ROUNDS,
+    report_rounds: Sequence[int] = R.SNAPSHOTS,
+    factor: float = R.REPORT_FACTOR,
+    damping: float = R.DAMPING,
+    single_file: bool = False,
+) -> DataFrame:
+    """:func:`rank_corpus` from an already built graph."""
+    adjacency = G.outlink_graph(graph).withColumn("out_degree", F.size("outlinks").cast("bigint"))
+    stage = LinkGraphStage(graph, adjacency, graph.page_count())
     snaps = R.iterate_ranks(
         stage.graph,
         stage.n,
@@ -76,7 +90,7 @@ def rank_corpus(
     )
     reports = {k: report(snaps[k], stage.n, factor) for k in sorted(snaps)}
     publish_results(stage.adjacency, stage.n, reports, out_dir, single_file=single_file)
-    spark = records.sparkSession
+    spark = graph.vertices.sparkSession
     out = spark.createDataFrame([], "iteration int, title string, rank double, position bigint")
     for k, rep in reports.items():
         out = out.unionByName(rep.select(F.lit(k).cast("int").alias("iteration"), "title", "rank", "position"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.order import number_rows
 from ..operators import components as CC
 from ..operators import fixes as FX
 from ..operators import graph as G
@@ -21,6 +22,7 @@ from ..sources import layouts as L
 from ..sources import run_files as RF
 from ..sources.records import read_page_records
 from ..storage import cut_lineage, materialize, new_folder
+from ..streaming import refresh as ST
 from . import corpus as C
 from . import stored_runs as SR
 
@@ -335,3 +337,71 @@ def report_stored_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
     return SR.resume_stopped_runs(_run_files(spark, root), new_folder(spark, "resumed-runs"))
+
+
+# --- streams -------------------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, root: str) -> DataFrame:
+    return ST.record_stream(spark, root)
+
+
+def stream_parse_pages(spark: SparkSession, root: str) -> DataFrame:
+    return ST.stream_parse_pages(_stream(spark, root), new_folder(spark, "stream-parse"))
+
+
+def stream_outlink_graph(spark: SparkSession, root: str) -> DataFrame:
+    return ST.stream_outlink_graph(_stream(spark, root), new_folder(spark, "stream-outlinks"))
+
+
+def stream_wanted_pages(spark: SparkSession, root: str) -> DataFrame:
+    return ST.stream_wanted_pages(_stream(spark, root), new_folder(spark, "stream-wanted"))
+
+
+def stream_page_count(spark: SparkSession, root: str) -> DataFrame:
+    return ST.stream_page_count(_stream(spark, root), new_folder(spark, "stream-count"))
+
+
+def stream_revisions_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return ST.stream_revisions_per_day(_stream(spark, root), new_folder(spark, "stream-days"))
+
+
+def stream_rank_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return ST.stream_rank_refresh(_stream(spark, root), new_folder(spark, "stream-rank"))
+
+
+# --- text sinks, read back -----------------------------------------------------------
+
+
+def write_link_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the dump's out-link and in-link lists as text and returns the written
+    lines: ``direction, line``."""
+    g = _graph(spark, root)
+    folder = new_folder(spark, "link-lists")
+    L.write_lines(L.outlink_lines(G.outlink_graph(g)), f"{folder}/out")
+    L.write_lines(L.inlink_lines(G.inlink_index(g)), f"{folder}/in")
+    out = L.read_lines(spark, f"{folder}/out").select(F.lit("out").alias("direction"), "line")
+    inn = L.read_lines(spark, f"{folder}/in").select(F.lit("in").alias("direction"), "line")
+    return out.unionByName(inn)
+
+
+def write_rank_state(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the round-8 rank state with out-links and returns it as read back:
+    ``title, rank, outlinks``."""
+    g, _, ranks = _round8(spark, root)
+    folder = new_folder(spark, "rank-state")
+    L.write_lines(L.rank_state_lines(ranks, G.outlink_graph(g)), folder)
+    t, rank, outlinks = L.parse_rank_state_line(F.col("line"))
+    return L.read_lines(spark, folder).select(t.alias("title"), rank.alias("rank"), outlinks.alias("outlinks"))
+
+
+def write_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the round-8 report in order and returns it as read back in file and line
+    order: ``position, title, rank``."""
+    g, n, ranks = _round8(spark, root)
+    folder = new_folder(spark, "ranking")
+    rep = C.report(ranks, n)
+    L.write_lines(L.ranking_lines(rep.orderBy("position")), folder)
+    back = number_rows(L.read_ordered_lines(spark, folder), [F.col("file"), F.col("block"), F.col("seq")])
+    t, rank = L.parse_ranking_line(F.col("line"))
+    return back.select("position", t.alias("title"), rank.alias("rank"))
