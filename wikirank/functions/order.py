@@ -6,17 +6,19 @@
 partition in the low bits) and turns those tags into dense positions with a table of
 per-partition offsets. That table has one row per partition, so broadcasting it is safe
 at any data size. Grouped numbering subtracts each group's first global position, so a
-group holding a third of all rows is still spread over many tasks.
+group holding a third of all rows is still spread over many tasks. The tagged rows are
+written once to the checkpoint folder, so both passes over them see the same tags.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..storage import materialize
+
 _LOCAL_BITS = 33
 
 
@@ -28,16 +30,15 @@ def number_rows(
 ) -> DataFrame:
     """Add a 1-based position in ``order`` (within each ``group``) as column ``name``.
 
-    ``order`` together with ``group`` must be a total order (end it with a unique key), so
-    that a recomputed partition numbers its rows the same way.
+    ``order`` together with ``group`` should be a total order (end it with a unique key)
+    so that positions are reproducible from run to run.
     """
     sort_cols = [F.col(g).asc() for g in group] + list(order)
-    tagged = (
+    tagged = materialize(
         df.orderBy(*sort_cols)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_rid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)

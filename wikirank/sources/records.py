@@ -38,10 +38,15 @@ def read_tagged_records(
     nothing, nor does text after an end tag. Input splits follow the same rule, so every
     complete block comes back once for any split size, and compressed files (``.gz``,
     ``.bz2``) are decoded by the reader. A file that begins inside a block yields that
-    leading fragment if it holds an end tag. ``dump_name`` is the file's name.
+    leading fragment if it holds an end tag. ``dump_name`` is the file's name, or the
+    value of a ``dump_name=<name>`` folder when the files are laid out by dump.
     """
     pieces = spark.read.option("lineSep", start).text(path)
+    if "dump_name" in pieces.columns:
+        name = F.col("dump_name").cast("string")
+    else:
+        name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.gz|\.bz2)?$", 1)
     return pieces.where(F.instr(F.col("value"), end) > 0).select(
-        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.gz|\.bz2)?$", 1).alias("dump_name"),
+        name.alias("dump_name"),
         F.concat(F.lit(start), F.substring_index(F.col("value"), end, 1), F.lit(end)).alias("xml"),
     )

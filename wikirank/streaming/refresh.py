@@ -29,7 +29,7 @@ from ..operators import quality as Q
 from ..operators import reports as REP
 from ..plans import corpus as C
 from ..sources.records import PAGE_RECORDS_SCHEMA
-from ..storage import path_exists
+from ..storage import committed_children, path_exists
 
 
 def record_stream(spark: SparkSession, folder: str, name: str = "page_records.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -61,10 +61,17 @@ class BatchTable:
         df.write.mode("append").parquet(path)
 
     def read(self) -> DataFrame:
-        """All committed batches (``batch_id`` added as a column)."""
-        if not path_exists(self.spark, self.folder):
+        """All committed batches (``batch_id`` added as a column). The committed batch
+        folders are listed explicitly, so each new batch gives a new plan rather than
+        matching data cached for an earlier one."""
+        done = committed_children(self.spark, self.folder) if path_exists(self.spark, self.folder) else []
+        if not done:
             return self.spark.createDataFrame([], f"{self.schema}, batch_id bigint")
-        return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.folder)
+        return (
+            self.spark.read.schema(f"{self.schema}, batch_id bigint")
+            .option("basePath", self.folder)
+            .parquet(*done)
+        )
 
     def latest(self) -> DataFrame:
         """The rows of the newest committed batch."""
