@@ -2,6 +2,8 @@
 
 Every function returns a Spark ``Column`` built from JVM-side expressions, so the
 parsing stays inside whole-stage code generation and never goes through Python.
+Regexes are used only to find elements and links; trimming and character mapping use
+``btrim`` and ``translate``.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ WIKI_LINK = r"(?s)\[\[(.*?)\]\]"
 
 # Java's String.trim() removes every code point up to U+0020 at both ends,
 # not just spaces as Spark's trim does.
-_JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_JAVA_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
 # Java's regex class \s: space, tab, line feed, vertical tab, form feed, carriage return.
-_LINK_WHITESPACE = r"[ \t\n\x0B\f\r]"
+_LINK_WHITESPACE = " \t\n\x0b\x0c\r"
 
 # Characters a tab-separated line layout cannot hold inside a field.
 LINE_BREAKERS = r"[\t\n\r]"
@@ -31,7 +33,7 @@ LINE_BREAKERS = r"[\t\n\r]"
 
 def java_trim(c: Column) -> Column:
     """Strip all characters <= U+0020 from both ends."""
-    return F.regexp_replace(c, _JAVA_TRIM, "")
+    return F.btrim(c, F.lit(_JAVA_TRIM_CHARS))
 
 
 def kept_text(xml: Column) -> Column:
@@ -78,7 +80,7 @@ def normalize_link(x: Column) -> Column:
     x = F.translate(x, "[]", "")
     x = java_trim(x)
     x = F.substring_index(x, "|", 1)
-    return F.regexp_replace(x, _LINK_WHITESPACE, "_")
+    return F.translate(x, _LINK_WHITESPACE, "_" * len(_LINK_WHITESPACE))
 
 
 def normalize_links(links: Column) -> Column:

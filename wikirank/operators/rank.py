@@ -5,27 +5,28 @@ edges (parallel edges each carry it); every title v of U then gets
 ``d * (sum received) + (1 - d) / N``. Rank held by pages without out-links is not
 passed on, so ranks can sum to well under 1. Round 0 is 1/N on V.
 
-The static inputs of the rounds (edges with their source's out-degree, and U) are
-written once to the checkpoint folder, so every round plans over small scans. Each
-round is one join (weighted edges with the current ranks, on ``src``) and one
-aggregation (sum per target, with a zero row per title of U so that titles nothing
-links to are kept) - one shuffle of the per-title partial sums, combined map side, so
-a hub target never gathers its in-edges in one task. A source page with very many
-distinct targets is a skewed join key, which adaptive execution splits. Rounds are
-materialized to durable storage, so lineage does not grow with the number of rounds and
-a lost executor costs one round, not the whole chain.
+The static inputs of the rounds are laid out once (:mod:`.rounds`): edges bucketed by
+source and ranks bucketed by title, so the edge/rank join of a round needs no exchange,
+and edges of very large sources spread evenly and joined with a bounded broadcast.
+Each round is that join and one aggregation (sum per target, with a zero row per title
+of U so that titles nothing links to are kept) - the only shuffle is the per-title
+partial sums, combined map side, so a hub target never gathers its in-edges in one
+task. Rounds are written to durable storage, so lineage does not grow with the number
+of rounds and a lost executor costs one round, not the whole chain.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.order import number_rows, top_rows
-from ..storage import cut_lineage, materialize, read_committed, remove_own_folder
+from ..storage import new_folder, read_committed, remove_own_folder
 from .graph import LinkGraph
+from .rounds import prepare as prepare_rounds
 
 # The single-precision 0.85 widened to double: the damping the ranking is defined with.
 DAMPING = 0.8500000238418579
@@ -75,30 +76,6 @@ def rank_step(
     return summed.select("title", (F.lit(damping) * F.col("s") + F.lit(base)).alias("rank"))
 
 
-def _step_with_change(
-    weighted_edges: DataFrame, ranked: DataFrame, ranks: DataFrame, n: int, damping: float
-) -> DataFrame:
-    """:func:`rank_step` plus ``_d``, each title's change from ``ranks``: the old rank
-    rides along in the same aggregation, so no join is needed to compare rounds."""
-    received = rank_contributions(weighted_edges, ranks).select(
-        F.col("dst").alias("title"),
-        (F.col("contribution") * F.col("edges")).alias("c"),
-        F.lit(None).cast("double").alias("old"),
-    )
-    keep = ranked.select("title", F.lit(0.0).alias("c"), F.lit(None).cast("double").alias("old"))
-    before = ranks.select("title", F.lit(0.0).alias("c"), F.col("rank").alias("old"))
-    summed = (
-        received.unionByName(keep)
-        .unionByName(before)
-        .groupBy("title")
-        .agg(F.sum("c").alias("s"), F.max("old").alias("old"))
-    )
-    new = F.lit(damping) * F.col("s") + F.lit((1.0 - damping) / n)
-    return summed.select(
-        "title", new.alias("rank"), F.abs(new - F.coalesce(F.col("old"), F.lit(0.0))).alias("_d")
-    )
-
-
 def _state_path(state_dir: str, k: int) -> str:
     return f"{state_dir.rstrip('/')}/iter{k}"
 
@@ -112,42 +89,51 @@ def iterate_ranks(
     start: DataFrame | None = None,
     start_round: int = 0,
     state_dir: str | None = None,
+    **layout,
 ) -> dict[int, DataFrame]:
     """Run rounds ``start_round+1 .. rounds`` and return ``{k: ranks}`` for the snapshots.
 
     ``start`` (``title, rank``) replaces the uniform round-0 ranks, e.g. stored ranks of
-    an earlier round. With ``state_dir``, each round's ranks are written there as Parquet
-    (``iter<k>``) and read back; a round whose folder is already complete is read rather
-    than recomputed, so a stopped job resumes where it stopped. Without it, each round is
-    written to the checkpoint folder and removed once the next round no longer needs it
-    (snapshots are kept).
+    an earlier round. With ``state_dir``, each round's ranks are written there
+    (``iter<k>``, Parquet bucketed by title) and read back; a round whose folder is
+    already complete is read rather than recomputed, so a stopped job resumes where it
+    stopped. Without it, each round is written to the checkpoint folder and removed once
+    the next round no longer needs it (snapshots are kept). ``layout`` options go to
+    :func:`~wikirank.operators.rounds.prepare`.
     """
     wanted = set(snapshots)
     out: dict[int, DataFrame] = {}
+    spark = graph.vertices.sparkSession
     if n == 0:
-        empty = graph.vertices.sparkSession.createDataFrame([], RANK_SCHEMA)
+        empty = spark.createDataFrame([], RANK_SCHEMA)
         return {k: empty for k in wanted if start_round < k <= rounds}
-    spark = graph.vertices.sparkSession
-    edges, edges_path = cut_lineage(graph.weighted_edges())
-    ranked, ranked_path = cut_lineage(graph.ranked)
+    inputs = prepare_rounds(graph.weighted_edges(), graph.ranked, **layout)
     ranks = start if start is not None else initial_ranks(graph, n)
     if start_round in wanted:
         out[start_round] = ranks
+    ranks_table: str | None = None
     scratch: str | None = None
-    for k in range(start_round + 1, rounds + 1):
-        if state_dir:
-            path = _state_path(state_dir, k)
-            stored = read_committed(spark, path)
-            ranks = stored if stored is not None else materialize(rank_step(edges, ranked, ranks, n, damping), path)
-        else:
-            ranks, written = cut_lineage(rank_step(edges, ranked, ranks, n, damping))
-            if scratch:
-                remove_own_folder(spark, scratch)
-            scratch = None if k in wanted else written
-        if k in wanted:
-            out[k] = ranks
-    remove_own_folder(spark, edges_path)
-    remove_own_folder(spark, ranked_path)
+    try:
+        for k in range(start_round + 1, rounds + 1):
+            stored = read_committed(spark, _state_path(state_dir, k)) if state_dir else None
+            if stored is not None:
+                ranks, ranks_table = stored, None
+            else:
+                folder = (
+                    f"{_state_path(state_dir, k)}/attempt-{uuid.uuid4().hex[:12]}"
+                    if state_dir
+                    else new_folder(spark, "round")
+                )
+                ranks_table = inputs.save_ranks(inputs.step(ranks_table, ranks, n, damping), folder)
+                ranks = spark.read.parquet(folder)
+                if not state_dir:
+                    if scratch:
+                        remove_own_folder(spark, scratch)
+                    scratch = None if k in wanted else folder
+            if k in wanted:
+                out[k] = ranks
+    finally:
+        inputs.drop()
     return out
 
 
@@ -178,6 +164,7 @@ def rank_until_stable(
     tolerance: float = 1e-12,
     max_rounds: int = 200,
     damping: float = DAMPING,
+    **layout,
 ) -> tuple[DataFrame, int]:
     """Repeat rounds until no rank moves by more than ``tolerance`` (or ``max_rounds``).
 
@@ -189,25 +176,27 @@ def rank_until_stable(
     spark = graph.vertices.sparkSession
     if n == 0:
         return spark.createDataFrame([], RANK_SCHEMA), 0
-    edges, edges_path = cut_lineage(graph.weighted_edges())
-    ranked, ranked_path = cut_lineage(graph.ranked)
+    inputs = prepare_rounds(graph.weighted_edges(), graph.ranked, **layout)
     ranks = initial_ranks(graph, n)
+    ranks_table: str | None = None
     rounds = 0
     previous: str | None = None
-    while rounds < max_rounds:
-        rounds += 1
-        moved = _step_with_change(edges, ranked, ranks, n, damping)
-        seen = Observation(f"rank-change-{rounds}")
-        done, written = cut_lineage(moved.observe(seen, F.max("_d").alias("change")))
-        if previous:
-            remove_own_folder(spark, previous)
-        previous = written
-        ranks = done.select("title", "rank")
-        change = seen.get.get("change")
-        if change is None or change <= tolerance:
-            break
-    remove_own_folder(spark, edges_path)
-    remove_own_folder(spark, ranked_path)
+    try:
+        while rounds < max_rounds:
+            rounds += 1
+            seen = Observation(f"rank-change-{rounds}")
+            moved = inputs.step(ranks_table, ranks, n, damping, with_change=True)
+            folder = new_folder(spark, "round")
+            ranks_table = inputs.save_ranks(moved.observe(seen, F.max("_d").alias("change")).drop("_d"), folder)
+            ranks = spark.read.parquet(folder)
+            if previous:
+                remove_own_folder(spark, previous)
+            previous = folder
+            change = seen.get.get("change")
+            if change is None or change <= tolerance:
+                break
+    finally:
+        inputs.drop()
     return ranks, rounds
 
 
