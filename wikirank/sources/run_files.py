@@ -96,33 +96,44 @@ def page_counts(committed: DataFrame) -> DataFrame:
     return c.where(F.col("n").isNotNull()).groupBy("run_id").agg(F.max("n").alias("n"))
 
 
+def _list_files(spark: SparkSession, root: str) -> list[str]:
+    """Every file below ``root``, hidden names included (Spark's readers skip names that
+    start with ``_``, which is where the commit markers and uncommitted output live)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        out.append(str(it.next().getPath().toString()))
+    return out
+
+
 def read_run_folders(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every file under ``root/<run_id>/...`` in the shape of the run-files
-    table (empty files give no rows here; ``_SUCCESS`` markers are found by listing)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path", "length")
-    base = root.rstrip("/")
-    rel = F.regexp_extract(F.col("path"), rf"{_escape(base)}/(.*)$", 1)
-    markers = files.where(F.col("path").endswith("/" + SUCCESS)).select(
-        F.regexp_extract(rel, r"^([^/]*)/", 1).alias("run_id"),
-        F.regexp_extract(rel, r"^[^/]*/(.*)$", 1).alias("path"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("string").alias("line"),
-    )
-    lines = spark.read.option("recursiveFileLookup", "true").text(root).select(
-        F.col("_metadata.file_path").alias("_p"), F.col("value").alias("line")
-    )
-    rel2 = F.regexp_extract(F.col("_p"), rf"{_escape(base)}/(.*)$", 1)
-    body = lines.select(
-        F.regexp_extract(rel2, r"^([^/]*)/", 1).alias("run_id"),
-        F.regexp_extract(rel2, r"^[^/]*/(.*)$", 1).alias("path"),
-        F.lit(None).cast("int").alias("line_no"),
-        "line",
+    table. Files are found by listing (names only); their lines are read by Spark."""
+    files = _list_files(spark, root)
+    base = files[0][: files[0].index(root.rstrip("/").split(":", 1)[-1])] if files else ""
+    prefix = f"{base}{root.rstrip('/').split(':', 1)[-1]}/" if files else ""
+
+    def rel(path: str) -> tuple[str, str]:
+        run, _, inner = path[len(prefix):].partition("/")
+        return run, inner
+
+    markers = [rel(f) for f in files if f.rsplit("/", 1)[-1] == SUCCESS]
+    marker_rows = spark.createDataFrame(
+        [(run, inner, None, None) for run, inner in markers],
+        "run_id string, path string, line_no int, line string",
     )
-    out = markers.unionByName(body)
-    return out.withColumn("line_id", F.monotonically_increasing_id())
-
-
-def _escape(s: str) -> str:
-    import re
-
-    return re.escape(s.split(":", 1)[-1]) if s.startswith("file:") else re.escape(s)
+    data = [f for f in files if f.rsplit("/", 1)[-1] != SUCCESS]
+    if data:
+        text = spark.read.text(data).select(F.col("_metadata.file_path").alias("_p"), F.col("value").alias("line"))
+        inner = F.substring(F.col("_p"), len(prefix) + 1, 1 << 30)
+        body = text.select(
+            F.substring_index(inner, "/", 1).alias("run_id"),
+            F.regexp_extract(inner, r"^[^/]*/(.*)$", 1).alias("path"),
+            F.lit(None).cast("int").alias("line_no"),
+            "line",
+        )
+        marker_rows = marker_rows.unionByName(body)
+    return marker_rows.withColumn("line_id", F.monotonically_increasing_id())

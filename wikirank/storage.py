@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -59,6 +60,12 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getParent().toString()) for s in found)
 
 
+def bounded_broadcast(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when counting proves it has at most ``limit`` rows;
+    otherwise unchanged, leaving the join to a shuffle (with adaptive skew handling)."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage by writing it as Parquet and reading it back.
 

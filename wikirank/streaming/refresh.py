@@ -18,6 +18,7 @@ any other trigger keeps the job running.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -193,17 +194,17 @@ def stream_revisions_per_day(stream: DataFrame, folder: str, **kw) -> DataFrame:
 
 def stream_rank_refresh(stream: DataFrame, folder: str, **kw) -> DataFrame:
     """Re-rank everything seen so far after every batch and republish ``outlinks``,
-    ``page_count`` and both rankings under ``folder/published/batch_id=<id>``; returns
+    ``page_count`` and both rankings under ``folder/published/batch_id=<id>/attempt-*``; returns
     the newest rankings (``iteration, title, rank, position``)."""
     spark = stream.sparkSession
     out = BatchTable(spark, f"{folder}/results", "iteration int, title string, rank double, position bigint")
 
     def publish(g: G.LinkGraph, b: int) -> None:
-        target = f"{folder}/published/batch_id={b}"
         if path_exists(spark, f"{folder}/results/batch_id={b}/_SUCCESS"):
             return
-        reports = C.rank_graph(g, target)
-        out.append(reports, b)
+        # a replayed batch publishes into a fresh attempt folder next to any partial one
+        target = f"{folder}/published/batch_id={b}/attempt-{uuid.uuid4().hex[:12]}"
+        out.append(C.rank_graph(g, target), b)
 
     _graph_refresh(stream, folder, publish, **kw)
     return out.latest()
