@@ -132,3 +132,21 @@ def test_layout_line_of_a_page_without_body(spark, graph):
     lines = {r.value.split("\t")[0]: r.value for r in L.rank_state_lines(snaps[8], G.outlink_graph(graph)).collect()}
     assert lines["Stub"].count("\t") == 1
     assert lines["Sink"].endswith("\t")
+
+
+def test_from_dump_file_to_published_files(spark, tmp_folder):
+    from wikirank.sources.records import read_tagged_records
+
+    dump = f"{tmp_folder}/dump"
+    import os
+
+    os.makedirs(dump)
+    with open(f"{dump}/wiki.xml", "w", encoding="utf-8") as f:
+        f.write("<mediawiki>\n" + "\n".join(BLOCKS) + "\n</mediawiki>\n")
+    recs = read_tagged_records(spark, dump).withColumn("record_id", F.xxhash64("xml"))
+    rows = C.rank_corpus(recs, f"{tmp_folder}/out").orderBy("iteration", "position").collect()
+    assert [(r.iteration, r.title) for r in rows] == [(1, "Hub"), (8, "New_York"), (8, "Hub")]
+    back = L.read_rank_state(spark, f"{tmp_folder}/out/ranking_iter8")
+    assert [r.title for r in back.collect()] == ["New_York", "Hub"]
+    lists = {r.title: list(r.links) for r in L.read_link_lists(spark, f"{tmp_folder}/out/outlinks", "out").collect()}
+    assert lists == OUTLINKS

@@ -4,13 +4,10 @@ must end with the batch result over all rows."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import diff, rows_of
-from helpers import page
 from wikirank.operators import graph as G
 from wikirank.operators import parse as P
-from wikirank.operators import reports as REP
 from wikirank.plans import corpus as C
 from wikirank.streaming import refresh as ST
 

@@ -1,0 +1 @@
+"""Column expressions and small building blocks shared by the operators."""

@@ -1,0 +1 @@
+"""DataFrame operators: parsing, graph, ranking, reports, checks and estimates."""

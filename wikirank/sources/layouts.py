@@ -149,3 +149,48 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
     )
+
+
+# --- file-level readers and writers ---------------------------------------------------
+
+
+def read_link_lists(spark: SparkSession, path: str, direction: str) -> DataFrame:
+    """Stored link lists under ``path``: ``title, is_red, links`` (links sorted). With
+    direction 'in' the ``redLinks`` prefix becomes ``is_red`` and the bare ``redLinks``
+    line (pages without links) is skipped; with 'out' is_red is null."""
+    lines = read_lines(spark, path)
+    if direction == "in":
+        t, red, links = parse_inlink_line(F.col("line"))
+        return lines.select(t.alias("title"), red.alias("is_red"), links.alias("links")).where(F.col("title").isNotNull())
+    if direction == "out":
+        t, links = parse_outlink_line(F.col("line"))
+        return lines.select(t.alias("title"), F.lit(None).cast("boolean").alias("is_red"), links.alias("links"))
+    raise ValueError(f"direction must be 'in' or 'out', not {direction!r}")
+
+
+def read_rank_state(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rank state under ``path``: ``title, rank, outlinks`` in all three shapes."""
+    t, rank, outlinks = parse_rank_state_line(F.col("line"))
+    return read_lines(spark, path).select(t.alias("title"), rank.alias("rank"), outlinks.alias("outlinks"))
+
+
+def write_link_lists(lists: DataFrame, path: str, direction: str) -> None:
+    """Store ``title, outlinks`` ('out') or ``title, is_red, inlinks`` ('in') lists."""
+    if direction == "out":
+        write_lines(outlink_lines(lists), path)
+    elif direction == "in":
+        write_lines(inlink_lines(lists), path)
+    else:
+        raise ValueError(f"direction must be 'in' or 'out', not {direction!r}")
+
+
+def write_rank_state(ranks: DataFrame, adjacency: DataFrame, path: str) -> None:
+    """Store one round's ranks with their out-links in the three-shape layout."""
+    write_lines(rank_state_lines(ranks, adjacency), path)
+
+
+def write_ranking(ranking: DataFrame, path: str, single_file: bool = False) -> None:
+    """Store ``title, rank`` as ``title⇥rank`` lines, highest rank first (ties by title);
+    reading the part files in name order gives the report order."""
+    ordered = ranking.orderBy(F.col("rank").desc(), F.col("title").asc())
+    write_lines(ranking_lines(ordered), path, single_file)

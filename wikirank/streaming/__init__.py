@@ -1,0 +1 @@
+"""Structured Streaming jobs over dump records as they arrive."""
