@@ -125,7 +125,7 @@ def iterate_ranks(
                     else new_folder(spark, "round")
                 )
                 ranks_table = inputs.save_ranks(inputs.step(ranks_table, ranks, n, damping), folder)
-                ranks = spark.read.parquet(folder)
+                ranks = spark.read.schema(RANK_SCHEMA).parquet(folder)
                 if not state_dir:
                     if scratch:
                         remove_own_folder(spark, scratch)
@@ -188,7 +188,7 @@ def rank_until_stable(
             moved = inputs.step(ranks_table, ranks, n, damping, with_change=True)
             folder = new_folder(spark, "round")
             ranks_table = inputs.save_ranks(moved.observe(seen, F.max("_d").alias("change")).drop("_d"), folder)
-            ranks = spark.read.parquet(folder)
+            ranks = spark.read.schema(RANK_SCHEMA).parquet(folder)
             if previous:
                 remove_own_folder(spark, previous)
             previous = folder
