@@ -52,11 +52,13 @@ def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     return sorted(str(s.getPath().getParent().toString()) for s in found)[0]
 
 
-def committed_children(spark: SparkSession, folder: str) -> list[str]:
-    """Sub-folders of ``folder`` whose write committed (they hold ``_SUCCESS``)."""
+def committed_children(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """Folders ``depth`` levels below ``folder`` whose write committed (they hold
+    ``_SUCCESS``)."""
     fs, _ = _fs_path(spark, folder)
     jvm = spark.sparkContext._jvm
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*/_SUCCESS")) or []
+    stars = "/".join(["*"] * depth)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{stars}/_SUCCESS")) or []
     return sorted(str(s.getPath().getParent().toString()) for s in found)
 
 

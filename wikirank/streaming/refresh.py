@@ -7,9 +7,11 @@ micro-batch goes through ``foreachBatch``:
    A batch that is replayed after a restart finds its committed folder and writes
    nothing again; readers de-duplicate by ``record_id``, so repeated or late copies of
    a block, in any batch, count once;
-2. the job's result is recomputed over everything seen so far and published as a new
-   version (``results/batch_id=<id>``), so links whose target arrives later turn from
-   red into edges, and late revisions land in their day.
+2. the job's result is brought up to date over everything seen so far: out-link lists
+   and red-link counts are recomputed for the keys the batch touches and upserted
+   (read back as the newest row per key), so links whose target arrives later turn
+   from red into edges; counts per day and the rankings are recomputed and published
+   as a new version (``results/batch_id=<id>``), so late revisions land in their day.
 
 Progress is checkpointed by Spark (``_checkpoint``), so a restarted stream resumes
 after the last committed batch. ``availableNow`` processes what is there and stops;
@@ -30,7 +32,7 @@ from ..operators import quality as Q
 from ..operators import reports as REP
 from ..plans import corpus as C
 from ..sources.records import PAGE_RECORDS_SCHEMA
-from ..storage import committed_children, path_exists
+from ..storage import bounded_broadcast, committed_children, path_exists
 
 
 def record_stream(spark: SparkSession, folder: str, name: str = "page_records.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -45,34 +47,44 @@ def record_stream(spark: SparkSession, folder: str, name: str = "page_records.pa
 
 
 class BatchTable:
-    """A table written once per micro-batch, under ``folder/batch_id=<id>``."""
+    """A table written once per micro-batch, under ``folder/batch_id=<id>/attempt=<a>``.
+
+    A batch whose write committed (its attempt holds ``_SUCCESS``) is never written
+    again; a replay after a crash mid-write writes a new attempt, and readers take one
+    committed attempt per batch, so no row is ever stored twice."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = schema
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self.folder}/batch_id={batch_id}"
+    def _committed(self) -> dict[int, str]:
+        if not path_exists(self.spark, self.folder):
+            return {}
+        found: dict[int, str] = {}
+        for batch in committed_children(self.spark, self.folder, depth=2):
+            b = int(batch.rsplit("batch_id=", 1)[1].split("/", 1)[0])
+            found.setdefault(b, batch)
+        return found
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        path = self._path(batch_id)
-        if path_exists(self.spark, f"{path}/_SUCCESS"):
+        if batch_id in self._committed():
             return
-        df.write.mode("append").parquet(path)
+        df.write.parquet(f"{self.folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     def read(self) -> DataFrame:
-        """All committed batches (``batch_id`` added as a column). The committed batch
-        folders are listed explicitly, so each new batch gives a new plan rather than
-        matching data cached for an earlier one."""
-        done = committed_children(self.spark, self.folder) if path_exists(self.spark, self.folder) else []
+        """All committed batches (``batch_id`` added as a column). The committed folders
+        are listed explicitly, so each new batch gives a new plan rather than matching
+        data cached for an earlier one."""
+        done = sorted(self._committed().values())
         if not done:
             return self.spark.createDataFrame([], f"{self.schema}, batch_id bigint")
-        return (
-            self.spark.read.schema(f"{self.schema}, batch_id bigint")
+        df = (
+            self.spark.read.schema(f"{self.schema}, batch_id bigint, attempt string")
             .option("basePath", self.folder)
             .parquet(*done)
         )
+        return df.drop("attempt")
 
     def latest(self) -> DataFrame:
         """The rows of the newest committed batch."""
@@ -95,8 +107,13 @@ def run(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], Non
     return writer.start()
 
 
-def _seen_link_records(table: BatchTable) -> DataFrame:
-    return table.read().drop("batch_id").dropDuplicates(["record_id"])
+def unseen(table: BatchTable, rows: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose record_id the table does not hold yet. Only the stored ids
+    that occur in this batch are looked up (the batch's ids are broadcast when a count
+    bounds them), so the check does not shuffle the whole table."""
+    ids = bounded_broadcast(rows.select("record_id").distinct())
+    known = table.read().select("record_id").join(ids, "record_id", "left_semi")
+    return rows.join(known, "record_id", "left_anti")
 
 
 # --- jobs ----------------------------------------------------------------------------
@@ -110,47 +127,126 @@ def stream_parse_pages(stream: DataFrame, folder: str, **kw) -> DataFrame:
     held = BatchTable(spark, f"{folder}/quarantine", "record_id bigint, dump_name string, reason string, xml string")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        pages.append(P.parse_pages(batch), batch_id)
-        held.append(Q.record_quarantine(batch), batch_id)
+        pages.append(unseen(pages, P.parse_pages(batch)), batch_id)
+        held.append(unseen(held, Q.record_quarantine(batch)), batch_id)
 
     run(stream, folder, on_batch, **kw)
-    return pages.read().drop("batch_id").dropDuplicates(["record_id"])
+    return pages.read().drop("batch_id")
 
 
 def _graph_refresh(stream: DataFrame, folder: str, publish: Callable[[G.LinkGraph, int], None], **kw) -> None:
     spark = stream.sparkSession
-    seen = BatchTable(spark, f"{folder}/records", LINK_RECORD_SCHEMA)
+    seen = Incremental(spark, folder)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        seen.append(P.link_records(batch), batch_id)
-        graph = G.graph_from_link_records(_seen_link_records(seen))
+        seen.add(batch, batch_id)
+        graph = G.graph_from_link_records(seen.all_records())
         publish(graph, batch_id)
         graph.release()
 
     run(stream, folder, on_batch, **kw)
 
 
+class Incremental:
+    """Records seen so far plus their titles, appended once per record_id: a batch
+    appends only records whose id has not been stored yet (a repeat arriving in a later
+    batch adds nothing), with per-batch title summaries beside them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.records = BatchTable(spark, f"{folder}/records", LINK_RECORD_SCHEMA)
+        self.titles = BatchTable(spark, f"{folder}/titles", "title string, has_body boolean")
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's unseen records; returns them (``LINK_RECORD_SCHEMA``)."""
+        self.records.append(unseen(self.records, P.link_records(batch)), batch_id)
+        stored = self.records.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+        self.titles.append(stored.groupBy("title").agg(F.bool_or("has_body").alias("has_body")), batch_id)
+        return stored
+
+    def all_records(self) -> DataFrame:
+        """Every stored record; each record_id is stored once, so no de-duplication."""
+        return self.records.read().drop("batch_id")
+
+    def all_titles(self) -> DataFrame:
+        """``title, has_body`` over everything seen."""
+        return self.titles.read().groupBy("title").agg(F.bool_or("has_body").alias("has_body"))
+
+
+def _latest_per_key(table: BatchTable, key: str) -> DataFrame:
+    """Merge-on-read view of an upserted table: the newest row of each key."""
+    df = table.read()
+    cols = [c for c in df.columns if c not in (key, "batch_id")]
+    best = df.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
+    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def _links_of(recs: DataFrame) -> DataFrame:
+    return recs.where(F.col("has_body")).select(F.col("title").alias("src"), F.explode("links").alias("dst"))
+
+
 def stream_outlink_graph(stream: DataFrame, folder: str, **kw) -> DataFrame:
-    """Out-link lists of everything seen so far (``title, outlinks``), republished as a
-    new version after every batch; returns the newest version."""
+    """Out-link lists of everything seen so far (``title, outlinks``), upserted per
+    batch for the pages whose list can have changed: sources of new records and
+    sources linking to a title that just arrived (a red link turning into an edge)."""
     spark = stream.sparkSession
-    out = BatchTable(spark, f"{folder}/results", "title string, outlinks array<string>")
-    _graph_refresh(stream, folder, lambda g, b: out.append(G.outlink_graph(g), b), **kw)
-    return out.latest()
+    seen = Incremental(spark, folder)
+    lists = BatchTable(spark, f"{folder}/lists", "title string, outlinks array<string>")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = seen.add(batch, batch_id)
+        everything = seen.all_records()
+        arrived = bounded_broadcast(fresh.select(F.col("title").alias("dst")).distinct())
+        touched = _links_of(everything).join(arrived, "dst", "left_semi").select(F.col("src").alias("title"))
+        affected = bounded_broadcast(
+            fresh.where(F.col("has_body")).select("title").unionByName(touched).distinct()
+        )
+        titles = seen.all_titles()
+        pages = titles.where(F.col("has_body")).select("title").join(affected, "title", "left_semi")
+        edges = (
+            _links_of(everything.join(affected, "title", "left_semi"))
+            .join(titles.select(F.col("title").alias("dst")), "dst", "left_semi")
+            .groupBy(F.col("src").alias("title"))
+            .agg(F.array_sort(F.collect_list("dst")).alias("_l"))
+        )
+        upd = pages.join(edges, "title", "left").select(
+            "title", F.coalesce(F.col("_l"), F.array().cast("array<string>")).alias("outlinks")
+        )
+        lists.append(upd, batch_id)
+
+    run(stream, folder, on_batch, **kw)
+    return _latest_per_key(lists, "title")
 
 
 def stream_wanted_pages(stream: DataFrame, folder: str, **kw) -> DataFrame:
     """Red-link targets of everything seen so far with their demand
-    (``title, referring_pages, referring_records``); a target leaves once its page
-    arrives."""
+    (``title, referring_pages, referring_records``), upserted per batch for the targets
+    a batch touches: targets of new links, and titles that just arrived, which stop
+    being red."""
     spark = stream.sparkSession
-    out = BatchTable(spark, f"{folder}/results", "title string, referring_pages bigint, referring_records bigint")
+    seen = Incremental(spark, folder)
+    counts = BatchTable(spark, f"{folder}/wanted", "title string, referring_pages bigint, referring_records bigint, is_red boolean")
 
-    def publish(g: G.LinkGraph, b: int) -> None:
-        out.append(REP.wanted_pages(g).select("title", "referring_pages", "referring_records"), b)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = seen.add(batch, batch_id)
+        targets = _links_of(fresh).select(F.col("dst").alias("title")).unionByName(fresh.select("title"))
+        affected = bounded_broadcast(targets.distinct())
+        titles = seen.all_titles().select("title", F.lit(True).alias("_t"))
+        links = _links_of(seen.all_records()).join(affected.select(F.col("title").alias("dst")), "dst", "left_semi")
+        per_target = links.groupBy(F.col("dst").alias("title")).agg(
+            F.count_distinct("src").alias("referring_pages"), F.count(F.lit(1)).alias("referring_records")
+        )
+        upd = affected.join(per_target, "title", "left").join(titles, "title", "left").select(
+            "title",
+            F.coalesce(F.col("referring_pages"), F.lit(0)).cast("bigint").alias("referring_pages"),
+            F.coalesce(F.col("referring_records"), F.lit(0)).cast("bigint").alias("referring_records"),
+            (F.col("_t").isNull() & F.col("referring_pages").isNotNull()).alias("is_red"),
+        )
+        counts.append(upd, batch_id)
 
-    _graph_refresh(stream, folder, publish, **kw)
-    return out.latest()
+    run(stream, folder, on_batch, **kw)
+    current = _latest_per_key(counts, "title")
+    return current.where(F.col("is_red")).select("title", "referring_pages", "referring_records")
 
 
 def stream_page_count(stream: DataFrame, folder: str, **kw) -> DataFrame:
@@ -184,8 +280,8 @@ def stream_revisions_per_day(stream: DataFrame, folder: str, **kw) -> DataFrame:
     out = BatchTable(spark, f"{folder}/results", "day date, records bigint, titles bigint")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        revs.append(Q.revisions(batch), batch_id)
-        seen = revs.read().drop("batch_id").dropDuplicates(["record_id"])
+        revs.append(unseen(revs, Q.revisions(batch)), batch_id)
+        seen = revs.read().drop("batch_id")
         out.append(Q.revisions_per_day(seen), batch_id)
 
     run(stream, folder, on_batch, **kw)
