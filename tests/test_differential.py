@@ -1,4 +1,5 @@
-"""Every job that has reference SQL, run on the smallest tables next to DuckDB."""
+"""Every job that has SQL stating its expected result, run on the smallest tables next
+to DuckDB."""
 
 from __future__ import annotations
 
@@ -6,9 +7,9 @@ import pytest
 
 from compare import diff, duck, rows_of
 from wikirank.plans import jobs
-from wikirank.plans.sql import oracle_queries
+from wikirank.plans.sql import expected_result_sql
 
-SQL = oracle_queries()
+SQL = expected_result_sql()
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +19,7 @@ def tables(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_result_sql(spark, tables, name):
     root, con = tables
     got = rows_of(getattr(jobs, name)(spark, root))
     want = con.execute(SQL[name]).fetchall()

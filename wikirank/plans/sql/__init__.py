@@ -151,7 +151,7 @@ def query_sql(name: str) -> str:
     return f"{base},\n{rank_rounds_sql()}\n{tail}"
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_result_sql() -> dict[str, str]:
     names = sorted(
         p.name[: -len(".sql")]
         for p in _HERE.iterdir()
