@@ -116,7 +116,7 @@ def parse_ranking_line(line: Column) -> tuple[Column, Column]:
 
 def parse_count_line(line: Column) -> Column:
     """N of a ``N = <n>⇥`` line; null when the line is not in that layout."""
-    return F.when(line.rlike(r"^N = [0-9]+\t$"), F.regexp_extract(line, r"^N = ([0-9]+)\t$", 1).cast("bigint"))
+    return F.when(line.rlike(r"^N = [0-9]+\t$"), F.regexp_extract(line, r"^N = ([0-9]+)\t$", 1).try_cast("bigint"))
 
 
 def write_lines(lines: DataFrame, path: str, single_file: bool = False, compression: str | None = None) -> None:

@@ -33,7 +33,7 @@ def classify(run_files: DataFrame) -> DataFrame:
         F.when(folder == "tmp/red", "red")
         .when(folder == "tmp/iter0", "iter0")
         .when(folder == "tmp/count", "count")
-        .when((it != "") & (it.cast("int") >= 1), "state")
+        .when((it != "") & (it.try_cast("int") >= 1), "state")
         .otherwise("other")
     )
     return run_files.select(
@@ -42,7 +42,7 @@ def classify(run_files: DataFrame) -> DataFrame:
         F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file"),
         _has_temporary(F.col("path")).alias("uncommitted_path"),
         kind.alias("kind"),
-        F.when(it != "", it.cast("int")).alias("iteration"),
+        F.when(it != "", it.try_cast("int")).alias("iteration"),
     )
 
 
