@@ -111,10 +111,14 @@ def test_reports_and_publish(spark, tmp_folder):
     assert out["Sink"] == "Sink\t "
 
 
-def test_rerun_reuses_stored_rounds(spark, tmp_folder):
+def test_rerun_on_same_folder_reuses_stored_rounds(spark, tmp_folder):
+    import os
+
     first = C.rank_corpus(records(spark, BLOCKS, 2), f"{tmp_folder}/run").collect()
-    again = C.rank_corpus(records(spark, BLOCKS, 2), f"{tmp_folder}/run2").collect()
+    attempts = {k: os.listdir(f"{tmp_folder}/run/state/iter{k}") for k in range(1, 9)}
+    again = C.rank_corpus(records(spark, BLOCKS, 5), f"{tmp_folder}/run").collect()
     assert sorted(first) == sorted(again)
+    assert {k: os.listdir(f"{tmp_folder}/run/state/iter{k}") for k in range(1, 9)} == attempts
 
 
 def test_rank_mass_balance(graph):

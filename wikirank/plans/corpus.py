@@ -20,6 +20,7 @@ from ..functions.order import number_rows
 from ..operators import graph as G
 from ..operators import rank as R
 from ..sources import layouts as L
+from ..storage import path_exists
 
 
 @dataclass
@@ -107,14 +108,21 @@ def publish_results(
     """Write ``outlinks``, ``page_count`` and ``ranking_iter<k>`` folders under ``root``.
 
     Out-link lists are written in title order and rankings in report order, so reading
-    the part files in name order gives the published order.
+    the part files in name order gives the published order. A dataset whose folder is
+    already committed (a re-run on the same folder) is left as it is.
     """
     spark = adjacency.sparkSession
-    L.write_lines(L.outlink_lines(adjacency.orderBy("title")), f"{root}/outlinks", single_file)
-    L.write_lines(spark.range(1).select(L.count_line(F.lit(n)).alias("value")), f"{root}/page_count", True)
+
+    def publish(lines: DataFrame, name: str, one_file: bool) -> None:
+        path = f"{root}/{name}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return
+        L.write_lines(lines, path, one_file)
+
+    publish(L.outlink_lines(adjacency.orderBy("title")), "outlinks", single_file)
+    publish(spark.range(1).select(L.count_line(F.lit(n)).alias("value")), "page_count", True)
     for k, rep in reports.items():
-        lines = L.ranking_lines(rep.orderBy("position"))
-        L.write_lines(lines, f"{root}/ranking_iter{k}", single_file)
+        publish(L.ranking_lines(rep.orderBy("position")), f"ranking_iter{k}", single_file)
 
 
 def published_frame(records: DataFrame, root: str, rounds: int = R.ROUNDS, report_rounds: Sequence[int] = R.SNAPSHOTS) -> DataFrame:
