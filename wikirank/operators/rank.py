@@ -5,10 +5,11 @@ edges (parallel edges each carry it); every title v of U then gets
 ``d * (sum received) + (1 - d) / N``. Rank held by pages without out-links is not
 passed on, so ranks can sum to well under 1. Round 0 is 1/N on V.
 
-The static inputs of the rounds are laid out once (:mod:`.rounds`): edges bucketed by
-source and ranks bucketed by title, so the edge/rank join of a round needs no exchange,
-and edges of very large sources spread evenly and joined with a bounded broadcast.
-Each round is that join and one aggregation (sum per target, with a zero row per title
+The static inputs of the rounds are laid out once (:mod:`.rounds`): either the ranks
+are broadcast (U under a counted bound), or edges are bucketed by source and ranks by
+title, so the edge/rank join of a round needs no exchange, with edges of very large
+sources spread evenly and joined with a bounded broadcast. Each round is that join and
+one aggregation (sum per target, with a zero row per title
 of U so that titles nothing links to are kept) - the only shuffle is the per-title
 partial sums, combined map side, so a hub target never gathers its in-edges in one
 task. Rounds are written to durable storage, so lineage does not grow with the number
@@ -95,7 +96,8 @@ def iterate_ranks(
 
     ``start`` (``title, rank``) replaces the uniform round-0 ranks, e.g. stored ranks of
     an earlier round. With ``state_dir``, each round's ranks are written there
-    (``iter<k>``, Parquet bucketed by title) and read back; a round whose folder is
+    (``iter<k>``, Parquet; bucketed by title in the co-partitioned layout) and read
+    back; a round whose folder is
     already complete is read rather than recomputed, so a stopped job resumes where it
     stopped. Without it, each round is written to the checkpoint folder and removed once
     the next round no longer needs it (snapshots are kept). ``layout`` options go to
