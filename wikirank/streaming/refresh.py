@@ -10,8 +10,9 @@ micro-batch goes through ``foreachBatch``:
 2. the job's result is brought up to date over everything seen so far: out-link lists
    and red-link counts are recomputed for the keys the batch touches and upserted
    (read back as the newest row per key), so links whose target arrives later turn
-   from red into edges; counts per day and the rankings are recomputed and published
-   as a new version (``results/batch_id=<id>``), so late revisions land in their day.
+   from red into edges, and counts of the days a batch touches are recounted, so late
+   revisions land in their day; the rankings are recomputed over everything and
+   published as a new version (``results/batch_id=<id>``).
 
 Progress is checkpointed by Spark (``_checkpoint``), so a restarted stream resumes
 after the last committed batch. ``availableNow`` processes what is there and stops;
@@ -274,18 +275,22 @@ def stream_page_count(stream: DataFrame, folder: str, **kw) -> DataFrame:
 
 def stream_revisions_per_day(stream: DataFrame, folder: str, **kw) -> DataFrame:
     """Revisions per UTC day of revision time (``day, records, titles``) over everything
-    seen so far; a block arriving weeks late still lands in its day."""
+    seen so far; a block arriving weeks late still lands in its day. Each batch recounts
+    only the days its new revisions fall on and upserts those rows."""
     spark = stream.sparkSession
     revs = BatchTable(spark, f"{folder}/revisions", "record_id bigint, title string, revision_id bigint, revision_time timestamp")
-    out = BatchTable(spark, f"{folder}/results", "day date, records bigint, titles bigint")
+    days = BatchTable(spark, f"{folder}/days", "day date, records bigint, titles bigint")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         revs.append(unseen(revs, Q.revisions(batch)), batch_id)
-        seen = revs.read().drop("batch_id")
-        out.append(Q.revisions_per_day(seen), batch_id)
+        stored = revs.read()
+        fresh = stored.where(F.col("batch_id") == batch_id)
+        touched = bounded_broadcast(Q.revisions_per_day(fresh).select("day"))
+        recount = Q.revisions_per_day(stored.drop("batch_id")).join(touched, "day", "left_semi")
+        days.append(recount, batch_id)
 
     run(stream, folder, on_batch, **kw)
-    return out.latest()
+    return _latest_per_key(days, "day")
 
 
 def stream_rank_refresh(stream: DataFrame, folder: str, **kw) -> DataFrame:
