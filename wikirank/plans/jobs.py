@@ -39,22 +39,27 @@ def _graph(spark: SparkSession, root: str) -> G.LinkGraph:
 
 
 def parse_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Kept records with normalized title and first body."""
     return P.parse_pages(_records(spark, root))
 
 
 def extract_links(spark: SparkSession, root: str) -> DataFrame:
+    """Raw link texts of each kept record, in order."""
     return P.extract_links(_records(spark, root))
 
 
 def normalize_links(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized link targets per record."""
     return P.normalize_links(_records(spark, root))
 
 
 def drop_self_links(spark: SparkSession, root: str) -> DataFrame:
+    """Targets without the record's own title."""
     return P.drop_self_links(_records(spark, root))
 
 
 def dedupe_links(spark: SparkSession, root: str) -> DataFrame:
+    """Each target once per record, sorted."""
     return P.dedupe_links(_records(spark, root))
 
 
@@ -62,30 +67,37 @@ def dedupe_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_red_links(spark: SparkSession, root: str) -> DataFrame:
+    """The edge set E with parallel counts."""
     return G.remove_red_links(_graph(spark, root))
 
 
 def find_red_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links to titles no record has, with referrers."""
     return G.find_red_links(_graph(spark, root))
 
 
 def inlink_index(spark: SparkSession, root: str) -> DataFrame:
+    """In-link lists for every title and red target."""
     return G.inlink_index(_graph(spark, root))
 
 
 def outlink_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Out-link lists of pages with a body."""
     return G.outlink_graph(_graph(spark, root))
 
 
 def page_count(spark: SparkSession, root: str) -> DataFrame:
+    """N, titles with a body."""
     return G.page_count(_graph(spark, root))
 
 
 def out_degree(spark: SparkSession, root: str) -> DataFrame:
+    """Surviving out-links per page."""
     return G.out_degree(_graph(spark, root))
 
 
 def build_link_graph(spark: SparkSession, root: str) -> DataFrame:
+    """First stage, storing in-link lists, out-link lists and the count line."""
     stage = C.build_link_graph(_records(spark, root), new_folder(spark, "link-graph"))
     return stage.adjacency
 
@@ -94,23 +106,27 @@ def build_link_graph(spark: SparkSession, root: str) -> DataFrame:
 
 
 def initial_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """1/N on every page with a body."""
     g = _graph(spark, root)
     return R.initial_ranks(g, g.page_count())
 
 
 def rank_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """First-round rank carried by each edge."""
     g = _graph(spark, root)
     n = g.page_count()
     return R.rank_contributions(g.weighted_edges(), R.initial_ranks(g, n))
 
 
 def rank_step(spark: SparkSession, root: str) -> DataFrame:
+    """Ranks after round 1."""
     g = _graph(spark, root)
     n = g.page_count()
     return R.iterate_ranks(g, n, rounds=1, snapshots=(1,))[1]
 
 
 def iterate_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Rounds 1 and 8 of the fixed eight."""
     g = _graph(spark, root)
     snaps = R.iterate_ranks(g, g.page_count())
     return R.snapshots_frame(snaps).withColumn("iteration", F.col("iteration").cast("int"))
@@ -123,20 +139,24 @@ def _round8(spark: SparkSession, root: str) -> tuple[G.LinkGraph, int, DataFrame
 
 
 def filter_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Round-8 pages reaching 5/N."""
     _, n, ranks = _round8(spark, root)
     return R.filter_ranks(ranks, n)
 
 
 def order_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Total order of round-8 ranks with positions."""
     _, _, ranks = _round8(spark, root)
     return R.order_ranks(ranks)
 
 
 def rank_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Flagship end-to-end ranking with durable rounds and published results."""
     return C.rank_corpus(_records(spark, root), new_folder(spark, "rank-corpus"))
 
 
 def publish_results(spark: SparkSession, root: str) -> DataFrame:
+    """The four published datasets read back."""
     return C.published_frame(_records(spark, root), new_folder(spark, "publish"))
 
 
@@ -144,29 +164,34 @@ def publish_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_until_stable(spark: SparkSession, root: str) -> DataFrame:
+    """Rounds until no rank moves by more than 1e-12."""
     g = _graph(spark, root)
     ranks, rounds = R.rank_until_stable(g, g.page_count())
     return ranks.select("title", "rank", F.lit(rounds).cast("int").alias("rounds"))
 
 
 def rank_mass_by_round(spark: SparkSession, root: str) -> DataFrame:
+    """Total and lost rank per round."""
     g = _graph(spark, root)
     snaps = R.iterate_ranks(g, g.page_count(), snapshots=range(0, R.ROUNDS + 1))
     return R.rank_mass(g, snaps).withColumn("iteration", F.col("iteration").cast("int"))
 
 
 def rank_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Rank and position after round 1 against round 8."""
     g = _graph(spark, root)
     snaps = R.iterate_ranks(g, g.page_count(), snapshots=(1, R.ROUNDS))
     return R.rank_movement(snaps[1], snaps[R.ROUNDS])
 
 
 def top_ranked_pages(spark: SparkSession, root: str) -> DataFrame:
+    """100 highest round-8 ranks with in-degree."""
     g, _, ranks = _round8(spark, root)
     return R.top_ranked(ranks, g)
 
 
 def rank_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of round-8 ranks."""
     _, _, ranks = _round8(spark, root)
     return S.rank_quantiles(ranks)
 
@@ -175,54 +200,67 @@ def rank_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wanted_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Red targets by number of referring pages."""
     return REP.wanted_pages(_graph(spark, root))
 
 
 def orphan_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages nothing links to."""
     return REP.orphan_pages(_graph(spark, root))
 
 
 def dead_end_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages whose out-link list is empty."""
     return REP.dead_end_pages(_graph(spark, root))
 
 
 def bodiless_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Titles that exist only without a body."""
     return REP.bodiless_pages(_graph(spark, root))
 
 
 def in_degree(spark: SparkSession, root: str) -> DataFrame:
+    """In-edges and referring pages of ranked titles."""
     return REP.in_degree(_graph(spark, root))
 
 
 def degree_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Out-degree and in-degree distributions."""
     return REP.degree_histogram(_graph(spark, root))
 
 
 def top_linked_pages(spark: SparkSession, root: str) -> DataFrame:
+    """100 titles with most in-edges."""
     return REP.top_linked_pages(_graph(spark, root))
 
 
 def reciprocal_links(spark: SparkSession, root: str) -> DataFrame:
+    """Page pairs linking each other."""
     return REP.reciprocal_links(_graph(spark, root))
 
 
 def broken_link_share(spark: SparkSession, root: str) -> DataFrame:
+    """Red share of each page's links."""
     return REP.broken_link_share(_graph(spark, root))
 
 
 def link_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Weakly connected components by large-star/small-star rounds."""
     return CC.link_graph_components(_graph(spark, root))
 
 
 def fixable_red_links(spark: SparkSession, root: str) -> DataFrame:
+    """Red links one simple edit would fix."""
     return FX.fixable_red_links(_graph(spark, root))
 
 
 def repeated_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles carried by several records."""
     return REP.repeated_titles(_graph(spark, root))
 
 
 def corpus_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the dump's graph."""
     records = _records(spark, root)
     return REP.corpus_profile(G.build_graph(records), records)
 
@@ -231,14 +269,17 @@ def corpus_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_page_count(spark: SparkSession, root: str) -> DataFrame:
+    """HLL estimates of |T| and N."""
     return S.approx_page_count(_graph(spark, root))
 
 
 def approx_distinct_targets(spark: SparkSession, root: str) -> DataFrame:
+    """HLL estimates of distinct and red targets."""
     return S.approx_distinct_targets(_graph(spark, root))
 
 
 def approx_wanted_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Mergeable Misra-Gries heavy hitters among red targets."""
     return S.approx_wanted_pages(_graph(spark, root))
 
 
@@ -255,15 +296,18 @@ def record_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks the loader stored more than once."""
     return Q.duplicate_loads(_records(spark, root))
 
 
 def dump_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded blocks per dump file against the manifest."""
     manifest = spark.read.parquet(f"{root.rstrip('/')}/dump_files.parquet")
     return Q.dump_load_audit(_records(spark, root), manifest)
 
 
 def title_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Titles written in several raw forms."""
     return Q.title_variants(_records(spark, root))
 
 
@@ -284,14 +328,17 @@ def _run_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_link_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Committed stored in-link and out-link lists."""
     return RF.link_lists(RF.committed_lines(_run_files(spark, root)))
 
 
 def read_rank_state(spark: SparkSession, root: str) -> DataFrame:
+    """Committed stored rank state lines."""
     return RF.rank_state(RF.committed_lines(_run_files(spark, root)))
 
 
 def stored_run_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """How far each stopped run got."""
     return SR.stored_run_inventory(_run_files(spark, root))
 
 
@@ -320,22 +367,27 @@ def count_stored_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transpose_stored_outlinks(spark: SparkSession, root: str) -> DataFrame:
+    """In-link lists rebuilt from stored out-link lists."""
     return SR.transpose_stored_outlinks(_run_files(spark, root))
 
 
 def rank_round_from_state(spark: SparkSession, root: str) -> DataFrame:
+    """Next round of each stopped run."""
     return SR.rank_round_from_state(_run_files(spark, root), new_folder(spark, "next-round"))
 
 
 def iterate_from_stored_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each stopped run continued to round 8."""
     return SR.iterate_from_stored_state(_run_files(spark, root), new_folder(spark, "continued-rounds"))
 
 
 def report_stored_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Report of each run's last stored round."""
     return SR.report_stored_ranking(_run_files(spark, root), new_folder(spark, "stored-rankings"))
 
 
 def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every stopped run finished through the reports."""
     return SR.resume_stopped_runs(_run_files(spark, root), new_folder(spark, "resumed-runs"))
 
 
@@ -347,26 +399,32 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_parse_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Kept records from a stream, keyed by record_id."""
     return ST.stream_parse_pages(_stream(spark, root), new_folder(spark, "stream-parse"))
 
 
 def stream_outlink_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Out-link lists kept current over a stream."""
     return ST.stream_outlink_graph(_stream(spark, root), new_folder(spark, "stream-outlinks"))
 
 
 def stream_wanted_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Red-target counts kept current over a stream."""
     return ST.stream_wanted_pages(_stream(spark, root), new_folder(spark, "stream-wanted"))
 
 
 def stream_page_count(spark: SparkSession, root: str) -> DataFrame:
+    """Running title count and N."""
     return ST.stream_page_count(_stream(spark, root), new_folder(spark, "stream-count"))
 
 
 def stream_revisions_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Revisions per day with late rows."""
     return ST.stream_revisions_per_day(_stream(spark, root), new_folder(spark, "stream-days"))
 
 
 def stream_rank_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rankings republished after every batch."""
     return ST.stream_rank_refresh(_stream(spark, root), new_folder(spark, "stream-rank"))
 
 
