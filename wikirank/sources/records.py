@@ -18,19 +18,11 @@ PAGE_RECORDS_SCHEMA = (
 )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least one partition per core when the input gives fewer (a
-    file written as one row group is read by one task). Inputs that already have enough
-    splits, as any large table does, are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "record_id") if "record_id" in df.columns else df.repartition(cores)
-    return df
-
-
 def read_page_records(spark: SparkSession, path: str) -> DataFrame:
-    """The loader's table of raw blocks (Parquet), spread over the cores."""
-    return spread(spark.read.parquet(path))
+    """The loader's table of raw blocks (Parquet). Parsing runs on the scan's own splits;
+    repeated copies of a block are collapsed later by a map-side partial aggregate, so a
+    block stored many times never lands in one task."""
+    return spark.read.parquet(path)
 
 
 def read_tagged_records(
