@@ -42,6 +42,13 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(own).select("a", F.col("m").alias("b")).distinct()
 
 
+def _differ(old: DataFrame, new: DataFrame) -> bool:
+    """Whether two distinct pair sets differ: one full outer join on the pair."""
+    a = old.select("a", "b", F.lit(True).alias("_o"))
+    b = new.select("a", "b", F.lit(True).alias("_n"))
+    return a.join(b, ["a", "b"], "full").where(F.col("_o").isNull() | F.col("_n").isNull()).limit(1).count() > 0
+
+
 def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``title, component, component_size`` for each vertex (``title``), edges
     (``src, dst``) taken as undirected; ``component`` is the smallest title in it."""
@@ -54,10 +61,10 @@ def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUN
     e, path = cut_lineage(e)
     for _ in range(max_rounds):
         nxt, nxt_path = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        changed = _differ(e, nxt)
         remove_own_folder(spark, path)
         e, path = nxt, nxt_path
-        if changed == 0:
+        if not changed:
             break
     labels = e.select(F.col("a").alias("title"), F.col("b").alias("component"))
     labelled = vertices.select("title").distinct().join(labels, "title", "left").select(
