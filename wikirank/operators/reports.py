@@ -143,3 +143,28 @@ def corpus_profile(graph: LinkGraph, records: DataFrame) -> DataFrame:
     return parts.agg(
         *[(F.coalesce(F.max(c), F.lit(defaults[c])) if c in defaults else F.max(c)).cast("bigint").alias(c) for c in cols]
     )
+
+
+# A namespace is the text before the first colon when it is a single word of letters
+# (Category, File, Portal, Talk, Project, ...); other titles are in the main namespace.
+NAMESPACE_PATTERN = r"^([A-Za-z]+):"
+MAIN_NAMESPACE = "(main)"
+
+
+def namespace(title):
+    """Namespace of a title column, or ``(main)``."""
+    ns = F.regexp_extract(title, NAMESPACE_PATTERN, 1)
+    return F.when(ns == "", F.lit(MAIN_NAMESPACE)).otherwise(ns)
+
+
+def rank_by_namespace(ranks: DataFrame) -> DataFrame:
+    """Per namespace of the ranked titles: ``namespace, titles, rank_sum, top_title,
+    top_rank`` (highest rank, ties by title). One aggregate, combined map side, so the
+    main namespace holding most titles is no hot spot."""
+    best = F.min(F.struct((-F.col("rank")).alias("neg"), F.col("title").alias("title")))
+    agg = ranks.groupBy(namespace(F.col("title")).alias("namespace")).agg(
+        F.count(F.lit(1)).alias("titles"), F.sum("rank").alias("rank_sum"), best.alias("_b")
+    )
+    return agg.select(
+        "namespace", "titles", "rank_sum", F.col("_b.title").alias("top_title"), (-F.col("_b.neg")).alias("top_rank")
+    )

@@ -463,3 +463,9 @@ def write_ranking(spark: SparkSession, root: str) -> DataFrame:
     back = number_rows(L.read_ordered_lines(spark, folder), [F.col("file"), F.col("block"), F.col("seq")])
     t, rank = L.parse_ranking_line(F.col("line"))
     return back.select("position", t.alias("title"), rank.alias("rank"))
+
+
+def rank_by_namespace(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked titles, round-8 rank mass and top page per title namespace."""
+    _, _, ranks = _round8(spark, root)
+    return REP.rank_by_namespace(ranks)
