@@ -8,9 +8,6 @@ per-partition offsets. That table has one row per partition, so broadcasting it
 at any data size. Grouped numbering subtracts each group's first global position, so a
 group holding a third of all rows is still spread over many tasks. The tagged rows are
 written once to the checkpoint folder, so both passes over them see the same tags.
-
-When a count shows at most ``SINGLE_TASK_ROWS`` rows, a plain window numbers them in
-one task instead: for a small report that is two jobs rather than five.
 """
 
 from __future__ import annotations
@@ -23,8 +20,6 @@ from pyspark.sql import functions as F
 from ..storage import materialize
 
 _LOCAL_BITS = 33
-# Row count up to which numbering in a single task is cheaper than the distributed way.
-SINGLE_TASK_ROWS = 100_000
 
 
 def number_rows(
@@ -38,9 +33,6 @@ def number_rows(
     ``order`` together with ``group`` should be a total order (end it with a unique key)
     so that positions are reproducible from run to run.
     """
-    if df.count() <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     sort_cols = [F.col(g).asc() for g in group] + list(order)
     tagged = materialize(
         df.orderBy(*sort_cols)
@@ -56,10 +48,11 @@ def number_rows(
     )
     if group:
         starts = numbered.groupBy(*group).agg(F.min("_g").alias("_start"))
-        numbered = numbered.join(starts, list(group)).withColumn(
-            name, F.col("_g") - F.col("_start") + 1
-        )
-        numbered = numbered.drop("_start")
+        starts = starts.select(*[F.col(g).alias(f"_key{i}") for i, g in enumerate(group)], "_start")
+        same = [F.col(g).eqNullSafe(F.col(f"_key{i}")) for i, g in enumerate(group)]
+        # Rebalanced, so that both sides are shuffled for the join and a hot group can be split.
+        numbered = numbered.join(starts.hint("rebalance"), same).withColumn(name, F.col("_g") - F.col("_start") + 1)
+        numbered = numbered.drop("_start", *[f"_key{i}" for i in range(len(group))])
     else:
         numbered = numbered.withColumn(name, F.col("_g") + 1)
     return numbered.drop("_rid", "_part", "_local", "_off", "_g")
