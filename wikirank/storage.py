@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Nothing reads a stored step's shuffle files again, so Spark may delete them at once.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, registering a fresh local one only when unset."""
@@ -86,7 +89,12 @@ def cut_lineage(df: DataFrame, folder: str | None = None) -> tuple[DataFrame, st
         path = new_folder(spark, "stage")
     else:
         path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.parquet(path), path
 
 
