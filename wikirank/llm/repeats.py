@@ -216,7 +216,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """One row per document: its id, ``n_words``, ``n_removed``, the kept words joined by
     single spaces as ``text``, and their digest ``kept_sha256``."""
     texts = text_rows(docs, id_col, text_col).withColumn("key", F.xxhash64("doc_id", "text"))
-    anchors = _listed(_repeated(texts.select("key", "text"), _block_runs(window), 5))
+    anchors = materialize(_listed(_repeated(texts.select("key", "text"), _block_runs(window), 5)))
     near = join_lookup(texts.select("key", "text"), anchors, "key", how="inner")
     windows = materialize(_listed(_repeated(near, _window_runs(window), 8)))
     kind = texts.schema["doc_id"].dataType.simpleString()
