@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,13 +91,19 @@ def _whole_sets(n: int):
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
-                sets = ngram_sets(block.column("text"), n)
+                sets, wanted = ngram_sets(block.column("text"), n), block.column("alive")
+                # A repeated id can bring in a text with another set.
+                keys = _set_keys(sets)
+                sets = [s for s, key, w in zip(sets, keys, wanted, strict=True) if key == w]
+                keys = keys.filter(pc.equal(keys, wanted))
+                if not sets:
+                    continue
                 first = np.append(0, np.cumsum([len(s) for s in sets]))
                 grams = np.concatenate(sets)
                 band = np.repeat(np.arange(len(sets)), np.diff(first)) * BANDS + (grams >> np.uint64(60)).astype(np.int64)
                 counts = np.bincount(band, minlength=BANDS * len(sets))
                 yield pa.RecordBatch.from_arrays(
-                    [_set_keys(sets), lists(grams.view(np.int64), first, pa.int64()), lists(counts, np.arange(len(sets) + 1) * BANDS, pa.int32())],
+                    [keys, lists(grams.view(np.int64), first, pa.int64()), lists(counts, np.arange(len(sets) + 1) * BANDS, pa.int32())],
                     ["key", "grams", "bands"],
                 )
 
@@ -184,11 +191,11 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     window = seen.select("doc_id", "key", "needed", F.explode("window").alias("gram"))
     shared = window.groupBy("gram").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("gram")
     found = join_lookup(window, shared, "gram", how="inner").groupBy("doc_id", "key").agg(F.count(F.lit(1)).alias("found"), F.first("needed").alias("needed"))
-    alive = found.where("found >= needed").groupBy("key").agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.col("key").alias("alive"))
+    alive = found.where("found >= needed").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    alive = materialize(alive.select(F.col("doc_id").alias("alive_id"), F.col("key").alias("alive")))
 
-    texts = docs.join(alive, docs["doc_id"].eqNullSafe(alive["doc_id"])).select("text", "alive")
-    sets = texts.select("text").mapInArrow(_whole_sets(n), "key long, grams array<long>, bands array<int>")
-    sets = materialize(sets.join(alive.select(F.col("alive").alias("key")), "key", "semi").dropDuplicates(["key"]))
+    texts = docs.join(alive, docs["doc_id"].eqNullSafe(alive["alive_id"])).select("text", "alive")
+    sets = materialize(texts.mapInArrow(_whole_sets(n), "key long, grams array<long>, bands array<int>").dropDuplicates(["key"]))
     groups = _groups(sets, _links(materialize(_prefixes(sets, percent)), sets, percent))
 
     rows = join_lookup(seen.select("doc_id", "content", "key", "size"), groups, "key").withColumn(
