@@ -9,13 +9,12 @@ percentage. Equal sets count once, so copies never multiply pairs. Then:
 2. *Prefixes.* The n-grams of the remaining texts are counted and each text's are ordered
    rarest first; linked texts share one within a short prefix (prefix filter).
 3. *Candidates.* Texts meet on a shared prefix n-gram and pass if their sizes (length
-   filter), what is left behind the shared n-gram (positional filter) and how their n-grams
-   spread over fixed hash ranges (suffix filter) allow the similarity.
+   filter), what is left behind the shared n-gram (positional filter) and the parities of
+   their n-gram counts in fixed hash ranges (suffix filter) allow the similarity.
 4. *Verification*, once per pair, on the whole sets.
 
 A prefix n-gram shared by many texts is not expanded into all pairs. First all meet one
-text picked at random for each n-gram; afterwards only texts that are still in different
-groups meet. No link that would join two groups is skipped.
+text picked at random; afterwards only texts that are still in different groups meet. No link that would join two groups is skipped.
 
 Texts with fewer words than ``n`` have one n-gram, their whole sequence; texts without
 words, and null, have none and are linked with nothing. A repeated or null id is a document
@@ -37,7 +36,8 @@ from ..operators.components import components
 from ..storage import materialize
 from .words import BLANKS, blocks, join_lookup, lists, mix, run_hashes, split_words, text_rows, without_rows
 
-BANDS = 16
+#: Hash ranges whose parities describe a set; a multiple of 64.
+RANGES = 512
 
 
 def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -100,11 +100,12 @@ def _whole_sets(n: int):
                     continue
                 first = np.append(0, np.cumsum([len(s) for s in sets]))
                 grams = np.concatenate(sets)
-                band = np.repeat(np.arange(len(sets)), np.diff(first)) * BANDS + (grams >> np.uint64(60)).astype(np.int64)
-                counts = np.bincount(band, minlength=BANDS * len(sets))
+                cell = np.repeat(np.arange(len(sets)), np.diff(first)) * RANGES + (grams % np.uint64(RANGES)).astype(np.int64)
+                odd = np.bincount(cell, minlength=RANGES * len(sets)).astype(np.uint8) & 1
+                parity = np.packbits(odd).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [keys, lists(grams.view(np.int64), first, pa.int64()), lists(counts, np.arange(len(sets) + 1) * BANDS, pa.int32())],
-                    ["key", "grams", "bands"],
+                    [keys, lists(grams.view(np.int64), first, pa.int64()), lists(parity, np.arange(len(sets) + 1) * (RANGES // 64), pa.int64())],
+                    ["key", "grams", "parity"],
                 )
 
     return sets_of
@@ -118,11 +119,12 @@ def _can_match(x: str, y: str, percent: int) -> Column:
     """Length, positional and suffix filters for the rows ``x`` and ``y`` of one n-gram."""
     size_x, size_y = F.col(f"{x}.size"), F.col(f"{y}.size")
     overlap = _least_overlap(size_x, size_y, percent)
-    spread = F.aggregate(F.zip_with(f"{x}.bands", f"{y}.bands", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, v: s + v)
+    # Where the parities differ, at least one n-gram is in one set only.
+    apart = sum((F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i])) for i in range(RANGES // 64)), F.lit(0))
     return (
         (F.least(size_x, size_y) * 100 >= F.greatest(size_x, size_y) * percent)
         & (F.least(size_x - F.col(f"{x}.place"), size_y - F.col(f"{y}.place")) >= overlap)
-        & (spread <= size_x + size_y - overlap * 2)
+        & (apart <= size_x + size_y - overlap * 2)
     )
 
 
@@ -137,7 +139,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Rare-first prefixes: (``gram``, ``key``, ``size``, ``place``, ``bands``). N-grams of
+    """Rare-first prefixes: (``gram``, ``key``, ``size``, ``place``, ``parity``). N-grams of
     one text only come first in its order and meet nobody, so they are counted, not listed."""
     grams = sets.select("key", F.explode("grams").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
@@ -147,8 +149,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return (
         sets.join(common, "key")
         .where(length > 0)
-        .select("key", size.alias("size"), own.alias("own"), "bands", F.posexplode(F.slice("common", F.lit(1), length.cast("int"))))
-        .select(F.col("col.gram").alias("gram"), "key", "size", (F.col("own") + F.col("pos")).alias("place"), "bands")
+        .select("key", size.alias("size"), own.alias("own"), "parity", F.posexplode(F.slice("common", F.lit(1), length.cast("int"))))
+        .select(F.col("col.gram").alias("gram"), "key", "size", (F.col("own") + F.col("pos")).alias("place"), "parity")
     )
 
 
@@ -157,27 +159,47 @@ def _groups(keys: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(found.select(F.col("title").alias("key"), F.col("component").alias("group")))
 
 
-def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links enough to join every two texts that any chain of links joins."""
-    row = F.struct(F.xxhash64("gram", "key").alias("draw"), "key", "size", "place", "bands")
-    picked = prefixes.groupBy("gram").agg(F.min(row).alias("y"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    near = join_lookup(prefixes.select("gram", F.struct("key", "size", "place", "bands").alias("x")), picked, "gram", how="inner")
+def _meet(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each text with the one that comes first among those with its n-gram. The
+    random order is the same for all n-grams: texts that share many meet the same text."""
+    row = ["key", "size", "place", "parity"]
+    picked = prefixes.groupBy("gram").agg(F.min(F.struct(F.xxhash64("key").alias("order"), *row)).alias("y"), F.count(F.lit(1)).alias("texts"))
+    near = join_lookup(prefixes.select("gram", F.struct(*row).alias("x")), picked.where("texts > 1"), "gram", how="inner")
     near = near.where((F.col("x.key") != F.col("y.key")) & _can_match("x", "y", percent))
-    links = _verify(near.select(F.col("x.key").alias("src"), F.col("y.key").alias("dst")), sets, percent)
+    return near.select(F.col("x.key").alias("src"), F.col("y.key").alias("dst"))
+
 
-    grouped = join_lookup(prefixes, _groups(sets, links), "key", how="inner")
+def _apart(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The n-grams whose texts are in several groups, with each text's ``group`` and the
+    n-gram's largest one, ``main``; ``texts`` counts them."""
+    grouped = join_lookup(prefixes, groups, "key", how="inner")
     members = grouped.groupBy("gram", "group").agg(F.count(F.lit(1)).alias("texts"))
-    main = members.groupBy("gram").agg(F.max(F.struct("texts", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    main = main.where("groups > 1").select("gram", F.col("main.group").alias("main"))
-    apart = materialize(join_lookup(grouped, main, "gram", how="inner"))
-    row = F.struct("key", "size", "place", "bands", "group", "main")
-    rest = apart.where("group != main").select("gram", row.alias("x"))
-    near = rest.join(apart.select("gram", row.alias("y")), "gram").where(
-        (F.col("x.group") != F.col("y.group"))
-        & ((F.col("y.group") == F.col("y.main")) | (F.col("x.key") < F.col("y.key")))
-        & _can_match("x", "y", percent)
-    )
-    return links.unionByName(_verify(near.select(F.col("x.key").alias("src"), F.col("y.key").alias("dst")), sets, percent))
+    main = members.groupBy("gram").agg(F.max(F.struct("texts", "group")).alias("main"), F.count(F.lit(1)).alias("groups"), F.sum("texts").alias("texts"))
+    main = main.where("groups > 1").select("gram", F.col("main.group").alias("main"), "texts")
+    return materialize(join_lookup(grouped, main, "gram", how="inner"))
+
+
+def _across(apart: DataFrame, percent: int, some: int | None = None) -> DataFrame:
+    """Pairs of texts that share an n-gram but no group. Members of an n-gram's largest
+    group are not matched with each other, only with the others. With ``some``, each of the
+    others meets about that many texts of an n-gram, picked at random, instead of all."""
+    drawn = F.greatest(F.col("texts") / F.lit(some), F.lit(1)).cast("long") if some else F.lit(1).cast("long")
+    row = F.struct("key", "size", "place", "parity", "group", "main")
+    rest = apart.where("group != main").select("gram", F.pmod(F.xxhash64("gram", "key"), drawn).alias("draw"), row.alias("x"))
+    near = rest.join(apart.select("gram", F.pmod(F.xxhash64("key"), drawn).alias("draw"), row.alias("y")), ["gram", "draw"])
+    once = F.lit(True) if some else (F.col("y.group") == F.col("y.main")) | (F.col("x.key") < F.col("y.key"))
+    near = near.where((F.col("x.group") != F.col("y.group")) & once & _can_match("x", "y", percent))
+    return near.select(F.col("x.key").alias("src"), F.col("y.key").alias("dst"))
+
+
+def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links enough to join every two texts that any chain of links joins. Large groups are
+    united by few pairs first, which leaves few texts to be matched with all others."""
+    links = _verify(_meet(prefixes, percent), sets, percent)
+    for some in (8, None):
+        apart = _apart(prefixes, _groups(sets, links))
+        links = links.unionByName(_verify(_across(apart, percent, some), sets, percent))
+    return links
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -194,8 +216,9 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     alive = found.where("found >= needed").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     alive = materialize(alive.select(F.col("doc_id").alias("alive_id"), F.col("key").alias("alive")))
 
-    texts = docs.join(alive, docs["doc_id"].eqNullSafe(alive["alive_id"])).select("text", "alive")
-    sets = materialize(texts.mapInArrow(_whole_sets(n), "key long, grams array<long>, bands array<int>").dropDuplicates(["key"]))
+    # Merged at any size: the list grows with the corpus and must not be broadcast.
+    texts = docs.join(alive.hint("merge"), docs["doc_id"].eqNullSafe(alive["alive_id"])).select("text", "alive")
+    sets = materialize(texts.mapInArrow(_whole_sets(n), "key long, grams array<long>, parity array<long>").dropDuplicates(["key"]))
     groups = _groups(sets, _links(materialize(_prefixes(sets, percent)), sets, percent))
 
     rows = join_lookup(seen.select("doc_id", "content", "key", "size"), groups, "key").withColumn(
