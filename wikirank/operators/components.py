@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from ..storage import cut_lineage, remove_own_folder
 from .graph import LinkGraph
 
-MAX_ROUNDS = 200
+# Far beyond what log² rounds can reach; passing it means an error, not a large input.
+MAX_ROUNDS = 1000
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """``e``: pairs (a, b), a != b. Link every larger neighbour of u to u's smallest
+    """``e``: pairs (a, b), a != b. The minima are rebalanced before the join, here and below,
+    so that both sides are shuffled for it and adaptive execution can split a hot vertex. Link every larger neighbour of u to u's smallest
     neighbour (u included)."""
     both = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
     return (
         both.where(F.col("b") > F.col("a"))
-        .join(m, "a")
+        .join(m.hint("rebalance"), "a")
         .select(F.col("b").alias("a"), F.col("m").alias("b"))
         .distinct()
     )
@@ -37,7 +39,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     """``e``: pairs (a, b) with a > b. Link u and its smaller neighbours to the smallest
     of them."""
     m = e.groupBy("a").agg(F.min("b").alias("m"))
-    moved = e.join(m, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), "m")
+    moved = e.join(m.hint("rebalance"), "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), "m")
     own = m.select("a", "m")
     return moved.unionByName(own).select("a", F.col("m").alias("b")).distinct()
 
@@ -66,12 +68,14 @@ def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUN
         e, path = nxt, nxt_path
         if not changed:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     labels = e.select(F.col("a").alias("title"), F.col("b").alias("component"))
     labelled = vertices.select("title").distinct().join(labels, "title", "left").select(
         "title", F.coalesce(F.col("component"), F.col("title")).alias("component")
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select("title", "component", "component_size")
+    return labelled.join(sizes.hint("rebalance"), "component").select("title", "component", "component_size")
 
 
 def link_graph_components(graph: LinkGraph) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from ..storage import bounded_broadcast
+from ..storage import bounded_broadcast, materialize
 from . import parse
 
 _LEVEL = StorageLevel.MEMORY_AND_DISK
@@ -74,10 +74,10 @@ class LinkGraph:
 
     def page_count(self) -> int:
         """N, the number of titles with a body (an action returning one number)."""
-        return self.vertices.where(F.col("has_body")).count()
+        return self.titles.where(F.col("has_body")).count()
 
     def release(self) -> None:
-        for df in (self.records, self.titles, self.links, self.vertices):
+        for df in (self.titles, self.links, self.vertices):
             df.unpersist()
 
 
@@ -89,7 +89,9 @@ def build_graph(records: DataFrame) -> LinkGraph:
 def graph_from_link_records(link_recs: DataFrame) -> LinkGraph:
     """Build the graph from parsed records (``record_id, title, has_body, links``, one
     row per record, as :func:`~wikirank.operators.parse.link_records` gives)."""
-    recs = link_recs.persist(_LEVEL)
+    # Stored, not cached: a plan that reads the source folder must not stay in the session's
+    # cache, where a later job on the same folder would find it in place of new files.
+    recs = materialize(link_recs)
     titles = recs.groupBy("title").agg(
         F.bool_or("has_body").alias("has_body"),
         F.count(F.lit(1)).alias("records"),
@@ -145,7 +147,7 @@ def find_red_links(graph: LinkGraph) -> DataFrame:
 
 def page_count(graph: LinkGraph) -> DataFrame:
     """One row ``n``: the number of titles of V (0 for an empty dump)."""
-    return graph.vertices.agg(F.count_if(F.col("has_body")).cast("bigint").alias("n"))
+    return graph.titles.agg(F.count_if(F.col("has_body")).cast("bigint").alias("n"))
 
 
 def out_degree(graph: LinkGraph) -> DataFrame:

@@ -45,7 +45,7 @@ def rank_order() -> list[Column]:
 
 def initial_ranks(graph: LinkGraph, n: int) -> DataFrame:
     """Round 0: ``title, rank`` = 1/N for each page of V."""
-    pages = graph.vertices.where(F.col("has_body")).select("title")
+    pages = graph.titles.where(F.col("has_body")).select("title")
     if n == 0:
         return pages.select("title", F.lit(None).cast("double").alias("rank"))
     return pages.select("title", F.lit(1.0 / n).alias("rank"))

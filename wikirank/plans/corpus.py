@@ -10,6 +10,8 @@ The only values that reach the Python driver are N and per-partition row counts.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +22,7 @@ from ..functions.order import number_rows
 from ..operators import graph as G
 from ..operators import rank as R
 from ..sources import layouts as L
-from ..storage import path_exists
+from ..storage import materialize, move_into_place, path_exists, read_committed
 
 
 @dataclass
@@ -79,6 +81,8 @@ def rank_graph(
     single_file: bool = False,
 ) -> DataFrame:
     """:func:`rank_corpus` from an already built graph."""
+    settings = {"rounds": rounds, "report_rounds": sorted(report_rounds), "factor": factor, "damping": damping}
+    check_same_input(graph.records, settings, f"{out_dir}/state/input")
     adjacency = G.outlink_graph(graph).withColumn("out_degree", F.size("outlinks").cast("bigint"))
     stage = LinkGraphStage(graph, adjacency, graph.page_count())
     snaps = R.iterate_ranks(
@@ -98,6 +102,21 @@ def rank_graph(
     return out
 
 
+def check_same_input(records: DataFrame, settings: dict, folder: str) -> None:
+    """Tie an output folder to the records and settings of its first run, and refuse others:
+    a re-run reuses stored rounds and published datasets. The fingerprint of the records
+    does not depend on their order."""
+    spark = records.sparkSession
+    row = F.xxhash64(*records.columns)
+    found = records.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 30)))).first()
+    now = json.dumps([list(found), settings])
+    stored = read_committed(spark, folder)
+    if stored is None:
+        materialize(spark.createDataFrame([(now,)], "input string"), folder)
+    elif stored.first()["input"] != now:
+        raise ValueError(f"{folder} belongs to a run on other records or settings; use a new output folder")
+
+
 def publish_results(
     adjacency: DataFrame,
     n: int,
@@ -108,8 +127,8 @@ def publish_results(
     """Write ``outlinks``, ``page_count`` and ``ranking_iter<k>`` folders under ``root``.
 
     Out-link lists are written in title order and rankings in report order, so reading
-    the part files in name order gives the published order. A dataset whose folder is
-    already committed (a re-run on the same folder) is left as it is.
+    the part files in name order gives the published order. A dataset is written beside its
+    folder and moved there when complete; a re-run keeps the ones that are in place.
     """
     spark = adjacency.sparkSession
 
@@ -117,7 +136,9 @@ def publish_results(
         path = f"{root}/{name}"
         if path_exists(spark, f"{path}/_SUCCESS"):
             return
-        L.write_lines(lines, path, one_file)
+        written = f"{root}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+        L.write_lines(lines, written, one_file)
+        move_into_place(spark, written, path)
 
     publish(L.outlink_lines(adjacency.orderBy("title")), "outlinks", single_file)
     publish(spark.range(1).select(L.count_line(F.lit(n)).alias("value")), "page_count", True)

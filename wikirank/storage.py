@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="wikirank-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -98,6 +100,13 @@ def cut_lineage(df: DataFrame, folder: str | None = None) -> tuple[DataFrame, st
     return spark.read.parquet(path), path
 
 
+def move_into_place(spark: SparkSession, written: str, path: str) -> None:
+    """Rename a finished folder, so that ``path`` exists only when complete."""
+    fs, p = _fs_path(spark, written)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)):
+        raise RuntimeError(f"could not move {written} to {path}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote with :func:`cut_lineage`; nothing else."""
     fs, p = _fs_path(spark, path)

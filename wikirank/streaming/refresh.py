@@ -37,13 +37,12 @@ from ..storage import bounded_broadcast, committed_children, path_exists
 
 
 def record_stream(spark: SparkSession, folder: str, name: str = "page_records.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Stream the loader's Parquet files in ``folder`` (those matching ``name``) in
-    arrival order, ``files_per_batch`` files per micro-batch."""
+    """Stream the loader's table ``name`` in ``folder``, one file or a folder of part files,
+    in arrival order, ``files_per_batch`` files per micro-batch."""
     return (
         spark.readStream.schema(PAGE_RECORDS_SCHEMA)
-        .option("pathGlobFilter", name)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/{name}")
     )
 
 
@@ -68,8 +67,12 @@ class BatchTable:
             found.setdefault(b, batch)
         return found
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether the batch has been committed."""
+        return batch_id in self._committed()
+
     def append(self, df: DataFrame, batch_id: int) -> None:
-        if batch_id in self._committed():
+        if self.holds(batch_id):
             return
         df.write.parquet(f"{self.folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
@@ -88,10 +91,11 @@ class BatchTable:
         return df.drop("attempt")
 
     def latest(self) -> DataFrame:
-        """The rows of the newest committed batch."""
-        df = self.read()
-        newest = df.agg(F.max("batch_id").alias("batch_id"))
-        return df.join(newest, "batch_id", "left_semi").drop("batch_id")
+        """The rows of the newest committed batch, none if that batch is empty."""
+        done = self._committed()
+        if not done:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(done[max(done)])
 
 
 LINK_RECORD_SCHEMA = "record_id bigint, title string, has_body boolean, links array<string>"
@@ -301,7 +305,7 @@ def stream_rank_refresh(stream: DataFrame, folder: str, **kw) -> DataFrame:
     out = BatchTable(spark, f"{folder}/results", "iteration int, title string, rank double, position bigint")
 
     def publish(g: G.LinkGraph, b: int) -> None:
-        if path_exists(spark, f"{folder}/results/batch_id={b}/_SUCCESS"):
+        if out.holds(b):
             return
         # a replayed batch publishes into a fresh attempt folder next to any partial one
         target = f"{folder}/published/batch_id={b}/attempt-{uuid.uuid4().hex[:12]}"
