@@ -19,8 +19,8 @@ from .secrets import secret_spans
 from .toxicity import ToxicityModel, fit_toxicity, toxicity_score
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/{name}.parquet")
 
 
 def _held_out(doc_id: str = "doc_id") -> Column:
@@ -28,33 +28,33 @@ def _held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def _toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
-    return fit_toxicity(docs, _table(spark, folder, "labels").where(~_held_out()))
+def _toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> ToxicityModel:
+    return fit_toxicity(docs, _table(spark, root, "labels").where(~_held_out()))
 
 
-def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:
+def pseudonymise_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents with personal numbers and dates replaced by pseudonyms of the same format.
     The key is the setting ``spark.wikirank.pseudonyms.key``, else a new one for this run."""
     key = spark.conf.get("spark.wikirank.pseudonyms.key", None)
     key = key.encode()[:64] if key else random_bytes.token_bytes(32)
-    return replace_personal_data(_table(spark, folder, "documents"), key)
+    return replace_personal_data(_table(spark, root, "documents"), key)
 
 
-def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by 85% similar sets of 4-word shingles."""
-    groups = group_near_copies(_table(spark, folder, "documents"), n=4, percent=85)
+    groups = group_near_copies(_table(spark, root, "documents"), n=4, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from each document."""
-    mix = copies_to_take(_table(spark, folder, "documents"), carry=["doc_id"])
+    mix = copies_to_take(_table(spark, root, "documents"), carry=["doc_id"])
     return mix.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document inside passages shared with benchmark items."""
-    found = find_benchmark_words(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    found = find_benchmark_words(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -65,62 +65,62 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in each document and whether other owners have them too."""
-    return secret_spans(_table(spark, folder, "documents"))
+    return secret_spans(_table(spark, root, "documents"))
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of each document, learned from the labelled ones that are not held out."""
-    described = describe_texts(_table(spark, folder, "documents"))
-    model = fit_quality(described, _table(spark, folder, "labels").where(~_held_out()))
+    described = describe_texts(_table(spark, root, "documents"))
+    model = fit_quality(described, _table(spark, root, "labels").where(~_held_out()))
     scored = described.select("doc_id", _held_out().alias("held_out"), quality_score("features", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
-def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in each document."""
-    return find_licenses(_table(spark, folder, "documents"))
+    return find_licenses(_table(spark, root, "documents"))
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of each document, learned from the labelled ones that are not held out."""
-    docs = _table(spark, folder, "documents")
-    score = toxicity_score("text", _toxicity_model(spark, docs, folder))
+    docs = _table(spark, root, "documents")
+    score = toxicity_score("text", _toxicity_model(spark, docs, root))
     return docs.select("doc_id", _held_out().alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
-    return count_copies(_table(spark, folder, "documents"))
+    return count_copies(_table(spark, root, "documents"))
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the passages of 35 words and more that stand elsewhere too."""
-    return remove_repeats(_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+    return remove_repeats(_table(spark, root, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
-def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_civil(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops toxic documents."""
-    score = toxicity_score("text", _toxicity_model(spark, docs, folder))
+    score = toxicity_score("text", _toxicity_model(spark, docs, root))
     return docs.where(score < 0.5)
 
 
-def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one of each group of equal texts."""
     return drop_exact_copies(docs)
 
 
-def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_dissimilar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one of each group of near copies: 80% similar sets of 5-word shingles."""
     return drop_near_copies(docs, n=5, percent=80)
 
 
-def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_unseen(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that contain a passage of a benchmark item."""
-    return drop_contaminated(docs, _table(spark, folder, "benchmark"))
+    return drop_contaminated(docs, _table(spark, root, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents as often as the weights of their sources ask for."""
     return mix_sources(docs)
