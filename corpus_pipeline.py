@@ -1,6 +1,6 @@
 """Prepares a corpus for training: filters, de-duplicates, decontaminates and mixes documents.
 
-Each stage takes (spark, docs, root), the latter being where ``labels`` and ``benchmark``
+Each stage takes (spark, docs, root), ``root`` being the folder where ``labels`` and ``benchmark``
 lie, and works on all that the stage before it kept. Every result is written as Parquet
 under the session's checkpoint folder and read again, so a lost executor or a failed stage
 costs that stage only."""
@@ -22,7 +22,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """The mixed corpus made from the table ``documents`` in ``folder``."""
+    """The mixed corpus made from the table ``documents`` in ``root``."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, root))
