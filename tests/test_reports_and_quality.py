@@ -13,6 +13,7 @@ from wikirank.operators import components as CC
 from wikirank.operators import fixes as FX
 from wikirank.operators import graph as G
 from wikirank.operators import quality as Q
+from wikirank.operators import rank as R
 from wikirank.operators import reports as REP
 
 
@@ -120,3 +121,27 @@ def test_load_checks(spark):
     ).selectExpr("dump_name", "wiki", "byte_size", "declared_pages", "compression", "cast(listed_at as timestamp) as listed_at")
     audit = {r.dump_name: (r.declared_pages, r.loaded_records, r.cut_off_records, r.status) for r in Q.dump_load_audit(recs, manifest).collect()}
     assert audit == {"d1": (3, 2, 0, "short"), "d2": (None, 3, 1, "unlisted"), "d3": (None, 0, 0, "missing")}
+
+
+def test_namespaces_of_any_script(spark):
+    titles = ["User_talk:Ann", "Обсуждение:Мир", "Part_one:_The_start", "Plain", "File:A:B"]
+    ranks = spark.createDataFrame([(t, 0.1) for t in titles], "title string, rank double")
+    found = {r.namespace: r.titles for r in REP.rank_by_namespace(ranks).collect()}
+    assert found == {"User_talk": 1, "Обсуждение": 1, "(main)": 2, "File": 1}
+
+
+def test_revision_fields_come_from_the_revision(spark):
+    after = "<page><title>A</title><revision><text>x</text></revision><id>7</id><timestamp>2026-01-01T00:00:00Z</timestamp></page>"
+    row = Q.revisions(records(spark, [after])).first()
+    assert (row.revision_id, row.revision_time) == (None, None)
+
+
+def test_quarantine_filters_before_it_shuffles(spark):
+    plan = Q.record_quarantine(records(spark, ["<page><title> </title></page>"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [record_id") < plan.rindex("Filter")
+
+
+def test_rank_mass_of_an_empty_dump_has_every_round(spark):
+    graph = G.build_graph(records(spark, ["<page><title>A</title></page>"]))
+    mass = R.rank_mass(graph, R.iterate_ranks(graph, 0, snapshots=range(3), rounds=2)).collect()
+    assert sorted((r.iteration, r.pages, r.rank_sum) for r in mass) == [(0, 0, 0.0), (1, 0, 0.0), (2, 0, 0.0)]

@@ -116,3 +116,18 @@ def test_resume_every_run(run_files, source, tmp_folder):
             for (_, a), (_, b) in zip(got, want):
                 assert a == pytest.approx(b, abs=1e-15)
     assert not [r for r in rows if r.run_id == "empty"]
+
+
+def test_resuming_again_gives_the_same_rows_and_stores_each_runs_graph(spark, run_files, source, tmp_folder):
+    resume = lambda: SR.resume_stopped_runs(run_files, tmp_folder, factor=0.5).collect()
+    first, second = ({(r.run_id, r.iteration, r.title, round(r.rank, 12)) for r in resume()} for _ in range(2))
+    assert first and first == second
+    counts = spark.read.text(f"{tmp_folder}/attempt-*/page_count/run_id=parsed").distinct().collect()
+    assert [r.value for r in counts] == [f"N = {source['n']}\t"]
+    lists = spark.read.text(f"{tmp_folder}/attempt-*/outlinks/run_id=parsed").distinct().count()
+    assert lists == source["n"]
+
+
+def test_no_next_round_when_every_run_is_finished(run_files, tmp_folder):
+    finished = run_files.where("run_id = 'done'")
+    assert SR.rank_round_from_state(finished, tmp_folder).collect() == []

@@ -15,31 +15,42 @@ _REVISION_TIME = r"(?s)<revision>.*?<timestamp>(.*?)</timestamp>"
 _REVISION_ID = r"(?s)<revision>.*?<id>(.*?)</id>"
 
 
+def _upto_revision_end(text):
+    """The page up to its first ``</revision>``; later ``<id>`` and ``<timestamp>`` elements
+    do not describe the revision."""
+    return F.substring_index(text, "</revision>", 1)
+
+
 def _first_group(c, pattern: str):
     """Group 1 of the first match, null when there is none."""
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
 
 
-def record_checks(records: DataFrame, keep_xml: bool = False) -> DataFrame:
-    """Per distinct record: ``record_id, dump_name, cut_off, page_starts, raw_title,
-    title`` (before any filtering), plus ``xml`` when asked for."""
+def _row_checks(records: DataFrame, *carry: str) -> DataFrame:
     text = T.kept_text(F.col("xml"))
     raw = T.raw_title(text)
     return records.select(
         "record_id",
         "dump_name",
-        *(["xml"] if keep_xml else []),
+        *carry,
         (F.instr(F.col("xml"), T.PAGE_END) == 0).alias("cut_off"),
         (F.size(F.split(F.col("xml"), T.PAGE_START, -1)) - 1).alias("page_starts"),
         raw.alias("raw_title"),
         T.normalize_title(raw).alias("title"),
-    ).dropDuplicates(["record_id"])
+    )
+
+
+def record_checks(records: DataFrame) -> DataFrame:
+    """Per distinct record: ``record_id, dump_name, cut_off, page_starts, raw_title,
+    title`` (before any filtering)."""
+    return _row_checks(records).dropDuplicates(["record_id"])
 
 
 def record_quarantine(records: DataFrame) -> DataFrame:
     """Records parsing drops or cuts: ``record_id, dump_name, reason, xml`` with reasons
-    ``cut_off``, ``unclosed_page``, ``no_title`` and ``blank_title``."""
-    c = record_checks(records, keep_xml=True)
+    ``cut_off``, ``unclosed_page``, ``no_title`` and ``blank_title``. A row shows its own
+    reasons, so good records are dropped before the repeats are removed and their blocks
+    are never shuffled."""
     reasons = F.when(
         F.col("cut_off"), F.array(F.lit("cut_off"))
     ).otherwise(
@@ -52,7 +63,9 @@ def record_quarantine(records: DataFrame) -> DataFrame:
             lambda r: r.isNotNull(),
         )
     )
-    return c.select("record_id", "dump_name", F.explode(reasons).alias("reason"), "xml")
+    bad = _row_checks(records, "xml").withColumn("reasons", reasons).where(F.size("reasons") > 0)
+    bad = bad.select("record_id", "dump_name", "reasons", "xml").dropDuplicates(["record_id"])
+    return bad.select("record_id", "dump_name", F.explode("reasons").alias("reason"), "xml")
 
 
 def duplicate_loads(records: DataFrame) -> DataFrame:
@@ -113,11 +126,12 @@ def title_variants(records: DataFrame) -> DataFrame:
 def revisions(records: DataFrame) -> DataFrame:
     """Kept records with their revision: ``record_id, title, revision_id, revision_time``."""
     text = T.kept_text(F.col("xml"))
+    revision = _upto_revision_end(text)
     parsed = records.where(F.instr(F.col("xml"), T.PAGE_END) > 0).select(
         "record_id",
         T.normalize_title(T.raw_title(text)).alias("title"),
-        F.try_to_timestamp(_first_group(text, _REVISION_TIME), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).alias("revision_time"),
-        _first_group(text, _REVISION_ID).try_cast("bigint").alias("revision_id"),
+        F.try_to_timestamp(_first_group(revision, _REVISION_TIME), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).alias("revision_time"),
+        _first_group(revision, _REVISION_ID).try_cast("bigint").alias("revision_id"),
     )
     return parsed.where(F.col("title").isNotNull() & (F.col("title") != "")).dropDuplicates(["record_id"])
 

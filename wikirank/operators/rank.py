@@ -108,7 +108,7 @@ def iterate_ranks(
     spark = graph.vertices.sparkSession
     if n == 0:
         empty = spark.createDataFrame([], RANK_SCHEMA)
-        return {k: empty for k in wanted if start_round < k <= rounds}
+        return {k: empty for k in wanted if start_round <= k <= rounds}
     inputs = prepare_rounds(graph.weighted_edges(), graph.ranked, **layout)
     ranks = start if start is not None else initial_ranks(graph, n)
     if start_round in wanted:

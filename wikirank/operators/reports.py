@@ -145,9 +145,10 @@ def corpus_profile(graph: LinkGraph, records: DataFrame) -> DataFrame:
     )
 
 
-# A namespace is the text before the first colon when it is a single word of letters
-# (Category, File, Portal, Talk, Project, ...); other titles are in the main namespace.
-NAMESPACE_PATTERN = r"^([A-Za-z]+):"
+# A namespace is the text before the first colon when it has only letters of any script and
+# underscores (Category, File, User_talk, ...) and the name follows at once; other titles,
+# "Part_one:_The_start" among them, are in the main namespace.
+NAMESPACE_PATTERN = r"^([\p{L}\p{M}_]+):(?:[^_]|$)"
 MAIN_NAMESPACE = "(main)"
 
 

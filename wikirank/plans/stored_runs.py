@@ -11,6 +11,8 @@ Stages, in order: ``tmp/red`` (in-link lists) -> ``tmp/iter0`` (out-link lists)
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -220,10 +222,12 @@ def stored_counts(run_files: DataFrame) -> DataFrame:
 
 def rank_round_from_state(run_files: DataFrame, folder: str, damping: float = DAMPING) -> DataFrame:
     """One round for each run with a committed count and rank state below round 8:
-    ``run_id, iteration, title, rank``."""
+    ``run_id, iteration, title, rank``; no rows when every run is finished."""
     state = latest_stored_state(run_files).where(F.col("iteration") < ROUNDS)
     counts = bounded_broadcast(stored_counts(run_files))
     state = state.join(counts.select("run_id"), "run_id", "left_semi")
+    if state.isEmpty():
+        return state.select("run_id", "iteration", "title", "rank")
     nxt = write_state(rank_round(state, counts, damping), f"{folder}/round-step-1")
     return nxt.select("run_id", "iteration", "title", "rank")
 
@@ -257,6 +261,14 @@ def write_rankings(report: DataFrame, folder: str) -> None:
     lines.write.partitionBy("run_id", "iteration").text(folder)
 
 
+def write_graph(lists: DataFrame, counts: DataFrame, folder: str) -> None:
+    """Out-link lists (``run_id, title, outlinks``) under ``folder/outlinks/run_id=<r>`` and
+    the line ``N = <n>`` under ``folder/page_count/run_id=<r>``."""
+    line = F.concat(F.col("title"), F.lit("\t "), F.array_join("outlinks", "\t"))
+    lists.select("run_id", line.alias("value")).write.partitionBy("run_id").text(f"{folder}/outlinks")
+    counts.select("run_id", L.count_line(F.col("n")).alias("value")).write.partitionBy("run_id").text(f"{folder}/page_count")
+
+
 def report_stored_ranking(run_files: DataFrame, folder: str, factor: float = REPORT_FACTOR) -> DataFrame:
     """Thresholded, ordered ranking of each run's highest committed round:
     ``run_id, iteration, title, rank, position``."""
@@ -275,9 +287,11 @@ def resume_stopped_runs(run_files: DataFrame, folder: str, damping: float = DAMP
     in-link lists when only those were committed) with 1/N on each listed title, and
     report rounds 1 and 8; the others continue from their last stored round and report
     round 8. A count line that was never committed is replaced by the number of out-link
-    lists. Outputs go under ``folder``; running it again on the same input gives the
-    same rows.
+    lists. Each call writes the out-link lists, page counts, rank state and rankings of
+    every run to a new folder ``attempt-<id>`` under ``folder``, so a restart never meets
+    the files of an earlier one and gives the same rows.
     """
+    folder = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
     lines = RF.committed_lines(run_files)
     state = latest_stored_state(run_files)
     ranked_runs = state.select("run_id").distinct()
@@ -302,6 +316,7 @@ def resume_stopped_runs(run_files: DataFrame, folder: str, damping: float = DAMP
     )
     start, start_path = cut_lineage(start)
     begin, begin_path = cut_lineage(start.unionByName(state))
+    write_graph(begin.where(F.col("outlinks").isNotNull()), counts, folder)
     counts = bounded_broadcast(counts)
     final, kept = advance(begin, counts, f"{folder}/state", keep=(1,), damping=damping)
     round1 = kept[1].join(start.select("run_id"), "run_id", "left_semi")
