@@ -6,7 +6,8 @@ import hashlib
 from collections import Counter, defaultdict
 
 import pytest
-from texts import BLANK_WORDS, LOWER, PLAIN_WORDS, documents, pairs_of, passage, same_rows
+from texts import BLANK_WORDS, LOWER, PLAIN_WORDS, documents, edited, pairs_of, passage, same_rows
+from wikirank.llm import near_copies
 from wikirank.llm.decontaminate import drop_contaminated, find_benchmark_words
 from wikirank.llm.exact_copies import count_copies, drop_exact_copies
 from wikirank.llm.near_copies import drop_near_copies, group_near_copies
@@ -65,6 +66,21 @@ def test_near_copies(docs, n, percent):
     assert left.columns == docs.columns and left.count() == groups + 1
 
 
+def test_every_link_is_counted(spark, docs, monkeypatch):
+    # Cuts the large group into several blocks.
+    monkeypatch.setattr(near_copies, "BLOCK", 2000)
+    more = [(1000 + i, edited(passage(1, 120), 40 + i, i)) for i in range(20)]
+    rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame(more, "doc_id bigint, text string"))
+    sets = {}
+    for _, t in pairs_of(rows):
+        w = BLANK_WORDS.findall((t or "").translate(LOWER))
+        sets[t] = {tuple(w[j : j + 4]) for j in range(max(1, len(w) - 3))} if w else set()
+    links = {t: sum(u != t and bool(x) and 100 * len(x & y) >= 85 * len(x | y) for u, y in sets.items()) for t, x in sets.items()}
+    got = group_near_copies(rows, n=4, percent=85, count_links=True).select("doc_id", "n_links").collect()
+    same_rows(got, [(i, links[t]) for i, t in pairs_of(rows)])
+    assert 1 < max(links.values()) and len(set(links.values())) > 4
+
+
 def test_benchmark_words(spark, docs):
     items = [(1, passage(2, 45)), (2, " ".join(passage(100, 60).split()[10:22])), (2, "Two words"), (None, passage(103, 20)), (3, None), (4, ""), (5, "word word word")]
     bench = spark.createDataFrame(items, "item_id int, text string")

@@ -41,9 +41,10 @@ def pseudonymise_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of documents linked by 85% similar sets of 4-word shingles."""
-    groups = group_near_copies(_table(spark, root, "documents"), n=4, percent=85)
-    return groups.select("doc_id", "n_shingles", "component_id")
+    """Groups of documents linked by 85% similar sets of 4-word shingles, and how many other
+    texts each is linked with."""
+    groups = group_near_copies(_table(spark, root, "documents"), n=4, percent=85, count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

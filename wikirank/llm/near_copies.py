@@ -16,6 +16,10 @@ percentage. Equal sets count once, so copies never multiply pairs. Then:
 A prefix n-gram shared by many texts is not expanded into all pairs. First all meet one
 text picked at random; afterwards only texts that are still in different groups meet. No link that would join two groups is skipped.
 
+All links are counted on request. They lie within groups, so each group is cut into blocks
+of texts, and every two blocks meet in one place where all pairs are compared on their whole
+sets. A text travels once per block of its group, not once per partner.
+
 Texts with fewer words than ``n`` have one n-gram, their whole sequence; texts without
 words, and null, have none and are linked with nothing. A repeated or null id is a document
 of its own for every row.
@@ -38,6 +42,8 @@ from .words import BLANKS, blocks, join_lookup, lists, mix, run_hashes, split_wo
 
 #: Hash ranges whose parities describe a set; a multiple of 64.
 RANGES = 512
+#: N-grams in a block of texts whose links are counted together, and what each text adds to them.
+BLOCK, PER_TEXT = 1 << 19, 512
 
 
 def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -202,10 +208,68 @@ def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return links
 
 
-def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+def _links_between(percent: int):
+    """Counts the links between two blocks, ``low`` and ``high``, or within one."""
+
+    def count(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("block").combine_chunks()
+        low, high = cell.column("low")[0].as_py(), cell.column("high")[0].as_py()
+        texts, sizes = cell.column("texts").to_numpy(), pc.list_value_length(cell.column("grams")).to_numpy()
+        first = np.append(0, np.cumsum(sizes))
+        grams = np.unique(pc.list_flatten(cell.column("grams")).to_numpy(), return_inverse=True)[1]
+        # The texts with each n-gram, in the order of the rows, and the place of each entry there.
+        order = np.argsort(grams, kind="stable")
+        owners, place = np.repeat(np.arange(len(sizes)), sizes)[order], np.empty_like(order)
+        place[order] = np.arange(len(order))
+        end = np.cumsum(np.bincount(grams))
+        ahead = len(sizes)
+        if low == high:
+            begin = place + 1
+        else:
+            ahead = int((cell.column("block").to_numpy() == low).sum())
+            begin = (np.append(0, end[:-1]) + np.bincount(grams[: first[ahead]], minlength=len(end)))[grams]
+        links = np.zeros(len(sizes), np.int64)
+        for i in range(ahead):
+            own = slice(first[i], first[i + 1])
+            spans = end[grams[own]] - begin[own]
+            at = np.arange(spans.sum()) + np.repeat(begin[own] - np.cumsum(spans) + spans, spans)
+            shared = np.bincount(owners[at], minlength=len(sizes))
+            linked = np.flatnonzero((shared > 0) & (shared * 100 >= (sizes[i] + sizes - shared) * percent))
+            links[i] += texts[linked].sum()
+            links[linked] += texts[i]
+        return pa.table({"key": cell.column("key"), "links": links})
+
+    return count
+
+
+def _count_links(seen: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """For each set its ``group``, if it has one, and ``n_links``, the number of other texts
+    that a text with this set is linked with. Texts with equal sets are linked, too."""
+    texts = seen.where("size > 0").select("key", "size", "content").distinct()
+    texts = materialize(join_lookup(texts.groupBy("key").agg(F.first("size").alias("size"), F.count(F.lit(1)).alias("texts")), groups, "key"))
+    weights = texts.where("group is not null").groupBy("group").agg(F.sum(F.col("size") + PER_TEXT).alias("weight"), F.count(F.lit(1)).alias("sets"))
+    weights = materialize(weights.where("sets > 1").select("group", "weight", F.ceil(F.col("weight") / BLOCK).alias("blocks")))
+    # Groups of one block share places: no link leads from one group to another.
+    places = -(-(weights.where("blocks = 1").agg(F.sum("weight")).first()[0] or 1) // BLOCK)
+    home = F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(places)))
+    block = F.pmod(F.xxhash64("key", F.lit("block")), F.col("blocks"))
+    members = join_lookup(texts, weights, "group", how="inner").select("key", "texts", "blocks", home.alias("home"), block.alias("block"))
+    members = join_lookup(sets.select("key", "grams"), members, "key", how="inner")
+    cells = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cells = cells.select("home", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "key", "texts", "grams")
+    links = cells.groupBy("home", "low", "high").applyInArrow(_links_between(percent), "key long, links long")
+    links = links.groupBy("key").agg(F.sum("links").alias("links"))
+    return join_lookup(texts, links, "key").select("key", "group", (F.coalesce("links", F.lit(0)) + F.col("texts") - 1).alias("n_links"))
+
+
+def group_near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, count_links: bool = False
+) -> DataFrame:
     """One row per document: its id, ``content`` (hash of its text), ``n_shingles`` (size of
     its set of n-grams), ``component_id``, the smallest id that a chain of links reaches,
-    itself included, and ``kept``, true for the one document of a group that has this id."""
+    itself included, and ``kept``, true for the one document of a group that has this id.
+    With ``count_links`` also ``n_links``, the number of different texts, other than its own,
+    that it is linked with directly; copies of a text count once."""
     docs = text_rows(docs, id_col, text_col).withColumn("content", F.xxhash64("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     seen = materialize(docs.mapInArrow(_windows(n, percent), f"doc_id {id_type}, content long, key long, size long, needed int, window array<long>"))
@@ -221,6 +285,8 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = materialize(texts.mapInArrow(_whole_sets(n), "key long, grams array<long>, parity array<long>").dropDuplicates(["key"]))
     groups = _groups(sets, _links(materialize(_prefixes(sets, percent)), sets, percent))
 
+    if count_links:
+        groups = _count_links(seen, sets, groups, percent)
     rows = join_lookup(seen.select("doc_id", "content", "key", "size"), groups, "key").withColumn(
         "group", F.when(F.col("size") > 0, F.coalesce("group", "key"))
     )
@@ -232,6 +298,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.col("size").alias("n_shingles"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
         (F.col("first").isNull() | (F.col("first") == first)).alias("kept"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
