@@ -10,6 +10,9 @@ Formats: payment cards and other numbers of 13 to 19 digits, IBANs, phone number
 addresses, nine-digit social-security numbers, dates from 1900 to 2099 in three layouts, and
 the local part of e-mail addresses. What fails its format's check (a 300 in an IP address, a
 30th of February) is left alone. Null texts stay null; everything else in a text is unchanged.
+
+Digits or capitals that follow a card or account number are not taken for a part of it: an
+IBAN ends at its country's length, a card at the first gap where its checksum is right.
 """
 
 from __future__ import annotations
@@ -41,6 +44,18 @@ _PATTERN = re.compile(
     )(?![0-9A-Za-z]|\.[0-9])""",
     re.VERBOSE | re.ASCII,
 )
+#: Characters of an IBAN by country.
+_IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (
+        x.split(":")
+        for x in """15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV
+        22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG
+        25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV
+        29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU""".split()
+    )
+    for country in countries.split(",")
+}
 #: Every format has one of these.
 _MAYBE = re.compile("[0-9@]")
 
@@ -74,6 +89,37 @@ def _iban_number(text: str) -> int:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4]))
 
 
+def _is_card(digits: str) -> bool:
+    return luhn_digit(digits[:-1]) == digits[-1]
+
+
+def _is_iban(plain: str) -> bool:
+    return _iban_number(plain) % 97 == 1
+
+
+def _card_end(text: str) -> int:
+    """Where the first card number ends that starts ``text`` and has a gap behind it."""
+    digits = ""
+    for part in re.finditer("[0-9]+", text):
+        digits += part[0]
+        if len(digits) >= 13 and _is_card(digits):
+            return part.end()
+    return len(text)
+
+
+def _iban_end(text: str) -> int:
+    """Where the IBAN that starts ``text`` ends by its country's length."""
+    plain = ""
+    for part in re.finditer("[^ ]+", text):
+        plain += part[0]
+        if len(plain) == _IBAN_LENGTHS.get(text[:2]) and _is_iban(plain):
+            return part.end()
+    return len(text)
+
+
+_ENDS = {"number": _card_end, "iban": _iban_end}
+
+
 def _fill(layout: str, symbols: str) -> str:
     """``layout`` with its letters and digits replaced in order."""
     rest = iter(symbols)
@@ -91,14 +137,16 @@ class Pseudonyms:
 
     def number(self, text: str) -> str:
         digits = re.sub("[^0-9]", "", text)
-        if luhn_digit(digits[:-1]) == digits[-1]:
-            body = self._digits(digits[:-1], "card")
-            return _fill(text, body + luhn_digit(body))
-        # Not to be taken for a card, the result must fail the test as well.
-        new = self._digits(digits, "number")
-        while luhn_digit(new[:-1]) == new[-1]:
-            new = self._digits(new, "number")
-        return _fill(text, new)
+        new, card, begins_with_card = digits, _is_card(digits), _is_card(digits[:16])
+        while True:
+            if card:
+                body = self._digits(new[:-1], "card")
+                new = body + luhn_digit(body)
+            else:
+                new = self._digits(new, "number")
+            # The result must be read like the original: as a card or not, and up to the same place.
+            if _is_card(new) == card and _is_card(new[:16]) == begins_with_card and _card_end(_fill(text, new)) == len(text):
+                return _fill(text, new)
 
     def phone(self, text: str) -> str:
         digits = re.sub("[^0-9]", "", text)
@@ -128,11 +176,15 @@ class Pseudonyms:
 
     def iban(self, text: str) -> str:
         plain = text.replace(" ", "")
-        if _iban_number(plain) % 97 != 1:
+        if not _is_iban(plain):
             return text
-        body = self.symbols(plain[4:], "iban")
-        check = 98 - _iban_number(plain[:2] + "00" + body) % 97
-        return _fill(text, f"{plain[:2]}{check:02d}{body}")
+        body = plain[4:]
+        while True:
+            body = self.symbols(body, "iban")
+            check = 98 - _iban_number(plain[:2] + "00" + body) % 97
+            new = _fill(text, f"{plain[:2]}{check:02d}{body}")
+            if _iban_end(new) == len(text):
+                return new
 
     def email(self, text: str) -> str:
         return _fill(text, self.symbols("".join(c for c in text if c.isalnum()), "email"))
@@ -153,15 +205,16 @@ class Pseudonyms:
 
     def rewrite(self, text: str) -> tuple[str, int]:
         """The text with every value replaced, and how many were."""
-        changed = 0
-
-        def replace(found: re.Match) -> str:
-            nonlocal changed
-            new = getattr(self, found.lastgroup)(found[0])
-            changed += new != found[0]
-            return new
-
-        return _PATTERN.sub(replace, text), changed
+        changed, at, parts = 0, 0, []
+        while found := _PATTERN.search(text, at):
+            kind, value = found.lastgroup, found[0]
+            if kind in _ENDS:
+                value = value[: _ENDS[kind](value)]
+            new = getattr(self, kind)(value)
+            changed += new != value
+            parts += text[at : found.start()], new
+            at = found.start() + len(value)
+        return "".join(parts) + text[at:], changed
 
 
 def _rewriter(key: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
