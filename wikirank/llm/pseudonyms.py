@@ -13,6 +13,10 @@ the local part of e-mail addresses. What fails its format's check (a 300 in an I
 
 Digits or capitals that follow a card or account number are not taken for a part of it: an
 IBAN ends at its country's length, a card at the first gap where its checksum is right.
+
+Dates with slashes are month/day/year, or day/month/year where that is the only valid reading.
+A date keeps the width of its day and month and whether the day can be a month, so that the
+pseudonym fits every layout and is read in the same order.
 """
 
 from __future__ import annotations
@@ -39,7 +43,7 @@ _PATTERN = re.compile(
       (?P<phone>\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[\x20.-]?[0-9]){6,8}|\([0-9]{3}\)\x20?[0-9]{3}[.-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})
      |(?P<number>[0-9](?:[\x20-]?[0-9]){12,18})
      |(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})
-     |(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})
+     |(?P<date>[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})
      |(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})
     )(?![0-9A-Za-z]|\.[0-9])""",
     re.VERBOSE | re.ASCII,
@@ -117,6 +121,10 @@ def _iban_end(text: str) -> int:
     return len(text)
 
 
+def _date_kind(day: date) -> tuple[bool, bool, bool]:
+    return day.day > 9, day.day > 12, day.month > 9
+
+
 _ENDS = {"number": _card_end, "iban": _iban_end}
 
 
@@ -164,15 +172,26 @@ class Pseudonyms:
         return ".".join(map(str, new.to_bytes(4, "big")))
 
     def date(self, text: str) -> str:
-        order = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}[re.search("[^0-9]", text)[0]]
-        a, b, c = (int(p) for p in re.split("[^0-9]", text))
-        try:
-            day = {"-": lambda: date(a, b, c), ".": lambda: date(c, b, a), "/": lambda: date(c, a, b)}[order[2]]().toordinal()
-        except ValueError:
+        parts = re.split("([^0-9])", text)
+        for order in {"-": ("ymd",), ".": ("dmy",), "/": ("mdy", "dmy")}[parts[1]]:
+            year, month, day = (int(parts[2 * order.index(c)]) for c in "ymd")
+            try:
+                found = date(year, month, day)
+            except ValueError:
+                continue
+            if _FIRST <= found.toordinal() <= _LAST:
+                break
+        else:
             return text
-        if not _FIRST <= day <= _LAST:
-            return text
-        return date.fromordinal(_FIRST + permute(day - _FIRST, _LAST - _FIRST + 1, self.key, "date", self.back)).strftime(order)
+        new = found
+        while True:
+            new = date.fromordinal(_FIRST + permute(new.toordinal() - _FIRST, _LAST - _FIRST + 1, self.key, "date", self.back))
+            if _date_kind(new) == _date_kind(found):
+                break
+        for c, value in zip("ymd", (new.year, new.month, new.day), strict=True):
+            at = 2 * order.index(c)
+            parts[at] = f"{value:0{len(parts[at])}d}"
+        return "".join(parts)
 
     def iban(self, text: str) -> str:
         plain = text.replace(" ", "")
