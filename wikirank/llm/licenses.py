@@ -4,7 +4,9 @@ The templates are short passages of known licences. Their words are counted over
 corpus, and each template is indexed by its rarest words with their positions. A text is
 scanned for these only; where they agree on where a template would start, the template is
 laid over the text and its words are compared place by place. It is accepted when enough of
-them match and its mandatory phrase stands there word for word.
+them match and its mandatory phrase stands there word for word. The name of a licence is a
+template of its own and counts wherever it stands, in a heading or without any lead-in; only
+passages whose phrase other texts use as well need the words around it.
 
 Null texts have no words. Repeated rows and ids are scanned row by row.
 """
@@ -24,11 +26,24 @@ from .words import NON_ALNUM, blocks, split_words, text_rows
 
 @dataclass(frozen=True)
 class Template:
-    """A licence passage: its label, its words, and the phrase in it that must be exact."""
+    """A licence passage: its label, its words, the phrase in it that must be exact, and words
+    that make it another licence when they stand right before the phrase."""
 
     label: str
     text: str
     phrase: str
+    not_after: tuple[str, ...] = ()
+
+
+def _names(label: str, *names: str, not_after: tuple[str, ...] = ()) -> list[Template]:
+    return [Template(label, name, name, not_after) for name in names]
+
+
+def _gpl(version: int) -> list[Template]:
+    name, since = "general public license", "as published by the free software foundation"
+    long = [f"{name} {v}" for v in (f"version {version}", f"v{version}", f"v {version}", f"{version} 0", f"{since} either version {version}", f"{since} version {version}")]
+    short = [f"gplv{version}", f"gpl v{version}", f"gpl version {version}", f"gpl {version} 0"]
+    return _names(f"gpl-{version}.0", *long, *short, not_after=("lesser", "library", "affero"))
 
 
 #: Phrases that always count, wherever they stand.
@@ -37,20 +52,24 @@ BASE = (
     Template("gpl", "general public license", "general public license"),
     Template("reserved", "all rights reserved", "all rights reserved"),
 )
-#: Opening or naming passages of common licences.
+_VERSION_2 = ("version 2 0", "2 0", "v2 0", "v 2 0")
+#: Names and opening passages of common licences.
 TEMPLATES = (
-    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    Template("mit", "released under the mit license", "mit license"),
+    *_names("apache-2.0", *(f"apache license {v}" for v in _VERSION_2), "apache 2 0 license"),
+    *_names("mit", "mit license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
+    *_names("bsd", "bsd license", "bsd 2 clause", "bsd 3 clause", "redistribution and use in source and binary forms"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
-    Template("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
-    Template("lgpl", "under the terms of the gnu lesser general public license", "lesser general public license"),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    *_gpl(3),
+    *_gpl(2),
+    *_names("lgpl", "lesser general public license"),
+    *_names("mpl", "mozilla public license"),
+    *_names("mpl-2.0", *(f"mozilla public license {v}" for v in _VERSION_2), "mpl 2 0"),
+    *_names("cc-by-nc", "cc by nc"),
+    *_names("cc-by-sa", "cc by sa"),
+    *_names("isc", "isc license"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose", "copy modify and or distribute"),
-    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    *_names("unlicense", "free and unencumbered software"),
 )
 
 
@@ -82,6 +101,7 @@ class _Laid:
     words: np.ndarray
     anchors: np.ndarray
     phrase: slice
+    not_after: np.ndarray
 
 
 def _index(templates: Sequence[Template], base: Sequence[Template], counts: dict[int, int], rare: int) -> list[_Laid]:
@@ -91,7 +111,7 @@ def _index(templates: Sequence[Template], base: Sequence[Template], counts: dict
         at = next(i for i in range(len(words)) if np.array_equal(words[i : i + len(phrase)], phrase))
         # Anchors come from the phrase, which must be there in full: one hit is enough.
         order = sorted(range(at, at + len(phrase)), key=lambda i: (counts[int(words[i])], i))
-        laid.append(_Laid(t.label, t in base, words, np.array(order[:rare]), slice(at, at + len(phrase))))
+        laid.append(_Laid(t.label, t in base, words, np.array(order[:rare]), slice(at, at + len(phrase)), _hashes(" ".join(t.not_after))))
     return laid
 
 
@@ -122,6 +142,9 @@ def _scan(laid: list[_Laid], least: float):
                     same = inside & (hashes[np.where(inside, at, 0)] == t.words)
                     share = same.mean(axis=1)
                     good = same[:, t.phrase].all(axis=1) & (share >= least)
+                    if len(t.not_after):
+                        before = start + t.phrase.start - 1
+                        good &= (before < begin) | ~np.isin(hashes[before], t.not_after)
                     for i, s, v in zip(text[good].tolist(), (start - begin)[good].tolist(), share[good].tolist(), strict=True):
                         found[i].add(t.label)
                         score[i] = max(score[i], v)
