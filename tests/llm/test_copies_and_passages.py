@@ -104,6 +104,14 @@ def test_benchmark_words(spark, docs):
     assert left.columns == docs.columns and left.count() == sum(x[2] == 0 for x in want)
 
 
+def test_short_benchmark_items_leave_clean_texts(spark):
+    long = passage(5, 12)
+    bench = spark.createDataFrame([(1, "Paris"), (2, long)], "item_id int, text string")
+    rows = [(1, f"Paris {passage(6, 30)}"), (2, "paris!"), (3, f"{passage(7, 30)} {long}"), (4, passage(8, 30))]
+    left = drop_contaminated(spark.createDataFrame(rows, "doc_id int, text string"), bench)
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 4]
+
+
 def test_repeated_passages(docs):
     rows = [(i, BLANK_WORDS.findall(t or "")) for i, t in pairs_of(docs)]
     counts = Counter(tuple(w[j : j + 35]) for _, w in rows for j in range(len(w) - 34))

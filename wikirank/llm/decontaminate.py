@@ -130,7 +130,7 @@ def _extend(window: int):
             start = np.where(whole, at, at - left)
             end = np.where(whole, at + a[:, 0], at + k + right)
             found = same[:, reach : reach + k].all(axis=1) & (whole | (end - start >= window))
-            out = batch.select(["row", "item_id"]).append_column("start", pa.array(start, pa.int32())).append_column("end", pa.array(end, pa.int32()))
+            out = batch.select(["row", "item_id", "whole"]).append_column("start", pa.array(start, pa.int32())).append_column("end", pa.array(end, pa.int32()))
             yield out.filter(pa.array(found))
 
     return extend
@@ -150,7 +150,8 @@ def find_benchmark_words(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text: str = "text", window: int = 10
 ) -> DataFrame:
     """One row per document: its id, ``content`` (hash of its text), ``n_words``, ``n_hit``
-    (words inside shared windows) and ``items`` (ids of the items, as sorted strings)."""
+    (words inside shared windows), ``items`` (ids of the items, as sorted strings) and ``full``
+    (whether a window of full length is shared, not only items shorter than that)."""
     kind = lambda df: df.schema["doc_id"].dataType.simpleString()
     with_content = lambda df: df.withColumn("content", F.xxhash64("text"))
     items = with_content(text_rows(benchmark, item_col, item_text))
@@ -167,19 +168,22 @@ def find_benchmark_words(
     hits = seen.where(F.size("hits") > 0).select(row, F.inline("hits")).distinct()
     pairs = join_lookup(hits, prints.select("gram", "whole", "item_id", F.col("around").alias("item_around")), "gram", "whole", how="inner")
     row_type = seen.select(row).schema["row"].dataType.simpleString()
-    spans = pairs.mapInArrow(_extend(window), f"row {row_type}, item_id string, start int, end int")
-    found = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("items"))
-    found = found.select("row", _covered(F.col("spans")).alias("n_hit"), "items")
+    spans = pairs.mapInArrow(_extend(window), f"row {row_type}, item_id string, whole boolean, start int, end int")
+    found = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("items"), F.bool_or(~F.col("whole")).alias("full"))
+    found = found.select("row", _covered(F.col("spans")).alias("n_hit"), "items", "full")
     return join_lookup(seen.select(row, "n_words"), found, "row").select(
         F.col("row.doc_id").alias(id_col),
         F.col("row.content").alias("content"),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("full", F.lit(False)).alias("full"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the rows that contain a benchmark passage."""
-    found = find_benchmark_words(docs, benchmark, id_col, text_col, **options).where("n_hit > 0")
+    """``docs`` without the rows that share a full window with a benchmark item. Items shorter
+    than a window, such as a single word, stand in clean texts too: they only drop a row when
+    they make up more than half of its words."""
+    found = find_benchmark_words(docs, benchmark, id_col, text_col, **options).where("full or n_hit * 2 > n_words")
     return without_rows(docs, found, id_col, text_col)
