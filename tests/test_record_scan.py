@@ -71,3 +71,20 @@ def test_malformed_blocks(spark, tmp_path):
     assert got == sorted(
         ["<page><title>A</title></page>", "<page><title>B</title></page>", "<page><title>C</title></page>"]
     )
+
+
+@pytest.mark.parametrize("split_bytes", [64, 1 << 20])
+def test_files_that_begin_inside_a_block(spark, tmp_path, split_bytes):
+    folder = str(tmp_path / "inside")
+    for i in range(4):
+        _write(folder, f"part{i}.xml", f"<title>Fragment</title></page>\n<page><title>A{i}</title></page>\n<page><title>B{i}</title></page>")
+    _write(folder, "whole.xml", "<page><title>First</title></page><page><title>Second</title></page>")
+    _write(folder, "none.xml", "<title>Only a fragment</title></page>")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        got = sorted(r.xml for r in read_tagged_records(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    titles = ["First", "Second"] + [f"{x}{i}" for i in range(4) for x in "AB"]
+    assert got == sorted(f"<page><title>{t}</title></page>" for t in titles)

@@ -108,3 +108,14 @@ def test_rank_refresh_stream_equals_batch(spark, fed):
     a, b = diff(rows_of(got), rows_of(got_low))
     assert not a and not b
     assert want.count() >= 1
+
+
+def test_stream_reads_a_table_stored_as_one_file_or_as_a_folder(spark, tmp_path):
+    folder = str(tmp_path)
+    _whole(spark).coalesce(1).write.parquet(f"{folder}/many/page_records.parquet")
+    (tmp_path / "one").mkdir()
+    (part,) = (tmp_path / "many/page_records.parquet").glob("part-*.parquet")
+    (tmp_path / "one/page_records.parquet").write_bytes(part.read_bytes())
+    for form in ("many", "one"):
+        got = ST.stream_page_count(ST.record_stream(spark, f"{folder}/{form}"), f"{folder}/{form}-out").first()
+        assert (got.titles, got.n) == (4, 4), form

@@ -127,8 +127,8 @@ def publish_results(
     """Write ``outlinks``, ``page_count`` and ``ranking_iter<k>`` folders under ``root``.
 
     Out-link lists are written in title order and rankings in report order, so reading
-    the part files in name order gives the published order. A dataset is written beside its
-    folder and moved there when complete; a re-run keeps the ones that are in place.
+    the part files in name order gives the published order. A dataset is written under
+    ``state`` and moved into place when complete; a re-run keeps the ones that are in place.
     """
     spark = adjacency.sparkSession
 
@@ -136,7 +136,7 @@ def publish_results(
         path = f"{root}/{name}"
         if path_exists(spark, f"{path}/_SUCCESS"):
             return
-        written = f"{root}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+        written = f"{root}/state/publishing/{name}-{uuid.uuid4().hex[:12]}"
         L.write_lines(lines, written, one_file)
         move_into_place(spark, written, path)
 

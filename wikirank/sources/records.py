@@ -8,8 +8,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ..functions.text import PAGE_END, PAGE_START
 
@@ -25,6 +30,25 @@ def read_page_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@F.arrow_udf(BooleanType())
+def _follows_start_tag(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Which pieces hold a whole block: those with an end tag, but for the first piece of each
+    file, which no start tag precedes. Takes each piece's file, the position of its split in
+    the file, and whether it holds an end tag; a task sees its splits' pieces in file order."""
+    last = None
+    for files, positions, whole in batches:
+        if not len(files):
+            yield whole
+            continue
+        file = files.dictionary_encode().indices.to_numpy()
+        position = positions.to_numpy()
+        new_split = np.ones(len(file), bool)
+        new_split[1:] = (file[1:] != file[:-1]) | (position[1:] != position[:-1])
+        new_split[0] = (files[0].as_py(), position[0]) != last
+        last = files[-1].as_py(), position[-1]
+        yield pa.array(whole.to_numpy(zero_copy_only=False) & ~(new_split & (position == 0)))
+
+
 def read_tagged_records(
     spark: SparkSession,
     path: str,
@@ -39,8 +63,8 @@ def read_tagged_records(
     (an unclosed block followed by another start, or a cut-off last block) yields
     nothing, nor does text after an end tag. Input splits follow the same rule, so every
     complete block comes back once for any split size, and compressed files (``.gz``,
-    ``.bz2``) are decoded by the reader. A file that begins inside a block yields that
-    leading fragment if it holds an end tag. ``dump_name`` is the file's name, or the
+    ``.bz2``) are decoded by the reader. A file that begins inside a block yields nothing
+    for that leading fragment. ``dump_name`` is the file's name, or the
     value of a ``dump_name=<name>`` folder when the files are laid out by dump.
     """
     pieces = spark.read.option("lineSep", start).text(path)
@@ -48,7 +72,11 @@ def read_tagged_records(
         name = F.col("dump_name").cast("string")
     else:
         name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.gz|\.bz2)?$", 1)
-    return pieces.where(F.instr(F.col("value"), end) > 0).select(
+    # Non-deterministic, so that no later filter moves below it and hides a file's first piece.
+    whole = _follows_start_tag.asNondeterministic()(
+        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.instr(F.col("value"), end) > 0
+    )
+    return pieces.where(whole).select(
         name.alias("dump_name"),
         F.concat(F.lit(start), F.substring_index(F.col("value"), end, 1), F.lit(end)).alias("xml"),
     )

@@ -39,10 +39,12 @@ from ..storage import bounded_broadcast, committed_children, path_exists
 def record_stream(spark: SparkSession, folder: str, name: str = "page_records.parquet", files_per_batch: int = 1) -> DataFrame:
     """Stream the loader's table ``name`` in ``folder``, one file or a folder of part files,
     in arrival order, ``files_per_batch`` files per micro-batch."""
+    # A plain path must be a folder for a stream; a pattern may also match a single file.
+    pattern = f"{name[:-1]}[{name[-1]}]"
     return (
         spark.readStream.schema(PAGE_RECORDS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder}/{name}")
+        .parquet(f"{folder}/{pattern}")
     )
 
 
