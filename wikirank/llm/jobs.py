@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from .decontaminate import drop_contaminated, find_benchmark_words
 from .exact_copies import count_copies, drop_exact_copies
+from .hard_negatives import mine_hard_negatives
 from .licenses import find_licenses
 from .mixing import copies_to_take, mix_sources
 from .near_copies import drop_near_copies, group_near_copies
@@ -101,6 +102,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeats(_table(spark, root, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding. Every seventh label is moved on by one, so
+    that near vectors of different labels exist."""
+    rows = _table(spark, root, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops toxic documents."""
     score = toxicity_score("text", _toxicity_model(spark, docs, root))
