@@ -16,6 +16,7 @@ from .near_copies import drop_near_copies, group_near_copies
 from .pseudonyms import replace_personal_data
 from .quality import describe_texts, fit_quality, quality_score
 from .repeats import remove_repeats
+from .search import search
 from .secrets import secret_spans
 from .toxicity import ToxicityModel, fit_toxicity, toxicity_score
 
@@ -110,6 +111,11 @@ def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
     return mine_hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
 
 
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops toxic documents."""
     score = toxicity_score("text", _toxicity_model(spark, docs, root))
