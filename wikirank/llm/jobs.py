@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from .decontaminate import drop_contaminated, find_benchmark_words
 from .exact_copies import count_copies, drop_exact_copies
 from .hard_negatives import mine_hard_negatives
+from .language import fit_languages, predict_language
 from .licenses import find_licenses
 from .mixing import copies_to_take, mix_sources
 from .near_copies import drop_near_copies, group_near_copies
@@ -25,9 +26,9 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _held_out(doc_id: str = "doc_id") -> Column:
-    """A fifth of the ids, fixed by checksum, from which no classifier learns."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def _held_out(parts: int = 5, part: int = 0) -> Column:
+    """A part of the ids, fixed by checksum, from which no classifier learns."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def _toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> ToxicityModel:
@@ -116,6 +117,13 @@ def ranked_search(spark: SparkSession, root: str) -> DataFrame:
     return search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
 
 
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learned from the two thirds that are not held out."""
+    docs, held_out = _table(spark, root, "documents"), _held_out(3, 1)
+    found = predict_language("text", fit_languages(docs, ~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops toxic documents."""
     score = toxicity_score("text", _toxicity_model(spark, docs, root))
