@@ -165,7 +165,11 @@ def fit_languages(
         F.xxhash64(F.col(id_col).cast("string")).alias("order"),
         F.substring(text_col, 1, chars).alias("piece"),
     )
-    # Each task passes on its first rows of a language only, so a frequent one is not gathered.
+    # Leaves a few times ``rows`` texts of each language to order, however many there are. There is
+    # one count per language, of which the model keeps a whole table anyway.
+    counts = docs.groupBy(F.col(lang_col).cast("string").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    share = F.pmod("order", F.lit(1 << 32)) / F.lit(float(1 << 32))
+    labelled = labelled.join(F.broadcast(counts), "name").where(share * F.col("n") <= 4 * rows)
     first = Window.partitionBy("name").orderBy("order", "piece")
     sample: dict[str, list[str]] = {}
     for row in labelled.withColumn("at", F.row_number().over(first)).where(F.col("at") <= rows).orderBy("name", "at").collect():
@@ -185,7 +189,7 @@ def predict_language(text: str, languages: Languages) -> Column:
             phrases = languages.phrases(block.column("text"))
             best.append(phrases.argmin(axis=1))
             least = np.sort(phrases, axis=1)[:, :2]
-            score.append(1 - least[:, 0] / least[:, 1] if len(languages.names) > 1 else np.ones(len(least)))
+            score.append(1 - least[:, 0] / np.maximum(least[:, 1], 1) if len(languages.names) > 1 else np.ones(len(least)))
         return pa.StructArray.from_arrays([names.take(pa.array(np.concatenate(best))), pa.array(np.concatenate(score))], ["lang_pred", "score"])
 
     nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
