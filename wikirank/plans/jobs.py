@@ -16,6 +16,7 @@ from ..operators import graph as G
 from ..operators import parse as P
 from ..operators import quality as Q
 from ..operators import rank as R
+from ..operators import related as REL
 from ..operators import reports as REP
 from ..operators import sketches as S
 from ..sources import layouts as L
@@ -249,6 +250,11 @@ def link_graph_components(spark: SparkSession, root: str) -> DataFrame:
     return CC.link_graph_components(_graph(spark, root))
 
 
+def related_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten pages most closely related to each, judged by who links to both."""
+    return REL.related_pages(P.link_records(_records(spark, root)))
+
+
 def fixable_red_links(spark: SparkSession, root: str) -> DataFrame:
     """Red links one simple edit would fix."""
     return FX.fixable_red_links(_graph(spark, root))
