@@ -91,8 +91,9 @@ def drop_self_links(records: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_targets(raw, title):
-    return F.array_sort(F.array_distinct(_self_free(T.normalize_links(raw), title)))
+def distinct_targets(raw, title):
+    """Normalized targets of raw link texts, each once, sorted, without the page's own title."""
+    return F.sort_array(F.array_distinct(_self_free(T.normalize_links(raw), title)))
 
 
 def dedupe_links(records: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def dedupe_links(records: DataFrame) -> DataFrame:
     """
     return (
         _pages_with_raw_links(records)
-        .select("record_id", "title", _distinct_targets(F.col("raw_links"), F.col("title")).alias("links"))
+        .select("record_id", "title", distinct_targets(F.col("raw_links"), F.col("title")).alias("links"))
         .dropDuplicates(["record_id"])
     )
 
@@ -120,7 +121,7 @@ def link_records(records: DataFrame) -> DataFrame:
             "record_id",
             "title",
             "has_body",
-            _distinct_targets(F.col("raw_links"), F.col("title")).alias("links"),
+            distinct_targets(F.col("raw_links"), F.col("title")).alias("links"),
         )
         .dropDuplicates(["record_id"])
     )

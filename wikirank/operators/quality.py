@@ -6,10 +6,11 @@ stored many times or a title carried by many records is collapsed map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from . import parse as P
 
 _REVISION_TIME = r"(?s)<revision>.*?<timestamp>(.*?)</timestamp>"
 _REVISION_ID = r"(?s)<revision>.*?<id>(.*?)</id>"
@@ -123,8 +124,7 @@ def title_variants(records: DataFrame) -> DataFrame:
     return forms.where(F.size("variants") >= 2).join(counts, "title").select("title", "variants", "records")
 
 
-def revisions(records: DataFrame) -> DataFrame:
-    """Kept records with their revision: ``record_id, title, revision_id, revision_time``."""
+def _revisions(records: DataFrame, *extra: Column) -> DataFrame:
     text = T.kept_text(F.col("xml"))
     revision = _upto_revision_end(text)
     parsed = records.where(F.instr(F.col("xml"), T.PAGE_END) > 0).select(
@@ -132,21 +132,37 @@ def revisions(records: DataFrame) -> DataFrame:
         T.normalize_title(T.raw_title(text)).alias("title"),
         F.try_to_timestamp(_first_group(revision, _REVISION_TIME), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).alias("revision_time"),
         _first_group(revision, _REVISION_ID).try_cast("bigint").alias("revision_id"),
+        *extra,
     )
-    return parsed.where(F.col("title").isNotNull() & (F.col("title") != "")).dropDuplicates(["record_id"])
+    return parsed.where(F.col("title").isNotNull() & (F.col("title") != ""))
+
+
+def revisions(records: DataFrame) -> DataFrame:
+    """Kept records with their revision: ``record_id, title, revision_id, revision_time``."""
+    return _revisions(records).dropDuplicates(["record_id"])
+
+
+def linked_revisions(records: DataFrame) -> DataFrame:
+    """Kept records that have a revision time, with ``has_body`` and their distinct ``links`` beside
+    the columns of :func:`revisions`."""
+    body = T.body(T.kept_text(F.col("xml")))
+    found = _revisions(records, body.isNotNull().alias("has_body"), T.raw_links(body).alias("raw"))
+    links = P.distinct_targets(F.col("raw"), F.col("title")).alias("links")
+    dated = found.where(F.col("revision_time").isNotNull())
+    return dated.select("record_id", "title", "revision_id", "revision_time", "has_body", links).dropDuplicates(["record_id"])
+
+
+def newest_revision(*carry: str) -> Column:
+    """The newest of a group's revisions with the columns ``carry``: nulls are oldest, ties go to
+    the larger revision_id, then the larger record_id."""
+    return F.max(F.struct("revision_time", "revision_id", "record_id", *carry))
 
 
 def latest_revisions(revs: DataFrame) -> DataFrame:
-    """Per title the newest revision (nulls oldest; ties by larger revision_id, then
-    larger record_id): ``title, record_id, revision_id, revision_time``. A maximum, so
-    merging the same rows again, or older ones later, changes nothing."""
-    best = revs.groupBy("title").agg(F.max(F.struct("revision_time", "revision_id", "record_id")).alias("b"))
-    return best.select(
-        "title",
-        F.col("b.record_id").alias("record_id"),
-        F.col("b.revision_id").alias("revision_id"),
-        F.col("b.revision_time").alias("revision_time"),
-    )
+    """Per title the newest revision: ``title, record_id, revision_id, revision_time``. A
+    maximum, so merging the same rows again, or older ones later, changes nothing."""
+    best = revs.groupBy("title").agg(newest_revision().alias("b"))
+    return best.select("title", "b.record_id", "b.revision_id", "b.revision_time")
 
 
 def merge_latest_revisions(current: DataFrame | None, records: DataFrame) -> DataFrame:

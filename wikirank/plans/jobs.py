@@ -13,12 +13,15 @@ from ..functions.order import number_rows
 from ..operators import components as CC
 from ..operators import fixes as FX
 from ..operators import graph as G
+from ..operators import history as H
 from ..operators import parse as P
 from ..operators import quality as Q
 from ..operators import rank as R
+from ..operators import reach as RE
 from ..operators import related as REL
 from ..operators import reports as REP
 from ..operators import sketches as S
+from ..operators import snapshots as SN
 from ..sources import layouts as L
 from ..sources import run_files as RF
 from ..sources.records import read_page_records
@@ -255,6 +258,21 @@ def related_pages(spark: SparkSession, root: str) -> DataFrame:
     return REL.related_pages(P.link_records(_records(spark, root)))
 
 
+def bow_tie_structure(spark: SparkSession, root: str) -> DataFrame:
+    """The wiki's mutually reachable core and the pages that lead into it, out of it or past it."""
+    return RE.bow_tie_structure(_graph(spark, root))
+
+
+def link_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each link of a page appeared and vanished over the page's revisions."""
+    return H.link_history(Q.linked_revisions(_records(spark, root)))
+
+
+def rank_monthly_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The rankings of the wiki as it stood at the end of each month."""
+    return SN.monthly_rankings(Q.linked_revisions(_records(spark, root)))
+
+
 def fixable_red_links(spark: SparkSession, root: str) -> DataFrame:
     """Red links one simple edit would fix."""
     return FX.fixable_red_links(_graph(spark, root))
