@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from compare import rows_of
-from wikirank.operators import history, reach, related
+from wikirank.operators import history, reach, related, two_hop
 
 
 def _cited(seed: int) -> list[tuple]:
@@ -107,3 +107,20 @@ def test_link_history_equals_walking_through_the_revisions(spark):
     got = history.link_history(table).selectExpr("title", "target", "record_id", days.format("added_at"), days.format("removed_at"), "revisions")
     assert sorted(rows_of(got), key=repr) == sorted(want, key=repr)
     assert rows_of(history.link_history(table.limit(0))) == []
+
+
+def test_two_hop_reach_within_two_percent(spark):
+    draw = random.Random(9)
+    names = [f"v{i:04d}" for i in range(3000)]
+    # Everyone links to the hub, and the hub links to most.
+    edges = {(v, "v0000") for v in names[1:2500]} | {("v0000", v) for v in names[500:]} | {tuple(draw.sample(names, 2)) for _ in range(6000)}
+    ahead: dict[str, set] = {v: set() for v in names}
+    for a, b in edges:
+        ahead[a].add(b)
+    want = {v: len((ahead[v] | set().union(*(ahead[u] for u in ahead[v]))) - {v}) for v in names}
+    table, links = spark.createDataFrame([(v,) for v in names], "title string"), spark.createDataFrame(sorted(edges), "src string, dst string")
+    for few in (0, 50, 10**6):
+        got = dict(rows_of(two_hop.two_hop_reach(table, links, few)))
+        assert set(got) == set(want)
+        off = [v for v in names if abs(got[v] - want[v]) > (0.02 * want[v] if few < 10**6 else 0)]
+        assert not off, (few, off[:3])

@@ -43,3 +43,27 @@ def test_each_month_equals_a_run_on_its_own_dump(spark):
         assert {t: r.previous_position for t, r in report.items()} == {t: before.get(t) for t in report}
         before = {t: r.position for t, r in report.items()}
     assert len(before) > 2
+
+
+def test_repaired_links_equal_two_separate_runs(spark):
+    draw = random.Random(6)
+    titles = [f"Page_{i}" for i in range(12)]
+    # Each red form and the page that one simple fix leads to.
+    red = {f"{t}#Part": t for t in titles[:4]} | {f"{t}__": t for t in titles[4:7]} | {f":{t}": t for t in titles[7:9]} | {t.replace("P", "p"): t for t in titles[9:]} | {"Nowhere": "Nowhere"}
+    before, after = [], []
+    for _ in range(60):
+        title, body = draw.choice(titles), draw.random() < 0.9
+        links = draw.sample(titles + list(red), draw.randint(0, 6)) if body else []
+        for blocks, targets in ((before, links), (after, [red.get(x, x) for x in links])):
+            blocks.append(page(title, " ".join(f"[[{x}]]" for x in targets) if body else None))
+    old, n, old_ranks = ranks_by_round(spark, before, rounds=(8,))
+    new, m, new_ranks = ranks_by_round(spark, after, rounds=(8,))
+    assert n == m
+    got = {r.title: r for r in SN.rank_repaired_links(old).collect()}
+    assert {t: r.rank_after for t, r in got.items()} == pytest.approx(new_ranks[8], rel=1e-12)
+    assert {t: r.rank_before for t, r in got.items() if r.rank_before is not None} == pytest.approx(old_ranks[8], rel=1e-12)
+    for graph, column in ((old, "in_edges_before"), (new, "in_edges_after")):
+        degrees = {r.title: r.in_edges for r in graph.vertices.collect()}
+        assert {t: r[column] for t, r in got.items()} == {t: degrees[t] for t in got}
+    assert all(r.in_edges_after >= r.in_edges_before for r in got.values())
+    assert any(r.in_edges_after > r.in_edges_before for r in got.values())

@@ -14,6 +14,7 @@ from ..operators import components as CC
 from ..operators import fixes as FX
 from ..operators import graph as G
 from ..operators import history as H
+from ..operators import labels as LB
 from ..operators import parse as P
 from ..operators import quality as Q
 from ..operators import rank as R
@@ -22,6 +23,7 @@ from ..operators import related as REL
 from ..operators import reports as REP
 from ..operators import sketches as S
 from ..operators import snapshots as SN
+from ..operators import two_hop as TH
 from ..sources import layouts as L
 from ..sources import run_files as RF
 from ..sources.records import read_page_records
@@ -273,6 +275,21 @@ def rank_monthly_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return SN.monthly_rankings(Q.linked_revisions(_records(spark, root)))
 
 
+def rank_repaired_links(spark: SparkSession, root: str) -> DataFrame:
+    """In-edges and ranks with the repairable red links mended, beside those of the wiki as it is."""
+    return SN.rank_repaired_links(_graph(spark, root))
+
+
+def link_label_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Which page each link label usually means."""
+    return LB.link_label_dictionary(_records(spark, root))
+
+
+def two_hop_reach_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """About how many other titles each page reaches in one or two link steps."""
+    return TH.two_hop_reach_estimate(_graph(spark, root))
+
+
 def fixable_red_links(spark: SparkSession, root: str) -> DataFrame:
     """Red links one simple edit would fix."""
     return FX.fixable_red_links(_graph(spark, root))
