@@ -30,6 +30,7 @@ from ..sources.records import read_page_records
 from ..storage import cut_lineage, materialize, new_folder
 from ..streaming import refresh as ST
 from . import corpus as C
+from . import published_runs as PR
 from . import stored_runs as SR
 
 
@@ -432,6 +433,11 @@ def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
     return SR.resume_stopped_runs(_run_files(spark, root), new_folder(spark, "resumed-runs"))
 
 
+def publish_resumed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Finishes every stopped run and publishes its graph, page count and rankings."""
+    return PR.publish_resumed_runs(_run_files(spark, root), new_folder(spark, "published-runs"))
+
+
 # --- streams -------------------------------------------------------------------------
 
 

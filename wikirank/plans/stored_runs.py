@@ -12,6 +12,7 @@ Stages, in order: ``tmp/red`` (in-link lists) -> ``tmp/iter0`` (out-link lists)
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -279,19 +280,28 @@ def report_stored_ranking(run_files: DataFrame, folder: str, factor: float = REP
     return rep.select("run_id", "iteration", "title", "rank", "position")
 
 
-def resume_stopped_runs(run_files: DataFrame, folder: str, damping: float = DAMPING, factor: float = REPORT_FACTOR) -> DataFrame:
-    """Finish every stopped run from its latest committed stage through round 8 and the
-    reports: ``run_id, iteration, title, rank, position``.
+@dataclass
+class FinishedRuns:
+    """Stopped runs after their last round."""
+
+    lists: DataFrame  # run_id, title, outlinks: each run's out-link lists
+    counts: DataFrame  # run_id, n
+    report: DataFrame  # run_id, iteration, title, rank, position
+    folders: list[str]  # what these are stored in
+
+    def remove(self) -> None:
+        for path in self.folders:
+            remove_own_folder(self.report.sparkSession, path)
+
+
+def finish_stopped_runs(run_files: DataFrame, folder: str, damping: float = DAMPING, factor: float = REPORT_FACTOR) -> FinishedRuns:
+    """Take every stopped run from its latest committed stage through round 8 and the reports.
 
     Runs that stopped before round 1 start from their out-link lists (rebuilt from the
     in-link lists when only those were committed) with 1/N on each listed title, and
     report rounds 1 and 8; the others continue from their last stored round and report
     round 8. A count line that was never committed is replaced by the number of out-link
-    lists. Each call writes the out-link lists, page counts, rank state and rankings of
-    every run to a new folder ``attempt-<id>`` under ``folder``, so a restart never meets
-    the files of an earlier one and gives the same rows.
-    """
-    folder = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
+    lists. Each round's state is stored under ``folder``."""
     lines = RF.committed_lines(run_files)
     state = latest_stored_state(run_files)
     ranked_runs = state.select("run_id").distinct()
@@ -316,13 +326,24 @@ def resume_stopped_runs(run_files: DataFrame, folder: str, damping: float = DAMP
     )
     start, start_path = cut_lineage(start)
     begin, begin_path = cut_lineage(start.unionByName(state))
-    write_graph(begin.where(F.col("outlinks").isNotNull()), counts, folder)
-    counts = bounded_broadcast(counts)
-    final, kept = advance(begin, counts, f"{folder}/state", keep=(1,), damping=damping)
+    bounded = bounded_broadcast(counts)
+    final, kept = advance(begin, bounded, folder, keep=(1,), damping=damping)
     round1 = kept[1].join(start.select("run_id"), "run_id", "left_semi")
-    rep = _report(round1.unionByName(final.where(F.col("iteration") == ROUNDS)), counts, factor)
-    rep, _ = cut_lineage(rep)
-    write_rankings(rep, f"{folder}/rankings")
-    for p in (counts_path, start_path, begin_path):
-        remove_own_folder(state.sparkSession, p)
-    return rep.select("run_id", "iteration", "title", "rank", "position")
+    rep = _report(round1.unionByName(final.where(F.col("iteration") == ROUNDS)), bounded, factor)
+    rep, rep_path = cut_lineage(rep.select("run_id", "iteration", "title", "rank", "position"))
+    remove_own_folder(run_files.sparkSession, start_path)
+    lists = begin.where(F.col("outlinks").isNotNull()).select("run_id", "title", "outlinks")
+    return FinishedRuns(lists, counts, rep, [counts_path, begin_path, rep_path])
+
+
+def resume_stopped_runs(run_files: DataFrame, folder: str, damping: float = DAMPING, factor: float = REPORT_FACTOR) -> DataFrame:
+    """Finish every stopped run (:func:`finish_stopped_runs`): ``run_id, iteration, title, rank, position``.
+
+    Each call writes the out-link lists, page counts, rank state and rankings of every run to a
+    new folder ``attempt-<id>`` under ``folder``, so a restart never meets the files of an earlier
+    one and gives the same rows."""
+    folder = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
+    runs = finish_stopped_runs(run_files, f"{folder}/state", damping, factor)
+    write_graph(runs.lists, runs.counts, folder)
+    write_rankings(runs.report, f"{folder}/rankings")
+    return runs.report
