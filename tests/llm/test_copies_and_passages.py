@@ -62,8 +62,7 @@ def test_near_copies(docs, n, percent):
     want, groups = _groups(pairs_of(docs), n, percent)
     same_rows(group_near_copies(docs, n=n, percent=percent).select("doc_id", "n_shingles", "component_id").collect(), want)
     left = drop_near_copies(docs, n=n, percent=percent)
-    # One row repeats both id and text; exact de-duplication takes such rows.
-    assert left.columns == docs.columns and left.count() == groups + 1
+    assert left.columns == docs.columns and left.count() == groups
 
 
 def test_every_link_is_counted(spark, docs, monkeypatch):

@@ -39,7 +39,7 @@ def pseudonymise_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents with personal numbers and dates replaced by pseudonyms of the same format.
     The key is the setting ``spark.wikirank.pseudonyms.key``, else a new one for this run."""
     key = spark.conf.get("spark.wikirank.pseudonyms.key", None)
-    key = key.encode()[:64] if key else random_bytes.token_bytes(32)
+    key = key.encode() if key else random_bytes.token_bytes(32)
     return replace_personal_data(_table(spark, root, "documents"), key)
 
 

@@ -267,12 +267,13 @@ def group_near_copies(
 ) -> DataFrame:
     """One row per document: its id, ``content`` (hash of its text), ``n_shingles`` (size of
     its set of n-grams), ``component_id``, the smallest id that a chain of links reaches,
-    itself included, and ``kept``, true for the one document of a group that has this id.
+    itself included, and ``kept``, true for one document of each group, which has this id.
     With ``count_links`` also ``n_links``, the number of different texts, other than its own,
     that it is linked with directly; copies of a text count once."""
     docs = text_rows(docs, id_col, text_col).withColumn("content", F.xxhash64("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    seen = materialize(docs.mapInArrow(_windows(n, percent), f"doc_id {id_type}, content long, key long, size long, needed int, window array<long>"))
+    described = docs.mapInArrow(_windows(n, percent), f"doc_id {id_type}, content long, key long, size long, needed int, window array<long>")
+    seen = materialize(described.withColumn("place", F.monotonically_increasing_id()))
 
     window = seen.select("doc_id", "key", "needed", F.explode("window").alias("gram"))
     shared = window.groupBy("gram").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("gram")
@@ -287,10 +288,10 @@ def group_near_copies(
 
     if count_links:
         groups = _count_links(seen, sets, groups, percent)
-    rows = join_lookup(seen.select("doc_id", "content", "key", "size"), groups, "key").withColumn(
+    rows = join_lookup(seen.select("doc_id", "content", "place", "key", "size"), groups, "key").withColumn(
         "group", F.when(F.col("size") > 0, F.coalesce("group", "key"))
     )
-    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content", "place")
     smallest = rows.where("size > 0").groupBy("group").agg(F.min(first).alias("first"))
     return join_lookup(rows, smallest, "group").select(
         F.col("doc_id").alias(id_col),
@@ -304,5 +305,10 @@ def group_near_copies(
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group of linked texts."""
-    gone = group_near_copies(docs, id_col, text_col, **options).where("not kept")
-    return without_rows(docs, gone, id_col, text_col)
+    found = group_near_copies(docs, id_col, text_col, **options).where("n_shingles > 0")
+    # Rows can share both id and text with the one that is kept.
+    marks = materialize(found.groupBy(id_col, "content").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("rows")))
+    gone, repeated = marks.where("not kept"), marks.where("kept and rows > 1")
+    left = without_rows(docs, gone.unionByName(repeated), id_col, text_col)
+    same = docs[id_col].eqNullSafe(repeated[id_col]) & (F.xxhash64(docs[text_col]) == repeated["content"])
+    return left.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))

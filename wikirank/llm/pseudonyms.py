@@ -6,10 +6,11 @@ account numbers get a fresh valid checksum, dates stay dates, addresses stay add
 same value becomes the same pseudonym in every document however it is punctuated, so links
 between documents survive, and whoever holds the key can invert it.
 
-Formats: payment cards and other numbers of 13 to 19 digits, IBANs, phone numbers, IPv4
-addresses, nine-digit social-security numbers, dates from 1900 to 2099 in three layouts, and
-the local part of e-mail addresses. What fails its format's check (a 300 in an IP address, a
-30th of February) is left alone. Null texts stay null; everything else in a text is unchanged.
+Formats: payment cards, IBANs, phone numbers, IPv4 addresses, nine-digit social-security numbers,
+dates from 1900 to 2099 in three layouts, and the local part of e-mail addresses. What fails its
+format's check is left alone: a number with a wrong checksum or of a length its issuer does not
+use (an ISBN, a timestamp, an order number), a 300 in an IP address, a 30th of February, a local
+part beyond 64 characters. Null texts stay null; everything else in a text is unchanged.
 
 Digits or capitals that follow a card or account number are not taken for a part of it: an
 IBAN ends at its country's length, a card at the first gap where its checksum is right.
@@ -36,18 +37,23 @@ ROUNDS = 10
 _FIRST, _LAST = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
-_PATTERN = re.compile(
-    r"""(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]))
+_FORMATS = r"""(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]))
     |(?P<iban>\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b)
     |(?<![0-9A-Za-z.])(?:
       (?P<phone>\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[\x20.-]?[0-9]){6,8}|\([0-9]{3}\)\x20?[0-9]{3}[.-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})
-     |(?P<number>[0-9](?:[\x20-]?[0-9]){12,18})
+     |NUMBER
      |(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})
      |(?P<date>[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})
      |(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})
-    )(?![0-9A-Za-z]|\.[0-9])""",
-    re.VERBOSE | re.ASCII,
-)
+    )(?![0-9A-Za-z]|\.[0-9])"""
+_NUMBER = r"(?P<number>[0-9](?:[\x20-]?[0-9]){12,18})"
+_PATTERN = re.compile(_FORMATS.replace("NUMBER", _NUMBER), re.VERBOSE | re.ASCII)
+#: For digits that look like a card number and are none.
+_OTHERS = re.compile(_FORMATS.replace("NUMBER", "(?!)"), re.VERBOSE | re.ASCII)
+#: Card numbers by length: 13 digits, 14, 15, 16, and 17 to 19.
+_ISSUED = re.compile("4[0-9]{12}|3[0689][0-9]{12}|3[47][0-9]{13}|[0-9]{16}|[56][0-9]{16,18}")
+#: No valid address has a longer local part.
+_LONGEST_LOCAL_PART = 64
 #: Characters of an IBAN by country.
 _IBAN_LENGTHS = {
     country: int(length)
@@ -94,21 +100,25 @@ def _iban_number(text: str) -> int:
 
 
 def _is_card(digits: str) -> bool:
-    return luhn_digit(digits[:-1]) == digits[-1]
+    return _ISSUED.fullmatch(digits) is not None and luhn_digit(digits[:-1]) == digits[-1]
 
 
 def _is_iban(plain: str) -> bool:
     return _iban_number(plain) % 97 == 1
 
 
+def _is_ssn(digits: str) -> bool:
+    return digits[:3] not in ("000", "666") and digits < "9" and digits[3:5] != "00" and digits[5:] != "0000"
+
+
 def _card_end(text: str) -> int:
-    """Where the first card number ends that starts ``text`` and has a gap behind it."""
+    """Where the first card number ends that starts ``text`` and has a gap behind it; 0 if there is none."""
     digits = ""
     for part in re.finditer("[0-9]+", text):
         digits += part[0]
-        if len(digits) >= 13 and _is_card(digits):
+        if _is_card(digits):
             return part.end()
-    return len(text)
+    return 0
 
 
 def _iban_end(text: str) -> int:
@@ -138,22 +148,19 @@ class Pseudonyms:
     """Rewrites values of the known formats under one key."""
 
     def __init__(self, key: bytes, back: bool = False):
-        self.key, self.back = key, back
+        self.key, self.back = key if len(key) <= 64 else hashlib.blake2b(key).digest(), back
 
     def _digits(self, digits: str, kind: str) -> str:
         return f"{permute(int(digits), 10 ** len(digits), self.key, kind, self.back):0{len(digits)}d}"
 
     def number(self, text: str) -> str:
-        digits = re.sub("[^0-9]", "", text)
-        new, card, begins_with_card = digits, _is_card(digits), _is_card(digits[:16])
+        new = re.sub("[^0-9]", "", text)
+        begins_with_card = _is_card(new[:16])
         while True:
-            if card:
-                body = self._digits(new[:-1], "card")
-                new = body + luhn_digit(body)
-            else:
-                new = self._digits(new, "number")
-            # The result must be read like the original: as a card or not, and up to the same place.
-            if _is_card(new) == card and _is_card(new[:16]) == begins_with_card and _card_end(_fill(text, new)) == len(text):
+            body = self._digits(new[:-1], "card")
+            new = body + luhn_digit(body)
+            # The result must be read like the original: as a card, and up to the same place.
+            if _is_card(new) and _is_card(new[:16]) == begins_with_card and _card_end(_fill(text, new)) == len(text):
                 return _fill(text, new)
 
     def phone(self, text: str) -> str:
@@ -162,7 +169,13 @@ class Pseudonyms:
         return _fill(text, digits[:keep] + self._digits(digits[keep:], "phone"))
 
     def ssn(self, text: str) -> str:
-        return _fill(text, self._digits(text.replace("-", ""), "ssn"))
+        digits = text.replace("-", "")
+        if not _is_ssn(digits):
+            return text
+        while True:
+            digits = self._digits(digits, "ssn")
+            if _is_ssn(digits):
+                return _fill(text, digits)
 
     def ip(self, text: str) -> str:
         parts = [int(p) for p in text.split(".")]
@@ -206,6 +219,8 @@ class Pseudonyms:
                 return new
 
     def email(self, text: str) -> str:
+        if len(text) > _LONGEST_LOCAL_PART:
+            return text
         return _fill(text, self.symbols("".join(c for c in text if c.isalnum()), "email"))
 
     def symbols(self, text: str, kind: str) -> str:
@@ -226,6 +241,13 @@ class Pseudonyms:
         """The text with every value replaced, and how many were."""
         changed, at, parts = 0, 0, []
         while found := _PATTERN.search(text, at):
+            if found.lastgroup == "number" and not _card_end(found[0]):
+                begin, gap = found.start(), re.search("[^0-9]|$", found[0]).start()
+                found = _OTHERS.match(text, begin)
+                if not found:
+                    parts.append(text[at : begin + gap])
+                    at = begin + gap
+                    continue
             kind, value = found.lastgroup, found[0]
             if kind in _ENDS:
                 value = value[: _ENDS[kind](value)]
