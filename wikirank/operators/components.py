@@ -22,9 +22,9 @@ MAX_ROUNDS = 1000
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """``e``: pairs (a, b), a != b. The minima are rebalanced before the join, here and below,
-    so that both sides are shuffled for it and adaptive execution can split a hot vertex. Link every larger neighbour of u to u's smallest
-    neighbour (u included)."""
+    """``e``: pairs (a, b), a != b. Link every larger neighbour of u to u's smallest neighbour
+    (u included). The minima are rebalanced before the join, here and below, so that both sides
+    are shuffled for it and adaptive execution can split a hot vertex."""
     both = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
     return (

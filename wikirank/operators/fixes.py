@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.unicode import nfc
-from ..storage import bounded_broadcast
+from ..storage import join_side
 from .graph import LinkGraph
 
 # Corrections, tried in this order.
@@ -46,7 +46,7 @@ def fixable_red_links(graph: LinkGraph) -> DataFrame:
         .select("target", "c.order", "c.fix", "c.fixed_title")
         .where(F.col("fixed_title") != F.col("target"))
     )
-    titles = bounded_broadcast(graph.titles.select(F.col("title").alias("fixed_title")))
+    titles = join_side(graph.titles.select(F.col("title").alias("fixed_title")))
     hits = tried.join(titles, "fixed_title", "left_semi")
     first = hits.groupBy("target").agg(F.min(F.struct("order", "fix", "fixed_title")).alias("w"))
     return first.join(targets, "target").select(

@@ -12,10 +12,9 @@ Sets, as used throughout the library:
 
 Scale notes. Links are counted per (src, dst) with a hash aggregate before anything is
 joined, so a title carried by a third of all records (a sandbox page) is collapsed map
-side. Classifying targets is a single left join of the distinct pairs with T on ``dst``:
-T is broadcast when a count shows it is small enough; otherwise a hub target that
-draws a large share of links is a skewed partition of a shuffle join, which adaptive
-execution splits (skew-join handling covers left outer joins). Degrees are
+side. Classifying targets is a single left join of the distinct pairs with T on ``dst``;
+both sides are shuffled for it, so adaptive execution broadcasts T if its measured size allows,
+and else splits the partition of a hub that draws a large share of links. Degrees are
 partial/final aggregates, never collected lists, so no row holds a hub's neighbours.
 """
 
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from ..storage import bounded_broadcast, materialize
+from ..storage import join_side, materialize
 from . import parse
 
 _LEVEL = StorageLevel.MEMORY_AND_DISK
@@ -65,12 +64,11 @@ class LinkGraph:
 
     def weighted_edges(self) -> DataFrame:
         """E with the source's out-degree: ``src, dst, edges, out_degree``; the static part
-        of every rank round. The per-page side is broadcast when a count bounds it, so a
-        source with very many targets cannot skew the join."""
+        of every rank round."""
         od = self.vertices.where(F.col("has_body") & (F.col("out_degree") > 0)).select(
             F.col("title").alias("src"), "out_degree"
         )
-        return self.edges.join(bounded_broadcast(od), "src")
+        return self.edges.join(join_side(od), "src")
 
     def page_count(self) -> int:
         """N, the number of titles with a body (an action returning one number)."""
@@ -104,7 +102,7 @@ def graph_from_link_records(link_recs: DataFrame) -> LinkGraph:
         .agg(F.count(F.lit(1)).alias("links"))
     )
     titles = titles.persist(_LEVEL)
-    known = bounded_broadcast(titles.select(F.col("title").alias("dst"), F.lit(True).alias("_known")))
+    known = join_side(titles.select(F.col("title").alias("dst"), F.lit(True).alias("_known")))
     links = (
         pairs.join(known, "dst", "left")
         .select("src", "dst", "links", F.col("_known").isNull().alias("is_red"))

@@ -58,6 +58,14 @@ def _pages_with_raw_links(records: DataFrame) -> DataFrame:
     return _titled(parsed)
 
 
+def titled_blocks(records: DataFrame) -> DataFrame:
+    """``title, has_body`` of every kept block, repeats included: enough to count titles, and
+    nothing has to be shuffled for it."""
+    text = T.kept_text(F.col("xml"))
+    parsed = _complete(records).select(T.normalize_title(T.raw_title(text)).alias("title"), T.body(text).isNotNull().alias("has_body"))
+    return _titled(parsed)
+
+
 def extract_links(records: DataFrame) -> DataFrame:
     """``record_id, title, raw_links``: inner text of every ``[[…]]`` of the body, in order."""
     return _pages_with_raw_links(records).select("record_id", "title", "raw_links").dropDuplicates(

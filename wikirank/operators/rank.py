@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.order import number_rows, top_rows
-from ..storage import new_folder, read_committed, remove_own_folder
+from ..storage import join_side, new_folder, read_committed, remove_own_folder
 from .graph import LinkGraph
 from .rounds import prepare as prepare_rounds
 
@@ -55,28 +55,11 @@ def rank_contributions(weighted_edges: DataFrame, ranks: DataFrame) -> DataFrame
     """``src, dst, edges, contribution``: what one edge of each distinct pair carries, the
     source's rank split evenly over its out-degree."""
     src_ranks = ranks.select(F.col("title").alias("src"), "rank")
-    return weighted_edges.join(src_ranks, "src").select(
+    return weighted_edges.join(join_side(src_ranks), "src").select(
         "src", "dst", "edges", (F.col("rank") / F.col("out_degree")).alias("contribution")
     )
 
 
-def rank_step(
-    weighted_edges: DataFrame,
-    ranked: DataFrame,
-    ranks: DataFrame,
-    n: int,
-    damping: float = DAMPING,
-) -> DataFrame:
-    """One synchronous update from ``ranks`` to the ranks of every title of ``ranked`` (U)."""
-    received = rank_contributions(weighted_edges, ranks).select(
-        F.col("dst").alias("title"), (F.col("contribution") * F.col("edges")).alias("c")
-    )
-    keep = ranked.select("title", F.lit(0.0).alias("c"))
-    summed = received.unionByName(keep).groupBy("title").agg(F.sum("c").alias("s"))
-    base = (1.0 - damping) / n if n else 0.0
-    return summed.select("title", (F.lit(damping) * F.col("s") + F.lit(base)).alias("rank"))
-
-
 def _state_path(state_dir: str, k: int) -> str:
     return f"{state_dir.rstrip('/')}/iter{k}"
 

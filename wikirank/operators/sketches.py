@@ -32,10 +32,10 @@ def _distinct_estimate(c: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)).cast("double")
 
 
-def approx_page_count(graph: LinkGraph) -> DataFrame:
-    """``titles_estimate, pages_estimate``: sizes of T and V without an exact distinct."""
-    recs = graph.records
-    return recs.agg(
+def approx_page_count(blocks: DataFrame) -> DataFrame:
+    """``titles_estimate, pages_estimate``: sizes of T and V without an exact distinct, from
+    ``title, has_body`` rows that may repeat."""
+    return blocks.agg(
         _distinct_estimate(F.col("title")).alias("titles_estimate"),
         _distinct_estimate(F.when(F.col("has_body"), F.col("title"))).alias("pages_estimate"),
     )

@@ -95,7 +95,8 @@ def outlink_graph(spark: SparkSession, root: str) -> DataFrame:
 
 def page_count(spark: SparkSession, root: str) -> DataFrame:
     """N, titles with a body."""
-    return G.page_count(_graph(spark, root))
+    pages = P.titled_blocks(_records(spark, root)).where("has_body").select("title").distinct()
+    return pages.agg(F.count(F.lit(1)).alias("n"))
 
 
 def out_degree(spark: SparkSession, root: str) -> DataFrame:
@@ -114,8 +115,8 @@ def build_link_graph(spark: SparkSession, root: str) -> DataFrame:
 
 def initial_ranks(spark: SparkSession, root: str) -> DataFrame:
     """1/N on every page with a body."""
-    g = _graph(spark, root)
-    return R.initial_ranks(g, g.page_count())
+    pages = materialize(P.titled_blocks(_records(spark, root)).where("has_body").select("title").distinct())
+    return pages.select("title", F.lit(1.0 / max(pages.count(), 1)).alias("rank"))
 
 
 def rank_contributions(spark: SparkSession, root: str) -> DataFrame:
@@ -312,7 +313,7 @@ def corpus_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_page_count(spark: SparkSession, root: str) -> DataFrame:
     """HLL estimates of |T| and N."""
-    return S.approx_page_count(_graph(spark, root))
+    return S.approx_page_count(P.titled_blocks(_records(spark, root)))
 
 
 def approx_distinct_targets(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from ..functions.order import number_rows
 from ..operators.rank import DAMPING, REPORT_FACTOR, ROUNDS, rank_order
 from ..sources import layouts as L
 from ..sources import run_files as RF
-from ..storage import bounded_broadcast, cut_lineage, remove_own_folder
+from ..storage import join_side, cut_lineage, remove_own_folder
 
 STATE_COLUMNS = ["run_id", "iteration", "title", "rank", "outlinks"]
 
@@ -150,7 +150,7 @@ def latest_stored_state(run_files: DataFrame) -> DataFrame:
 
 def rank_round(state: DataFrame, counts: DataFrame, damping: float = DAMPING) -> DataFrame:
     """One round for every run in ``state`` (``STATE_COLUMNS``), with N from ``counts``
-    (``run_id, n``; one row per run, best passed through :func:`bounded_broadcast` so a
+    (``run_id, n``; one row per run, passed through :func:`join_side` so that a
     run holding most of the rows does not land in one task of the join). A line with out-links sends rank/m along each of its m entries;
     every line title with out-links and every entry gets ``d * received + (1 - d) / N``;
     out-links carry over to the new state, entries without a list of their own get
@@ -225,7 +225,7 @@ def rank_round_from_state(run_files: DataFrame, folder: str, damping: float = DA
     """One round for each run with a committed count and rank state below round 8:
     ``run_id, iteration, title, rank``; no rows when every run is finished."""
     state = latest_stored_state(run_files).where(F.col("iteration") < ROUNDS)
-    counts = bounded_broadcast(stored_counts(run_files))
+    counts = join_side(stored_counts(run_files))
     state = state.join(counts.select("run_id"), "run_id", "left_semi")
     if state.isEmpty():
         return state.select("run_id", "iteration", "title", "rank")
@@ -239,7 +239,7 @@ def iterate_from_stored_state(run_files: DataFrame, folder: str, damping: float
     counts, counts_path = cut_lineage(stored_counts(run_files))
     state = latest_stored_state(run_files).where(F.col("iteration") < ROUNDS)
     state, state_path = cut_lineage(state.join(counts.select("run_id"), "run_id", "left_semi"))
-    final, _ = advance(state, bounded_broadcast(counts), folder, damping=damping)
+    final, _ = advance(state, join_side(counts), folder, damping=damping)
     final, final_path = cut_lineage(final)
     for p in (counts_path, state_path):
         remove_own_folder(run_files.sparkSession, p)
@@ -273,7 +273,7 @@ def write_graph(lists: DataFrame, counts: DataFrame, folder: str) -> None:
 def report_stored_ranking(run_files: DataFrame, folder: str, factor: float = REPORT_FACTOR) -> DataFrame:
     """Thresholded, ordered ranking of each run's highest committed round:
     ``run_id, iteration, title, rank, position``."""
-    counts = bounded_broadcast(stored_counts(run_files))
+    counts = join_side(stored_counts(run_files))
     rep = _report(latest_stored_state(run_files), counts, factor)
     rep, path = cut_lineage(rep)
     write_rankings(rep, folder)
@@ -326,7 +326,7 @@ def finish_stopped_runs(run_files: DataFrame, folder: str, damping: float = DAMP
     )
     start, start_path = cut_lineage(start)
     begin, begin_path = cut_lineage(start.unionByName(state))
-    bounded = bounded_broadcast(counts)
+    bounded = join_side(counts)
     final, kept = advance(begin, bounded, folder, keep=(1,), damping=damping)
     round1 = kept[1].join(start.select("run_id"), "run_id", "left_semi")
     rep = _report(round1.unionByName(final.where(F.col("iteration") == ROUNDS)), bounded, factor)

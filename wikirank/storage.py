@@ -67,10 +67,11 @@ def committed_children(spark: SparkSession, folder: str, depth: int = 1) -> list
     return sorted(str(s.getPath().getParent().toString()) for s in found)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast when counting proves it has at most ``limit`` rows;
-    otherwise unchanged, leaving the join to a shuffle (with adaptive skew handling)."""
-    return F.broadcast(df) if df.count() <= limit else df
+def join_side(df: DataFrame) -> DataFrame:
+    """``df`` ready to be joined as the side with one row per key. It is rebalanced, so that both
+    sides are shuffled for the join: adaptive execution then broadcasts it if its measured size
+    allows, and else splits the rows of a hot key over tasks."""
+    return df.hint("rebalance")
 
 
 def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:

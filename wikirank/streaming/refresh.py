@@ -33,7 +33,7 @@ from ..operators import quality as Q
 from ..operators import reports as REP
 from ..plans import corpus as C
 from ..sources.records import PAGE_RECORDS_SCHEMA
-from ..storage import bounded_broadcast, committed_children, path_exists
+from ..storage import join_side, committed_children, path_exists
 
 
 def record_stream(spark: SparkSession, folder: str, name: str = "page_records.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -116,9 +116,8 @@ def run(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], Non
 
 def unseen(table: BatchTable, rows: DataFrame) -> DataFrame:
     """Rows of ``rows`` whose record_id the table does not hold yet. Only the stored ids
-    that occur in this batch are looked up (the batch's ids are broadcast when a count
-    bounds them), so the check does not shuffle the whole table."""
-    ids = bounded_broadcast(rows.select("record_id").distinct())
+    that occur in this batch are looked up."""
+    ids = join_side(rows.select("record_id").distinct())
     known = table.read().select("record_id").join(ids, "record_id", "left_semi")
     return rows.join(known, "record_id", "left_anti")
 
@@ -203,9 +202,9 @@ def stream_outlink_graph(stream: DataFrame, folder: str, **kw) -> DataFrame:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = seen.add(batch, batch_id)
         everything = seen.all_records()
-        arrived = bounded_broadcast(fresh.select(F.col("title").alias("dst")).distinct())
+        arrived = join_side(fresh.select(F.col("title").alias("dst")).distinct())
         touched = _links_of(everything).join(arrived, "dst", "left_semi").select(F.col("src").alias("title"))
-        affected = bounded_broadcast(
+        affected = join_side(
             fresh.where(F.col("has_body")).select("title").unionByName(touched).distinct()
         )
         titles = seen.all_titles()
@@ -237,7 +236,7 @@ def stream_wanted_pages(stream: DataFrame, folder: str, **kw) -> DataFrame:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = seen.add(batch, batch_id)
         targets = _links_of(fresh).select(F.col("dst").alias("title")).unionByName(fresh.select("title"))
-        affected = bounded_broadcast(targets.distinct())
+        affected = join_side(targets.distinct())
         titles = seen.all_titles().select("title", F.lit(True).alias("_t"))
         links = _links_of(seen.all_records()).join(affected.select(F.col("title").alias("dst")), "dst", "left_semi")
         per_target = links.groupBy(F.col("dst").alias("title")).agg(
@@ -291,7 +290,7 @@ def stream_revisions_per_day(stream: DataFrame, folder: str, **kw) -> DataFrame:
         revs.append(unseen(revs, Q.revisions(batch)), batch_id)
         stored = revs.read()
         fresh = stored.where(F.col("batch_id") == batch_id)
-        touched = bounded_broadcast(Q.revisions_per_day(fresh).select("day"))
+        touched = join_side(Q.revisions_per_day(fresh).select("day"))
         recount = Q.revisions_per_day(stored.drop("batch_id")).join(touched, "day", "left_semi")
         days.append(recount, batch_id)
 
