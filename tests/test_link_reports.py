@@ -109,7 +109,7 @@ def test_link_history_equals_walking_through_the_revisions(spark):
     assert rows_of(history.link_history(table.limit(0))) == []
 
 
-def test_two_hop_reach_within_two_percent(spark):
+def test_two_hop_reach(spark, monkeypatch):
     draw = random.Random(9)
     names = [f"v{i:04d}" for i in range(3000)]
     # Everyone links to the hub, and the hub links to most.
@@ -120,7 +120,12 @@ def test_two_hop_reach_within_two_percent(spark):
     want = {v: len((ahead[v] | set().union(*(ahead[u] for u in ahead[v]))) - {v}) for v in names}
     table, links = spark.createDataFrame([(v,) for v in names], "title string"), spark.createDataFrame(sorted(edges), "src string, dst string")
     for few in (0, 50, 10**6):
-        got = dict(rows_of(two_hop.two_hop_reach(table, links, few)))
+        got = dict(rows_of(two_hop.estimate_two_hop_reach(table, links, few)))
         assert set(got) == set(want)
         off = [v for v in names if abs(got[v] - want[v]) > (0.02 * want[v] if few < 10**6 else 0)]
         assert not off, (few, off[:3])
+    for few, listed, piece in ((0, 1024, 4096), (50, 100, 7), (10**6, 1024, 4096)):
+        monkeypatch.setattr(two_hop, "LISTED", listed)
+        monkeypatch.setattr(two_hop, "PIECE", piece)
+        assert dict(rows_of(two_hop.count_two_hop_reach(table, links, few))) == want
+    assert rows_of(two_hop.count_two_hop_reach(table.limit(0), links.limit(0))) == []

@@ -5,7 +5,8 @@ a record is one distinct ``record_id`` (a retried load can store a block twice,
 copies are equal in every column). All parsing is per row and narrow; the one shuffle is
 the de-duplication by ``record_id``, placed after the projection so that it moves parsed
 columns rather than whole blocks, and done as a hash aggregate whose map-side phase
-collapses many copies of one block before they leave their task.
+collapses many copies of one block before they leave their task. Bodies are too large to move
+for a few repeats: there the repeated ids are found first, and only their rows are shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from ..storage import materialize
 
 
 def _complete(records: DataFrame) -> DataFrame:
@@ -38,7 +40,12 @@ def parse_pages(records: DataFrame) -> DataFrame:
         T.normalize_title(T.raw_title(text)).alias("title"),
         T.body(text).alias("body"),
     )
-    return _titled(parsed).dropDuplicates(["record_id"])
+    # Stored, so that its size is known: a short list is broadcast, a long one is not.
+    repeated = materialize(records.groupBy("record_id").count().where(F.col("count") > 1).select(F.col("record_id").alias("_again")))
+    again = F.col("record_id").eqNullSafe(F.col("_again"))
+    pages = _titled(parsed)
+    once = pages.join(repeated, again, "left_anti")
+    return once.unionByName(pages.join(repeated, again, "left_semi").dropDuplicates(["record_id"]))
 
 
 def _pages_with_raw_links(records: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
-"""How many other titles each page reaches in one or two link steps.
+"""How many other titles each page reaches in one or two link steps, counted or estimated.
 
-Listing every path through a hub takes its links in times its links out. Here each page's
-targets are put into a sketch of bounded size, and a page's reach is estimated from the union of its
-targets' sketches. The error grows with neither the reach nor the number of paths.
+Listing every path through a hub takes its links in times its links out. Pages with few paths are
+counted from their paths; those are at most ``FEW`` per page. For the others each page's targets
+are put together once and travel as a whole to the pages that link to it:
 
-Pages with few paths are counted exactly; those paths are at most ``FEW`` per page. The page itself
-does not count, and as sketches cannot tell, it is subtracted for pages that a target links back
-to.
+* *Counted*: titles are numbered with the most linked ones first, and a page's targets are cut into
+  buckets of numbers. A bucket travels as a short list or, when full enough, as a bitmap, so a link
+  never costs more than 4 KB a bucket. The buckets are united at each page, and their bits counted.
+* *Estimated*: the targets become a sketch of bounded size. The error grows with neither the reach
+  nor the number of paths.
+
+The page itself does not count; it is subtracted for pages that a target links back to.
 """
 
 from __future__ import annotations
@@ -14,46 +18,97 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.order import number_rows
 from ..storage import materialize
 from .graph import LinkGraph
 from .reach import number_graph
 
-#: Pages with at most this many paths are counted exactly.
+#: Pages with at most this many paths are counted from their paths.
 FEW = 2048
 #: Sketches have 2^17 cells: a standard error of 0.3%.
 SKETCH_BITS = 17
+#: Buckets with more targets than this are bitmaps, which then are the smaller form.
+LISTED = 1024
+#: Targets of one page whose buckets are united in one place before the whole.
+PIECE = 4096
 
 
-def two_hop_reach(vertices: DataFrame, edges: DataFrame, few: int = FEW) -> DataFrame:
-    """``title, reach_estimate`` for each title of ``vertices``, with distinct ``edges`` (``src, dst``)
-    between them, none from a title to itself."""
-    titles, links = number_graph(vertices, edges)
+def _split(links: DataFrame, few: int) -> tuple[DataFrame, DataFrame]:
+    """``src, reach`` of the pages with few paths, and the links of the others."""
     # Rebalanced, so that both sides are shuffled for the joins and a hub can be split.
     degrees = links.groupBy(F.col("src").alias("dst")).agg(F.count(F.lit(1)).alias("degree"))
     onward = links.join(degrees.hint("rebalance"), "dst", "left")
-    paths = materialize(onward.groupBy("src").agg(F.sum(F.coalesce("degree", F.lit(0)) + 1).alias("paths")))
-    few_paths = paths.where(F.col("paths") <= few).select("src").hint("rebalance")
-    many_paths = paths.where(F.col("paths") > few).select("src").hint("rebalance")
+    paths = onward.groupBy("src").agg(F.sum(F.coalesce("degree", F.lit(0)) + 1).alias("paths"), F.count(F.lit(1)).alias("targets"))
+    paths = materialize(paths)
+    near = links.join(paths.where(F.col("paths") <= few).select("src").hint("rebalance"), "src")
     after = links.select(F.col("src").alias("dst"), F.col("dst").alias("end"))
-
-    near = links.join(few_paths, "src")
     ends = near.join(after.hint("rebalance"), "dst").where(F.col("end") != F.col("src")).select("src", "end")
-    exact = ends.unionByName(near.select("src", F.col("dst").alias("end"))).distinct().groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("reach"))
+    ends = ends.unionByName(near.select("src", F.col("dst").alias("end"))).distinct()
+    many = links.join(paths.where(F.col("paths") > few).select("src", "targets").hint("rebalance"), "src")
+    return ends.groupBy("src").agg(F.count(F.lit(1)).alias("reach")), many
+
+
+def _linked_back(near: DataFrame, links: DataFrame) -> DataFrame:
+    """``src, itself`` for the pages that one of their targets links to."""
+    back = near.join(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"], "left_semi")
+    return back.select("src").distinct().withColumn("itself", F.lit(1))
+
+
+def count_two_hop_reach(vertices: DataFrame, edges: DataFrame, few: int = FEW) -> DataFrame:
+    """``title, reach`` for each title of ``vertices``, with distinct ``edges`` (``src, dst``)
+    between them, none from a title to itself."""
+    titles, links = number_graph(vertices, edges)
+    counted, near = _split(links, few)
+
+    linked = links.groupBy("dst").agg(F.count(F.lit(1)).alias("links"))
+    numbers = number_rows(linked, [F.col("links").desc(), F.col("dst")], name="number").select("dst", "number")
+    placed = links.join(numbers.hint("rebalance"), "dst").select(
+        F.col("src").alias("dst"), F.bitmap_bucket_number("number").alias("bucket"), F.bitmap_bit_position("number").alias("bit")
+    )
+    cells = placed.groupBy("dst", "bucket")
+    lists = cells.agg(F.count(F.lit(1)).alias("size"), F.bitmap_construct_agg("bit").alias("bits"), F.collect_list(F.col("bit").cast("smallint")).alias("list"))
+    full = F.col("size") > LISTED
+    buckets = materialize(lists.select("dst", "bucket", F.when(full, F.col("bits")).alias("bits"), F.when(~full, F.col("list")).alias("list")))
+
+    # Each page meets its own buckets, which hold its targets, and those of its targets.
+    piece = F.pmod(F.xxhash64("dst"), F.ceil(F.col("targets") / PIECE)).alias("piece")
+    meets = near.select("src", "dst", piece).unionByName(near.select("src", F.col("src").alias("dst"), F.lit(0).cast("long").alias("piece")).distinct())
+    parts = meets.join(buckets.hint("rebalance"), "dst").select("src", "bucket", "piece", "bits", "list").repartition("src", "bucket", "piece")
+    parts = parts.select("src", "bucket", "piece", "bits", F.explode_outer("list").alias("bit"))
+    united = parts.groupBy("src", "bucket", "piece").agg(F.bitmap_or_agg("bits").alias("a"), F.bitmap_construct_agg(F.col("bit").cast("long")).alias("b"))
+    united = united.select("src", "bucket", F.explode(F.array("a", "b")).alias("bits")).groupBy("src", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("reach"))
+    united = united.groupBy("src").agg(F.sum("reach").alias("all")).join(_linked_back(near, links), "src", "left")
+    found = counted.unionByName(united.select("src", (F.col("all") - F.coalesce("itself", F.lit(0))).alias("reach"))).withColumnRenamed("src", "id")
+    return titles.join(found, "id", "left").select("title", F.coalesce("reach", F.lit(0)).cast("long").alias("reach"))
+
+
+def estimate_two_hop_reach(vertices: DataFrame, edges: DataFrame, few: int = FEW) -> DataFrame:
+    """``title, reach_estimate`` for each title of ``vertices``, with distinct ``edges`` (``src, dst``)
+    between them, none from a title to itself."""
+    titles, links = number_graph(vertices, edges)
+    counted, near = _split(links, few)
 
-    near = links.join(many_paths, "src")
     wanted = near.select("dst").distinct()
+    after = links.select(F.col("src").alias("dst"), F.col("dst").alias("end"))
     around = after.join(wanted.hint("rebalance"), "dst").unionByName(wanted.select("dst", F.col("dst").alias("end")))
     sketches = materialize(around.groupBy("dst").agg(F.hll_sketch_agg("end", SKETCH_BITS).alias("sketch")))
-    back = near.join(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"], "left_semi").select("src").distinct()
     united = near.join(sketches.hint("rebalance"), "dst").groupBy("src").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("all"))
-    united = united.join(back.withColumn("itself", F.lit(1)), "src", "left")
-    estimated = united.select("src", (F.col("all") - F.coalesce("itself", F.lit(0))).cast("double").alias("reach"))
+    united = united.join(_linked_back(near, links), "src", "left")
+    estimated = united.select("src", (F.col("all") - F.coalesce("itself", F.lit(0))).alias("reach"))
+
+    found = counted.unionByName(estimated).withColumnRenamed("src", "id")
+    return titles.join(found, "id", "left").select("title", F.coalesce("reach", F.lit(0)).cast("double").alias("reach_estimate"))
+
+
+def _of_pages(graph: LinkGraph, find) -> DataFrame:
+    return find(graph.titles.select("title"), graph.edges.select("src", "dst")).join(graph.pages.select("title"), "title", "left_semi")
+
 
-    found = exact.unionByName(estimated).withColumnRenamed("src", "id")
-    return titles.join(found, "id", "left").select("title", F.coalesce("reach", F.lit(0.0)).alias("reach_estimate"))
+def two_hop_reach(graph: LinkGraph) -> DataFrame:
+    """``title, reach`` for each page, counted exactly."""
+    return _of_pages(graph, count_two_hop_reach)
 
 
 def two_hop_reach_estimate(graph: LinkGraph) -> DataFrame:
     """``title, reach_estimate`` for each page."""
-    all_titles = graph.titles.select("title")
-    return two_hop_reach(all_titles, graph.edges.select("src", "dst")).join(graph.pages.select("title"), "title", "left_semi")
+    return _of_pages(graph, estimate_two_hop_reach)

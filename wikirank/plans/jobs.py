@@ -287,6 +287,11 @@ def link_label_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return LB.link_label_dictionary(_records(spark, root))
 
 
+def two_hop_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many other titles each page reaches in one or two steps."""
+    return TH.two_hop_reach(_graph(spark, root))
+
+
 def two_hop_reach_estimate(spark: SparkSession, root: str) -> DataFrame:
     """About how many other titles each page reaches in one or two link steps."""
     return TH.two_hop_reach_estimate(_graph(spark, root))
