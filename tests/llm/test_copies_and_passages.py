@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from texts import BLANK_WORDS, LOWER, PLAIN_WORDS, documents, edited, pairs_of, passage, same_rows
-from wikirank.llm import near_copies
+from wikirank.llm import near_copies, repeats
 from wikirank.llm.decontaminate import drop_contaminated, find_benchmark_words
 from wikirank.llm.exact_copies import count_copies, drop_exact_copies
 from wikirank.llm.near_copies import drop_near_copies, group_near_copies
@@ -121,6 +123,20 @@ def test_repeated_passages(docs):
     same_rows(remove_repeats(docs).select("doc_id", "n_words", "n_removed", "text").collect(), want)
 
 
+def test_windows_need_both_hashes_equal(monkeypatch):
+    def weak(self, k):
+        at, runs = plain(self, k)
+        return at, runs % np.uint64(64) if k == 35 else runs
+
+    # Most windows now share their first hash with others; only the second tells them apart.
+    rows = pa.RecordBatch.from_pylist([{"text": passage(i % 90, 60), "key": i, "places": [0, 1, 2]} for i in range(100)])
+    plain = repeats.Words.runs
+    monkeypatch.setattr(repeats.Words, "runs", weak)
+    sent = list(repeats._sender(repeats._window_runs(35), 4, repeats.WINDOW_WIDTH)(iter([rows.slice(0, 50), rows.slice(50)])))
+    got = pa.Table.from_batches(repeats._receiver(repeats.WINDOW_WIDTH)(iter(sent)))
+    assert set(got.column("key").to_pylist()) == {*range(10), *range(90, 100)}
+
+
 def test_empty_tables(spark, docs):
     none, bench = docs.limit(0), spark.createDataFrame([], "item_id int, text string")
     for out in (count_copies(none), group_near_copies(none), remove_repeats(none), find_benchmark_words(none, bench)):

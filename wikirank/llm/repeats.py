@@ -12,8 +12,9 @@ in another text or the same one.
 
 Hashes found twice within a task's own batch are settled there and only two copies travel,
 so a passage that a third of all texts share does not gather anywhere. Blocks travel with
-40 bits beside their partition number, as a chance match only adds windows to compare;
-windows are compared by 64-bit hashes.
+40 bits beside their partition number, as a chance match only adds windows to compare.
+Windows are compared by two independent hashes of 96 bits together: among 10^12 windows a chance
+match is expected once in 100,000 runs.
 
 Null texts and texts shorter than a window lose nothing. Repeated rows are texts like any
 others, so all their long-enough passages go; a repeated or null id does no harm.
@@ -31,47 +32,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import materialize
-from .words import BLANKS, Words, blocks, join_lookup, split_words, text_rows
+from .words import BLANKS, Words, blocks, join_lookup, mix, run_hashes, split_words, text_rows
 
-#: Run hashes that a task gathers before it sends them off.
-BATCH_RUNS = 1 << 20
+#: Run hashes that a task gathers before it sends them off: in all, and for each partition number.
+BATCH_RUNS, PART_RUNS = 1 << 20, 16
+#: Bytes of a block's hash, and of a window's two.
+BLOCK_WIDTH, WINDOW_WIDTH = 5, 12
 _SENT = "part int, probes binary, own binary, texts binary, places binary"
 
 
-def _pack(values: np.ndarray, width: int) -> bytes:
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :]).tobytes()
+def _pack(runs: np.ndarray, checks: np.ndarray, width: int) -> bytes:
+    raw = runs.astype("<u8").view(np.uint8).reshape(-1, 8)
+    raw = raw[:, 8 - width :] if width <= 8 else np.hstack([raw, checks.astype("<u4").view(np.uint8).reshape(-1, 4)])
+    return np.ascontiguousarray(raw).tobytes()
 
 
-def _unpack(parts: list[bytes], width: int) -> np.ndarray:
+def _unpack(parts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both hashes of each run; the second is 0 where only one was sent."""
     raw = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, width)
-    full = np.zeros((len(raw), 8), np.uint8)
-    full[:, 8 - width :] = raw
-    return full.view("<u8").ravel()
-
-
-def _send(probes: np.ndarray, own: np.ndarray, texts: np.ndarray, places: np.ndarray, parts: int, width: int) -> pa.RecordBatch:
-    """One row per partition number with the hashes that belong there. Hashes of ``own``
-    that are repeated among ``probes`` are settled: they go, without hashes, anywhere."""
-    values, counts = np.unique(probes, return_counts=True)
-    known = counts[np.searchsorted(values, own)] > 1
-    part_of = lambda h: (h & np.uint64(parts - 1)).astype(np.int64)
-    probes = np.repeat(values, np.minimum(counts, 2))
-    rows = []
+    full = np.zeros((len(raw), 12), np.uint8)
+    full[:, max(0, 8 - width) : max(8, width)] = raw
+    return np.ascontiguousarray(full[:, :8]).view("<u8").ravel(), np.ascontiguousarray(full[:, 8:]).view("<u4").ravel()
+
+
+def _alike(runs: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run the number of its group of equal ones, and one member of each group."""
+    order = np.lexsort((checks, runs)) if checks.any() else np.argsort(runs)
+    new = np.ones(len(runs), bool)
+    new[1:] = (np.diff(runs[order]) != 0) | (np.diff(checks[order]) != 0)
+    group = np.empty(len(runs), np.int64)
+    group[order] = np.cumsum(new) - 1
+    return group, order[new]
+
+
+def _send(runs: np.ndarray, checks: np.ndarray, own: np.ndarray, texts: np.ndarray, places: np.ndarray, parts: int, width: int) -> pa.RecordBatch:
+    """One row per partition number with the hashes that belong there. ``own`` marks the runs
+    whose ``texts`` and ``places`` want to know of a second one. Those that have one here
+    are settled: they go, without hashes, anywhere."""
+    group, member = _alike(runs, checks)
+    counts, own = np.bincount(group), np.flatnonzero(own)
+    known = counts[group[own]] > 1
+    part_of = (runs & np.uint64(parts - 1)).astype(np.int64)
+    probes = np.repeat(member, np.minimum(counts, 2))
     open_, done = np.flatnonzero(~known), np.flatnonzero(known)
-    open_ = open_[np.argsort(part_of(own[open_]), kind="stable")]
-    probes = probes[np.argsort(part_of(probes), kind="stable")]
+    open_ = open_[np.argsort(part_of[own[open_]], kind="stable")]
+    probes = probes[np.argsort(part_of[probes], kind="stable")]
     cuts = np.arange(parts + 1)
-    p, o, d = np.searchsorted(part_of(probes), cuts), np.searchsorted(part_of(own[open_]), cuts), len(done) * cuts // parts
-    for i in range(parts):
-        mine, settled = open_[o[i] : o[i + 1]], done[d[i] : d[i + 1]]
-        both = np.concatenate([mine, settled])
-        rows.append((i, _pack(probes[p[i] : p[i + 1]], width), _pack(own[mine], width), texts[both].tobytes(), places[both].tobytes()))
+    p, o, d = np.searchsorted(part_of[probes], cuts), np.searchsorted(part_of[own[open_]], cuts), len(done) * cuts // parts
+    rows = []
+    for i in np.flatnonzero(np.diff(p) + np.diff(d)).tolist():
+        sent, mine = probes[p[i] : p[i + 1]], open_[o[i] : o[i + 1]]
+        both = np.concatenate([mine, done[d[i] : d[i + 1]]])
+        packed = (_pack(runs[x], checks[x], width) for x in (sent, own[mine]))
+        rows.append((i, *packed, texts[both].tobytes(), places[both].tobytes()))
     columns = list(zip(*rows, strict=True))
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["part", "probes", "own", "texts", "places"])
 
 
 def _sender(runs_of, parts: int, width: int):
-    """Applies ``runs_of`` (block -> probes, own, texts, places) to whole partitions."""
+    """Applies ``runs_of`` (block -> runs, checks, own, texts, places) to whole partitions."""
+    enough = max(BATCH_RUNS, PART_RUNS * parts)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -79,7 +99,7 @@ def _sender(runs_of, parts: int, width: int):
             for block in blocks(batch, "text"):
                 held.append(runs_of(block))
                 size += len(held[-1][0])
-                if size >= BATCH_RUNS:
+                if size >= enough:
                     yield _send(*map(np.concatenate, zip(*held, strict=True)), parts, width)
                     held, size = [], 0
         if size:
@@ -93,15 +113,17 @@ def _receiver(width: int):
     by partition number; one number's rows are held at a time."""
 
     def settle(rows: list[dict]) -> pa.RecordBatch:
-        probes = np.sort(_unpack([r["probes"] for r in rows], width))
-        texts, places = [], []
+        probes = sum(len(r["probes"]) for r in rows) // width
+        group, _ = _alike(*_unpack([r["probes"] for r in rows] + [r["own"] for r in rows], width))
+        again = np.bincount(group[:probes], minlength=len(group))[group[probes:]] > 1
+        texts, places, begin = [], [], 0
         for r in rows:
-            own = _unpack([r["own"]], width)
-            again = np.searchsorted(probes, own, "right") - np.searchsorted(probes, own) > 1
             text, place = np.frombuffer(r["texts"], np.int64), np.frombuffer(r["places"], np.int32)
-            found = np.append(again, np.ones(len(text) - len(own), bool))
+            end = begin + len(r["own"]) // width
+            found = np.append(again[begin:end], np.ones(len(text) - end + begin, bool))
             texts.append(text[found])
             places.append(place[found])
+            begin = end
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(texts)), pa.array(np.concatenate(places))], ["key", "place"])
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +157,7 @@ def _block_runs(window: int):
         at, runs, text = at[long], runs[long], text[long]
         place = at - words.first[text]
         own = place % size == 0
-        return runs, runs[own], block.column("key").to_numpy()[text[own]], (place[own] // size).astype(np.int32)
+        return runs, np.zeros(len(runs), np.uint32), own, block.column("key").to_numpy()[text[own]], (place[own] // size).astype(np.int32)
 
     return runs_of
 
@@ -161,7 +183,8 @@ def _window_runs(window: int):
         at, runs = words.runs(window)
         at, runs = at[near[at]], runs[near[at]]
         text = np.searchsorted(words.first, at, side="right") - 1
-        return runs, runs, block.column("key").to_numpy()[text], (at - words.first[text]).astype(np.int32)
+        checks = (run_hashes(mix(~words.hashes), window)[at] >> np.uint64(32)).astype(np.uint32)
+        return runs, checks, np.ones(len(at), bool), block.column("key").to_numpy()[text], (at - words.first[text]).astype(np.int32)
 
     return runs_of
 
@@ -216,9 +239,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """One row per document: its id, ``n_words``, ``n_removed``, the kept words joined by
     single spaces as ``text``, and their digest ``kept_sha256``."""
     texts = text_rows(docs, id_col, text_col).withColumn("key", F.xxhash64("doc_id", "text"))
-    anchors = materialize(_listed(_repeated(texts.select("key", "text"), _block_runs(window), 5)))
+    anchors = materialize(_listed(_repeated(texts.select("key", "text"), _block_runs(window), BLOCK_WIDTH)))
     near = join_lookup(texts.select("key", "text"), anchors, "key", how="inner")
-    windows = materialize(_listed(_repeated(near, _window_runs(window), 8)))
+    windows = materialize(_listed(_repeated(near, _window_runs(window), WINDOW_WIDTH)))
     kind = texts.schema["doc_id"].dataType.simpleString()
     return (
         join_lookup(texts, windows, "key")
