@@ -119,3 +119,29 @@ def test_stream_reads_a_table_stored_as_one_file_or_as_a_folder(spark, tmp_path)
     for form in ("many", "one"):
         got = ST.stream_page_count(ST.record_stream(spark, f"{folder}/{form}"), f"{folder}/{form}-out").first()
         assert (got.titles, got.n) == (4, 4), form
+
+
+@pytest.fixture(scope="module")
+def backlog(spark, tmp_path_factory):
+    """A table of nine files, with a block repeated in the last one."""
+    folder = str(tmp_path_factory.mktemp("backlog"))
+    for ids in ([1], [2], [3], [4], [5], [1], [2], [3], [5, 1]):
+        part = spark.createDataFrame([r for r in _rows() if r[0] in ids], SCHEMA)
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/page_records.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (ST.stream_parse_pages, "pages"),
+    ],
+)
+def test_a_backlog_of_many_files_takes_few_batches(spark, backlog, tmp_path, job, table):
+    """Each batch looks at what is stored, so one batch per file would cost the square of the files."""
+    got = rows_of(job(ST.record_stream(spark, backlog), f"{tmp_path}/many"))
+    batches = list((tmp_path / f"many/{table}").glob("batch_id=*"))
+    assert 1 < len(batches) <= ST.BACKLOG_BATCHES
+    _whole(spark).coalesce(1).write.parquet(f"{tmp_path}/page_records.parquet")
+    a, b = diff(got, rows_of(job(ST.record_stream(spark, str(tmp_path)), f"{tmp_path}/one")))
+    assert not a and not b

@@ -56,6 +56,12 @@ def normalize_title(raw: Column) -> Column:
     return F.translate(java_trim(raw), " ", "_")
 
 
+def page_title(text: Column) -> Column:
+    """Normalized title, empty if there is none. One search of the text, also where a filter on the
+    title is evaluated apart from it."""
+    return normalize_title(F.regexp_extract(text, r"(?s)<title>(.*?)</title>", 1))
+
+
 def body(text: Column) -> Column:
     """First ``<text`` … ``</text>`` span with attributes and tags; null if there is none.
 

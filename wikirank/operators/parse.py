@@ -24,7 +24,7 @@ def _complete(records: DataFrame) -> DataFrame:
 
 
 def _titled(df: DataFrame) -> DataFrame:
-    return df.where(F.col("title").isNotNull() & (F.col("title") != ""))
+    return df.where(F.col("title") != "")
 
 
 def parse_pages(records: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def parse_pages(records: DataFrame) -> DataFrame:
     text = T.kept_text(F.col("xml"))
     parsed = _complete(records).select(
         "record_id",
-        T.normalize_title(T.raw_title(text)).alias("title"),
+        T.page_title(text).alias("title"),
         T.body(text).alias("body"),
     )
     # Stored, so that its size is known: a short list is broadcast, a long one is not.
@@ -54,7 +54,7 @@ def _pages_with_raw_links(records: DataFrame) -> DataFrame:
     text = T.kept_text(F.col("xml"))
     parsed = (
         _complete(records)
-        .select("record_id", T.normalize_title(T.raw_title(text)).alias("title"), T.body(text).alias("_body"))
+        .select("record_id", T.page_title(text).alias("title"), T.body(text).alias("_body"))
         .select(
             "record_id",
             "title",
@@ -69,7 +69,7 @@ def titled_blocks(records: DataFrame) -> DataFrame:
     """``title, has_body`` of every kept block, repeats included: enough to count titles, and
     nothing has to be shuffled for it."""
     text = T.kept_text(F.col("xml"))
-    parsed = _complete(records).select(T.normalize_title(T.raw_title(text)).alias("title"), T.body(text).isNotNull().alias("has_body"))
+    parsed = _complete(records).select(T.page_title(text).alias("title"), T.body(text).isNotNull().alias("has_body"))
     return _titled(parsed)
 
 

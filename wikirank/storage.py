@@ -47,6 +47,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """How many files ``path`` holds: 1 for a file, 0 when there is none."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getFileCount()) if fs.exists(p) else 0
+
+
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first attempt folder under ``folder`` whose write committed, if any."""
     fs, _ = _fs_path(spark, folder)

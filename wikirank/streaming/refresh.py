@@ -14,6 +14,9 @@ micro-batch goes through ``foreachBatch``:
    revisions land in their day; the rankings are recomputed over everything and
    published as a new version (``results/batch_id=<id>``).
 
+A batch has to look at what is stored already, so a waiting backlog is taken in a bounded number of
+batches: the whole work then grows with the backlog, not with its square.
+
 Progress is checkpointed by Spark (``_checkpoint``), so a restarted stream resumes
 after the last committed batch. ``availableNow`` processes what is there and stops;
 any other trigger keeps the job running.
@@ -21,6 +24,7 @@ any other trigger keeps the job running.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -33,17 +37,22 @@ from ..operators import quality as Q
 from ..operators import reports as REP
 from ..plans import corpus as C
 from ..sources.records import PAGE_RECORDS_SCHEMA
-from ..storage import join_side, committed_children, path_exists
+from ..storage import committed_children, file_count, join_side, materialize, path_exists
+
+#: Most micro-batches that the files waiting at the start of a stream are taken in.
+BACKLOG_BATCHES = 4
 
 
 def record_stream(spark: SparkSession, folder: str, name: str = "page_records.parquet", files_per_batch: int = 1) -> DataFrame:
     """Stream the loader's table ``name`` in ``folder``, one file or a folder of part files,
-    in arrival order, ``files_per_batch`` files per micro-batch."""
+    in arrival order, ``files_per_batch`` files per micro-batch, or more if the files that are there
+    would take over ``BACKLOG_BATCHES`` batches."""
     # A plain path must be a folder for a stream; a pattern may also match a single file.
     pattern = f"{name[:-1]}[{name[-1]}]"
+    waiting = file_count(spark, f"{folder}/{name}")
     return (
         spark.readStream.schema(PAGE_RECORDS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", max(files_per_batch, math.ceil(waiting / BACKLOG_BATCHES)))
         .parquet(f"{folder}/{pattern}")
     )
 
@@ -73,6 +82,10 @@ class BatchTable:
         """Whether the batch has been committed."""
         return batch_id in self._committed()
 
+    def is_empty(self) -> bool:
+        """Whether no batch has been committed."""
+        return not self._committed()
+
     def append(self, df: DataFrame, batch_id: int) -> None:
         if self.holds(batch_id):
             return
@@ -114,11 +127,14 @@ def run(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], Non
     return writer.start()
 
 
-def unseen(table: BatchTable, rows: DataFrame) -> DataFrame:
-    """Rows of ``rows`` whose record_id the table does not hold yet. Only the stored ids
-    that occur in this batch are looked up."""
-    ids = join_side(rows.select("record_id").distinct())
-    known = table.read().select("record_id").join(ids, "record_id", "left_semi")
+def unseen(table: BatchTable, rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """Those of ``rows``, parsed from ``batch``, whose record_id the table does not hold yet. Only the
+    stored ids that occur in the batch are looked up. They are stored, so that their size is known:
+    a few repeats are broadcast, and the parsed rows are not shuffled for them."""
+    if table.is_empty():
+        return rows
+    ids = join_side(batch.select("record_id").distinct())
+    known = materialize(table.read().select("record_id").join(ids, "record_id", "left_semi"))
     return rows.join(known, "record_id", "left_anti")
 
 
@@ -133,8 +149,8 @@ def stream_parse_pages(stream: DataFrame, folder: str, **kw) -> DataFrame:
     held = BatchTable(spark, f"{folder}/quarantine", "record_id bigint, dump_name string, reason string, xml string")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        pages.append(unseen(pages, P.parse_pages(batch)), batch_id)
-        held.append(unseen(held, Q.record_quarantine(batch)), batch_id)
+        pages.append(unseen(pages, P.parse_pages(batch), batch), batch_id)
+        held.append(unseen(held, Q.record_quarantine(batch), batch), batch_id)
 
     run(stream, folder, on_batch, **kw)
     return pages.read().drop("batch_id")
@@ -165,7 +181,7 @@ class Incremental:
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's unseen records; returns them (``LINK_RECORD_SCHEMA``)."""
-        self.records.append(unseen(self.records, P.link_records(batch)), batch_id)
+        self.records.append(unseen(self.records, P.link_records(batch), batch), batch_id)
         stored = self.records.read().where(F.col("batch_id") == batch_id).drop("batch_id")
         self.titles.append(stored.groupBy("title").agg(F.bool_or("has_body").alias("has_body")), batch_id)
         return stored
@@ -287,7 +303,7 @@ def stream_revisions_per_day(stream: DataFrame, folder: str, **kw) -> DataFrame:
     days = BatchTable(spark, f"{folder}/days", "day date, records bigint, titles bigint")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        revs.append(unseen(revs, Q.revisions(batch)), batch_id)
+        revs.append(unseen(revs, Q.revisions(batch), batch), batch_id)
         stored = revs.read()
         fresh = stored.where(F.col("batch_id") == batch_id)
         touched = join_side(Q.revisions_per_day(fresh).select("day"))
