@@ -137,6 +137,7 @@ def backlog(spark, tmp_path_factory):
         (ST.stream_parse_pages, "pages"),
         (ST.stream_rank_refresh, "results"),
         (ST.stream_outlink_graph, "lists"),
+        (ST.stream_wanted_pages, "wanted"),
     ],
 )
 def test_a_backlog_of_many_files_takes_few_batches(spark, backlog, tmp_path, job, table):
