@@ -279,7 +279,7 @@ def stream_page_count(stream: DataFrame, folder: str, **kw) -> DataFrame:
     out = BatchTable(spark, f"{folder}/results", "titles bigint, n bigint")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        per_title = P.link_records(batch).groupBy("title").agg(F.bool_or("has_body").alias("has_body"))
+        per_title = P.titled_blocks(batch).groupBy("title").agg(F.bool_or("has_body").alias("has_body"))
         titles.append(per_title, batch_id)
         merged = titles.read().groupBy("title").agg(F.bool_or("has_body").alias("has_body"))
         out.append(
