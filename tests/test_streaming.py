@@ -139,6 +139,7 @@ def backlog(spark, tmp_path_factory):
         (ST.stream_outlink_graph, "lists"),
         (ST.stream_wanted_pages, "wanted"),
         (ST.stream_page_count, "results"),
+        (ST.stream_revisions_per_day, "days"),
     ],
 )
 def test_a_backlog_of_many_files_takes_few_batches(spark, backlog, tmp_path, job, table):

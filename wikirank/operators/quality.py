@@ -22,11 +22,6 @@ def _upto_revision_end(text):
     return F.substring_index(text, "</revision>", 1)
 
 
-def _first_group(c, pattern: str):
-    """Group 1 of the first match, null when there is none."""
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
-
-
 def _row_checks(records: DataFrame, *carry: str) -> DataFrame:
     text = T.kept_text(F.col("xml"))
     raw = T.raw_title(text)
@@ -129,12 +124,13 @@ def _revisions(records: DataFrame, *extra: Column) -> DataFrame:
     revision = _upto_revision_end(text)
     parsed = records.where(F.instr(F.col("xml"), T.PAGE_END) > 0).select(
         "record_id",
-        T.normalize_title(T.raw_title(text)).alias("title"),
-        F.try_to_timestamp(_first_group(revision, _REVISION_TIME), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).alias("revision_time"),
-        _first_group(revision, _REVISION_ID).try_cast("bigint").alias("revision_id"),
+        T.page_title(text).alias("title"),
+        # Without a match the text is empty, which is neither a time nor a number.
+        F.try_to_timestamp(F.regexp_extract(revision, _REVISION_TIME, 1), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).alias("revision_time"),
+        F.regexp_extract(revision, _REVISION_ID, 1).try_cast("bigint").alias("revision_id"),
         *extra,
     )
-    return parsed.where(F.col("title").isNotNull() & (F.col("title") != ""))
+    return parsed.where(F.col("title") != "")
 
 
 def revisions(records: DataFrame) -> DataFrame:
