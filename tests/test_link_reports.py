@@ -129,3 +129,15 @@ def test_two_hop_reach(spark, monkeypatch):
         monkeypatch.setattr(two_hop, "PIECE", piece)
         assert dict(rows_of(two_hop.count_two_hop_reach(table, links, few))) == want
     assert rows_of(two_hop.count_two_hop_reach(table.limit(0), links.limit(0))) == []
+
+
+def test_two_hop_reach_through_one_hub_copies_no_hub(spark):
+    """Pages with many paths only through a hub are counted from their other paths."""
+    edges = [(v, 1) for v in range(2, 200)] + [(1, v) for v in range(2, 300)] + [(v, v + 150) for v in range(2, 200)]
+    ahead: dict[int, set] = {}
+    for a, b in edges:
+        ahead.setdefault(a, set()).add(b)
+    counted, many = two_hop._split(spark.createDataFrame(edges, "src bigint, dst bigint"), 10)
+    want = {v: len((to | set().union(*(ahead.get(u, set()) for u in to))) - {v}) for v, to in ahead.items()}
+    assert {r.src for r in many.collect()} == {1}
+    assert dict(rows_of(counted)) == {v: n for v, n in want.items() if v != 1}

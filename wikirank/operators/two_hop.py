@@ -1,8 +1,9 @@
 """How many other titles each page reaches in one or two link steps, counted or estimated.
 
 Listing every path through a hub takes its links in times its links out. Pages with few paths are
-counted from their paths; those are at most ``FEW`` per page. For the others each page's targets
-are put together once and travel as a whole to the pages that link to it:
+counted from their paths; those are at most ``FEW`` per page. So are pages that have many only through one
+hub: the hub's targets are known by their number, and only paths that lead elsewhere are listed. For the
+others each page's targets are put together once and travel as a whole to the pages that link to it:
 
 * *Counted*: titles are numbered with the most linked ones first, and a page's targets are cut into
   buckets of numbers. A bucket travels as a short list or, when full enough, as a bitmap, so a link
@@ -34,18 +35,40 @@ PIECE = 4096
 
 
 def _split(links: DataFrame, few: int) -> tuple[DataFrame, DataFrame]:
-    """``src, reach`` of the pages with few paths, and the links of the others."""
+    """``src, reach`` of the pages with few paths, and the links of the others. Paths through a page's
+    base, its target with the most links, do not count where all of them would be too many."""
     # Rebalanced, so that both sides are shuffled for the joins and a hub can be split.
     degrees = links.groupBy(F.col("src").alias("dst")).agg(F.count(F.lit(1)).alias("degree"))
-    onward = links.join(degrees.hint("rebalance"), "dst", "left")
-    paths = onward.groupBy("src").agg(F.sum(F.coalesce("degree", F.lit(0)) + 1).alias("paths"), F.count(F.lit(1)).alias("targets"))
-    paths = materialize(paths)
-    near = links.join(paths.where(F.col("paths") <= few).select("src").hint("rebalance"), "src")
+    onward = links.join(degrees.hint("rebalance"), "dst", "left").withColumn("degree", F.coalesce("degree", F.lit(0)))
+    paths = onward.groupBy("src").agg(
+        F.sum(F.col("degree") + 1).alias("paths"), F.count(F.lit(1)).alias("targets"), F.max(F.struct("degree", "dst")).alias("b")
+    )
+    based = F.col("paths") > few
+    # A page without a base has the number 0, which no title has.
+    pages = materialize(paths.select(
+        "src",
+        "targets",
+        F.when(based, F.col("b.dst")).otherwise(0).alias("base"),
+        F.when(based, F.col("b.degree") + 1).otherwise(0).alias("held"),
+        "paths",
+    ))
+    light = F.col("paths") - F.col("held") <= few
+    near = links.join(pages.where(light).select("src", "base").hint("rebalance"), "src").where(F.col("dst") != F.col("base"))
+
+    # What a target adds to a base is found once for all pages that have both, and travels as a list.
     after = links.select(F.col("src").alias("dst"), F.col("dst").alias("end"))
-    ends = near.join(after.hint("rebalance"), "dst").where(F.col("end") != F.col("src")).select("src", "end")
-    ends = ends.unionByName(near.select("src", F.col("dst").alias("end"))).distinct()
-    many = links.join(paths.where(F.col("paths") > few).select("src", "targets").hint("rebalance"), "src")
-    return ends.groupBy("src").agg(F.count(F.lit(1)).alias("reach")), many
+    both = near.select("dst", "base").distinct()
+    ends = both.join(after.hint("rebalance"), "dst").unionByName(both.withColumn("end", F.col("dst"))).where(F.col("end") != F.col("base"))
+    new = ends.join(links.select(F.col("src").alias("base"), F.col("dst").alias("end")).hint("rebalance"), ["base", "end"], "left_anti")
+    lists = materialize(new.groupBy("dst", "base").agg(F.collect_list("end").alias("ends")))
+    met = near.join(lists.hint("rebalance"), ["dst", "base"]).select("src", "ends").repartition("src")
+    met = met.select("src", F.explode("ends").alias("end")).where(F.col("end") != F.col("src")).distinct()
+    added = met.groupBy("src").agg(F.count(F.lit(1)).alias("added"))
+    back = links.select(F.col("src").alias("base"), F.col("dst").alias("src"), F.lit(1).alias("itself"))
+    counted = pages.where(light).join(back.hint("rebalance"), ["base", "src"], "left").join(added, "src", "left")
+    reach = F.col("held") + F.coalesce("added", F.lit(0)) - F.coalesce("itself", F.lit(0))
+    many = links.join(pages.where(~light).select("src", "targets").hint("rebalance"), "src")
+    return counted.select("src", reach.alias("reach")), many
 
 
 def _linked_back(near: DataFrame, links: DataFrame) -> DataFrame:
