@@ -141,3 +141,11 @@ def test_two_hop_reach_through_one_hub_copies_no_hub(spark):
     want = {v: len((to | set().union(*(ahead.get(u, set()) for u in to))) - {v}) for v, to in ahead.items()}
     assert {r.src for r in many.collect()} == {1}
     assert dict(rows_of(counted)) == {v: n for v, n in want.items() if v != 1}
+
+
+def test_estimated_reach_through_one_hub_is_exact(spark):
+    names = [f"v{i:03d}" for i in range(300)]
+    edges = [(v, "v000") for v in names[1:200]] + [("v000", v) for v in names[1:]]
+    table, links = spark.createDataFrame([(v,) for v in names], "title string"), spark.createDataFrame(edges, "src string, dst string")
+    got = dict(rows_of(two_hop.estimate_two_hop_reach(table, links, 10)))
+    assert {got[v] for v in names[1:200]} == {299} and {got[v] for v in names[200:]} == {0}
