@@ -67,3 +67,11 @@ def test_repaired_links_equal_two_separate_runs(spark):
         assert {t: r[column] for t, r in got.items()} == {t: degrees[t] for t in got}
     assert all(r.in_edges_after >= r.in_edges_before for r in got.values())
     assert any(r.in_edges_after > r.in_edges_before for r in got.values())
+
+
+def test_repaired_links_are_shuffled_as_numbers(spark, monkeypatch):
+    old, _, _ = ranks_by_round(spark, [page("A", "[[B]]"), page("B", "[[A#Part]]")], rounds=(1,))
+    types, rank = [], SN.rank_versions
+    monkeypatch.setattr(SN, "rank_versions", lambda links, *a: types.extend(t for _, t in links.dtypes) or rank(links, *a))
+    assert {r.title: r.in_edges_after for r in SN.rank_repaired_links(old, rounds=1).collect()} == {"A": 1, "B": 1}
+    assert types and "string" not in types

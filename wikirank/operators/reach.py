@@ -30,13 +30,14 @@ MAX_ROUNDS = 100_000
 
 
 def number_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``title, id`` for each title, in title order, and the distinct edges as ``src, dst`` of ids."""
+    """``title, id`` for each title, in title order, and the edges with the ids in ``src`` and ``dst``."""
     titles = materialize(number_rows(vertices.select("title"), [F.col("title")], name="id"))
     # Rebalanced, so that both sides are shuffled for the join and a hub can be split.
     ids = titles.hint("rebalance")
-    by_source = edges.select("src", "dst").join(ids.select(F.col("title").alias("src"), F.col("id").alias("a")), "src")
+    carried = [c for c in edges.columns if c not in ("src", "dst")]
+    by_source = edges.join(ids.select(F.col("title").alias("src"), F.col("id").alias("a")), "src")
     by_target = by_source.join(ids.select(F.col("title").alias("dst"), F.col("id").alias("b")), "dst")
-    return titles, materialize(by_target.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return titles, materialize(by_target.select(F.col("a").alias("src"), F.col("b").alias("dst"), *carried))
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

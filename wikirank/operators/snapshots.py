@@ -23,6 +23,7 @@ from .fixes import fixable_red_links
 from .graph import LinkGraph
 from .quality import newest_revision
 from .rank import DAMPING, REPORT_FACTOR, ROUNDS, rank_order
+from .reach import number_graph
 
 ENDLESS = 1 << 30
 
@@ -123,12 +124,15 @@ def rank_repaired_links(graph: LinkGraph, rounds: int = ROUNDS) -> DataFrame:
     mended = mended.where((F.col("dst") != F.col("src")) & ~F.array_contains("links", F.col("dst")))
     added = mended.select("record_id", "src", "dst").distinct().groupBy("src", "dst").agg(F.count(F.lit(1)).alias("edges"))
     held = graph.edges.withColumn("since", F.lit(0)).unionByName(added.withColumn("since", F.lit(1)))
-    pages = graph.pages.select("title", F.lit(0).alias("since"), F.lit(2).alias("until"))
-    ranks = rank_versions(materialize(held.withColumn("until", F.lit(2))), pages, [0, 1], rounds)
+    # Every round shuffles the links, so titles are numbers there.
+    titles, links = number_graph(graph.titles, held.withColumn("until", F.lit(2)))
+    pages = titles.join(graph.pages.select("title"), "title", "left_semi").select(F.col("id").alias("title"), F.lit(0).alias("since"), F.lit(2).alias("until"))
+    ranks = rank_versions(links, pages, [0, 1], rounds)
     before, after = F.col("version") == 0, F.col("version") == 1
-    return ranks.groupBy("title").agg(
+    found = ranks.groupBy(F.col("title").alias("id")).agg(
         F.coalesce(F.max(F.when(before, F.col("in_edges"))), F.lit(0)).alias("in_edges_before"),
         F.max(F.when(after, F.col("in_edges"))).alias("in_edges_after"),
         F.max(F.when(before, F.col("rank"))).alias("rank_before"),
         F.max(F.when(after, F.col("rank"))).alias("rank_after"),
     )
+    return titles.join(found, "id").drop("id")
