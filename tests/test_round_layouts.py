@@ -57,3 +57,11 @@ def test_bucketed_join_has_no_edge_exchange(spark, graph, tmp_folder):
     finally:
         inputs.drop()
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_many_rounds_send_few_ranks_through_the_driver(graph, monkeypatch):
+    limits = []
+    prepare = R.prepare_rounds
+    monkeypatch.setattr(R, "prepare_rounds", lambda *a, **layout: limits.append(layout["broadcast_limit"]) or prepare(*a, **layout))
+    R.rank_until_stable(graph, graph.page_count(), tolerance=1.0)
+    assert limits[0] * 200 <= RD.BROADCAST_RANKS * R.ROUNDS
