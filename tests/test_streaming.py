@@ -150,3 +150,21 @@ def test_a_backlog_of_many_files_takes_few_batches(spark, backlog, tmp_path, job
     _whole(spark).coalesce(1).write.parquet(f"{tmp_path}/page_records.parquet")
     a, b = diff(got, rows_of(job(ST.record_stream(spark, str(tmp_path)), f"{tmp_path}/one")))
     assert not a and not b
+
+
+def _batch_rows(spark, path, *cols):
+    """Rows of the table at ``path``, by batch."""
+    found: dict[int, list[tuple]] = {}
+    for row in spark.read.parquet(path).select("batch_id", *cols).collect():
+        found.setdefault(row[0], []).append(tuple(row)[1:])
+    return {batch: sorted(rows) for batch, rows in found.items()}
+
+
+def test_a_list_is_not_written_again_for_a_title_that_was_known(spark, fed):
+    """Made-up blocks: "C" and "Late" arrive after "A" and "B", which are known by then."""
+    ST.stream_outlink_graph(_stream(spark, fed), f"{fed}/out")
+    got = _batch_rows(spark, f"{fed}/out/lists", "title", "outlinks")
+    assert got[0] == [("A", [])]
+    assert got[1] == [("A", ["B"]), ("B", ["A"])]
+    assert [(t, sorted(links)) for t, links in got[2]] == [("C", ["A", "B"])]
+    assert got[3] == [("A", ["Late"]), ("B", ["Late"]), ("Late", ["A"])]

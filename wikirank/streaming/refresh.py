@@ -7,12 +7,12 @@ micro-batch goes through ``foreachBatch``:
    A batch that is replayed after a restart finds its committed folder and writes
    nothing again; readers de-duplicate by ``record_id``, so repeated or late copies of
    a block, in any batch, count once;
-2. the job's result is brought up to date over everything seen so far: out-link lists
-   and red-link counts are recomputed for the keys the batch touches and upserted
-   (read back as the newest row per key), so links whose target arrives later turn
-   from red into edges, and counts of the days a batch touches are recounted, so late
-   revisions land in their day; the rankings are recomputed over everything and
-   published as a new version (``results/batch_id=<id>``).
+2. the job's result is brought up to date over everything seen so far. A link is
+   looked up once, when it arrives; links that are red then are kept, and the titles a later
+   batch brings turn theirs into edges. Targets are added to out-link lists, counts of red
+   targets and days are renewed for the keys a batch touches and upserted (read back as the
+   newest row per key), so late revisions land in their day; the rankings are recomputed over
+   everything and published as a new version (``results/batch_id=<id>``).
 
 A batch has to look at what is stored already, so a waiting backlog is taken in a bounded number of
 batches: the whole work then grows with the backlog, not with its square.
@@ -170,29 +170,36 @@ def _graph_refresh(stream: DataFrame, folder: str, publish: Callable[[G.LinkGrap
 
 
 class Incremental:
-    """Records seen so far plus their titles, appended once per record_id: a batch
-    appends only records whose id has not been stored yet (a repeat arriving in a later
-    batch adds nothing), with per-batch title summaries beside them."""
+    """Records seen so far, appended once per record_id: a batch appends only records whose id has
+    not been stored yet (a repeat arriving in a later batch adds nothing). Their titles can be
+    stored beside them, each with the batch that brought it first."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.records = BatchTable(spark, f"{folder}/records", LINK_RECORD_SCHEMA)
-        self.titles = BatchTable(spark, f"{folder}/titles", "title string, has_body boolean")
+        self.titles = BatchTable(spark, f"{folder}/new-titles", "title string")
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's unseen records; returns them (``LINK_RECORD_SCHEMA``)."""
         self.records.append(unseen(self.records, P.link_records(batch), batch), batch_id)
-        stored = self.records.read().where(F.col("batch_id") == batch_id).drop("batch_id")
-        self.titles.append(stored.groupBy("title").agg(F.bool_or("has_body").alias("has_body")), batch_id)
-        return stored
+        return self.records.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def add_titles(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """Store the titles of the batch's records ``fresh`` that no earlier batch held; returns them
+        (``title``)."""
+        titles = fresh.select("title").distinct()
+        if not self.titles.is_empty():
+            titles = titles.join(self.titles.read().select("title"), "title", "left_anti")
+        self.titles.append(titles, batch_id)
+        return self.titles.read().where(F.col("batch_id") == batch_id).select("title")
 
     def all_records(self) -> DataFrame:
         """Every stored record; each record_id is stored once, so no de-duplication."""
         return self.records.read().drop("batch_id")
 
     def all_titles(self) -> DataFrame:
-        """``title, has_body`` over everything seen."""
-        return self.titles.read().groupBy("title").agg(F.bool_or("has_body").alias("has_body"))
+        """``title`` of everything seen, each once."""
+        return self.titles.read().select("title")
 
 
 def _latest_per_key(table: BatchTable, key: str) -> DataFrame:
@@ -208,36 +215,32 @@ def _links_of(recs: DataFrame) -> DataFrame:
 
 
 def stream_outlink_graph(stream: DataFrame, folder: str, **kw) -> DataFrame:
-    """Out-link lists of everything seen so far (``title, outlinks``), upserted per
-    batch for the pages whose list can have changed: sources of new records and
-    sources linking to a title that just arrived (a red link turning into an edge)."""
+    """Out-link lists of everything seen so far (``title, outlinks``). Each batch upserts the pages
+    it brings targets for: those of new records, and those of red links whose target just arrived.
+    A page's row holds only what the batch adds, so no list is written again; readers merge the rows."""
     spark = stream.sparkSession
     seen = Incremental(spark, folder)
-    lists = BatchTable(spark, f"{folder}/lists", "title string, outlinks array<string>")
+    lists = BatchTable(spark, f"{folder}/lists", "title string, outlinks array<string>, red array<string>")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = seen.add(batch, batch_id)
-        everything = seen.all_records()
-        arrived = join_side(fresh.select(F.col("title").alias("dst")).distinct())
-        touched = _links_of(everything).join(arrived, "dst", "left_semi").select(F.col("src").alias("title"))
-        affected = join_side(
-            fresh.where(F.col("has_body")).select("title").unionByName(touched).distinct()
-        )
-        titles = seen.all_titles()
-        pages = titles.where(F.col("has_body")).select("title").join(affected, "title", "left_semi")
-        edges = (
-            _links_of(everything.join(affected, "title", "left_semi"))
-            .join(titles.select(F.col("title").alias("dst")), "dst", "left_semi")
-            .groupBy(F.col("src").alias("title"))
-            .agg(F.array_sort(F.collect_list("dst")).alias("_l"))
+        arrived = seen.add_titles(fresh, batch_id).withColumnRenamed("title", "dst")
+        known = seen.all_titles().select(F.col("title").alias("dst"), F.lit(True).alias("_known"))
+        links = _links_of(fresh).join(join_side(known), "dst", "left").select("src", "dst", F.col("_known").isNull().alias("is_red"))
+        red = lists.read().select(F.col("title").alias("src"), F.explode("red").alias("dst"))
+        mended = red.join(join_side(arrived), "dst", "left_semi").select("src", "dst", F.lit(False).alias("is_red"))
+        # Pages without links have a list too.
+        pages = fresh.where(F.col("has_body")).select(
+            F.col("title").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(False).alias("is_red")
         )
-        upd = pages.join(edges, "title", "left").select(
-            "title", F.coalesce(F.col("_l"), F.array().cast("array<string>")).alias("outlinks")
+        upd = links.unionByName(mended).unionByName(pages).groupBy(F.col("src").alias("title")).agg(
+            F.collect_list(F.when(~F.col("is_red"), F.col("dst"))).alias("outlinks"),
+            F.collect_list(F.when(F.col("is_red"), F.col("dst"))).alias("red"),
         )
         lists.append(upd, batch_id)
 
     run(stream, folder, on_batch, **kw)
-    return _latest_per_key(lists, "title")
+    return lists.read().groupBy("title").agg(F.array_sort(F.flatten(F.collect_list("outlinks"))).alias("outlinks"))
 
 
 def stream_wanted_pages(stream: DataFrame, folder: str, **kw) -> DataFrame:
@@ -251,6 +254,7 @@ def stream_wanted_pages(stream: DataFrame, folder: str, **kw) -> DataFrame:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = seen.add(batch, batch_id)
+        seen.add_titles(fresh, batch_id)
         targets = _links_of(fresh).select(F.col("dst").alias("title")).unionByName(fresh.select("title"))
         affected = join_side(targets.distinct())
         titles = seen.all_titles().select("title", F.lit(True).alias("_t"))
