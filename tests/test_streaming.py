@@ -168,3 +168,12 @@ def test_a_list_is_not_written_again_for_a_title_that_was_known(spark, fed):
     assert got[1] == [("A", ["B"]), ("B", ["A"])]
     assert [(t, sorted(links)) for t, links in got[2]] == [("C", ["A", "B"])]
     assert got[3] == [("A", ["Late"]), ("B", ["Late"]), ("Late", ["A"])]
+
+
+def test_links_to_known_titles_are_not_counted_again(spark, fed):
+    """Only red targets of a batch's links, and titles it brings first, are written."""
+    ST.stream_wanted_pages(_stream(spark, fed), f"{fed}/w")
+    got = _batch_rows(spark, f"{fed}/w/wanted", "title", "referring_pages", "is_red")
+    assert got[1] == [("B", 0, False), ("Late", 2, True)]
+    assert got[2] == [("C", 0, False), ("Missing", 2, True)]
+    assert got[3] == [("Late", 0, False)]

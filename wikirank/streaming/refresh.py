@@ -246,29 +246,28 @@ def stream_outlink_graph(stream: DataFrame, folder: str, **kw) -> DataFrame:
 def stream_wanted_pages(stream: DataFrame, folder: str, **kw) -> DataFrame:
     """Red-link targets of everything seen so far with their demand
     (``title, referring_pages, referring_records``), upserted per batch for the targets
-    a batch touches: targets of new links, and titles that just arrived, which stop
-    being red."""
+    a batch touches: red targets of new links, and titles that just arrived, which stop
+    being red. Links to a known title never count again, so only red ones are kept."""
     spark = stream.sparkSession
     seen = Incremental(spark, folder)
+    red = BatchTable(spark, f"{folder}/red-links", "src string, dst string")
     counts = BatchTable(spark, f"{folder}/wanted", "title string, referring_pages bigint, referring_records bigint, is_red boolean")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = seen.add(batch, batch_id)
-        seen.add_titles(fresh, batch_id)
-        targets = _links_of(fresh).select(F.col("dst").alias("title")).unionByName(fresh.select("title"))
-        affected = join_side(targets.distinct())
-        titles = seen.all_titles().select("title", F.lit(True).alias("_t"))
-        links = _links_of(seen.all_records()).join(affected.select(F.col("title").alias("dst")), "dst", "left_semi")
-        per_target = links.groupBy(F.col("dst").alias("title")).agg(
-            F.count_distinct("src").alias("referring_pages"), F.count(F.lit(1)).alias("referring_records")
+        arrived = seen.add_titles(fresh, batch_id)
+        known = join_side(seen.all_titles().withColumnRenamed("title", "dst"))
+        red.append(_links_of(fresh).join(known, "dst", "left_anti").select("src", "dst"), batch_id)
+        links = red.read()
+        touched = join_side(links.where(F.col("batch_id") == batch_id).select("dst").distinct())
+        wanted = links.join(touched, "dst", "left_semi").groupBy(F.col("dst").alias("title")).agg(
+            F.count_distinct("src").alias("referring_pages"),
+            F.count(F.lit(1)).alias("referring_records"),
+            F.lit(True).alias("is_red"),
         )
-        upd = affected.join(per_target, "title", "left").join(titles, "title", "left").select(
-            "title",
-            F.coalesce(F.col("referring_pages"), F.lit(0)).cast("bigint").alias("referring_pages"),
-            F.coalesce(F.col("referring_records"), F.lit(0)).cast("bigint").alias("referring_records"),
-            (F.col("_t").isNull() & F.col("referring_pages").isNotNull()).alias("is_red"),
-        )
-        counts.append(upd, batch_id)
+        none = F.lit(0).cast("bigint")
+        found = arrived.select("title", none.alias("referring_pages"), none.alias("referring_records"), F.lit(False).alias("is_red"))
+        counts.append(wanted.unionByName(found), batch_id)
 
     run(stream, folder, on_batch, **kw)
     current = _latest_per_key(counts, "title")
