@@ -177,3 +177,27 @@ def test_links_to_known_titles_are_not_counted_again(spark, fed):
     assert got[1] == [("B", 0, False), ("Late", 2, True)]
     assert got[2] == [("C", 0, False), ("Missing", 2, True)]
     assert got[3] == [("Late", 0, False)]
+
+
+def test_a_refresh_adds_to_the_lists_and_publishes_them_whole(spark, fed, tmp_path):
+    """Each batch stores only the links it brings or mends, as titles and as their numbers; what it
+    publishes covers everything seen."""
+    ST.stream_rank_refresh(_stream(spark, fed), f"{fed}/r")
+    names = {r.id: r.title for r in spark.read.parquet(f"{fed}/r/titles").collect()}
+    assert sorted(names.values()) == ["A", "B", "C", "Late"]
+    got = _batch_rows(spark, f"{fed}/r/lists", "title", "id", "outlinks", "targets")
+    assert {b: [(t, sorted(links)) for t, _, links, _ in rows] for b, rows in got.items()} == {
+        0: [("A", [])],
+        1: [("A", ["B"]), ("B", ["A"])],
+        2: [("C", ["A", "B"])],
+        3: [("A", ["Late"]), ("B", ["Late"]), ("Late", ["A"])],
+    }
+    for title, number, links, targets in (row for rows in got.values() for row in rows):
+        assert names[number] == title and sorted(names[t] for t in targets) == sorted(links)
+
+    def published(batch):
+        parts = sorted((tmp_path / f"r/published/batch_id={batch}").glob("attempt-*/outlinks/part-*"))
+        return [line for part in parts for line in part.read_text().splitlines()]
+
+    assert published(1) == ["A\t B", "B\t A"]
+    assert published(3) == ["A\t B\tLate", "B\t A\tLate", "C\t A\tB", "Late\t A"]

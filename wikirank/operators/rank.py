@@ -87,14 +87,32 @@ def iterate_ranks(
     the next round no longer needs it (snapshots are kept). ``layout`` options go to
     :func:`~wikirank.operators.rounds.prepare`.
     """
-    wanted = set(snapshots)
-    out: dict[int, DataFrame] = {}
-    spark = graph.vertices.sparkSession
     if n == 0:
-        empty = spark.createDataFrame([], RANK_SCHEMA)
-        return {k: empty for k in wanted if start_round <= k <= rounds}
-    inputs = prepare_rounds(graph.weighted_edges(), graph.ranked, **layout)
+        empty = graph.vertices.sparkSession.createDataFrame([], RANK_SCHEMA)
+        return {k: empty for k in set(snapshots) if start_round <= k <= rounds}
     ranks = start if start is not None else initial_ranks(graph, n)
+    return rank_links(graph.weighted_edges(), graph.ranked, ranks, n, rounds, snapshots, damping, start_round, state_dir, **layout)
+
+
+def rank_links(
+    weighted_edges: DataFrame,
+    ranked: DataFrame,
+    ranks: DataFrame,
+    n: int,
+    rounds: int = ROUNDS,
+    snapshots: Iterable[int] = SNAPSHOTS,
+    damping: float = DAMPING,
+    start_round: int = 0,
+    state_dir: str | None = None,
+    **layout,
+) -> dict[int, DataFrame]:
+    """:func:`iterate_ranks` from E with out-degrees (``src, dst, edges, out_degree``), U (``title``) and
+    the ranks to start from (``title, rank``). Numbers can stand for the titles; rounds then move less."""
+    wanted = set(snapshots)
+    out: dict[int, DataFrame] = {}
+    spark = ranked.sparkSession
+    schema = ranks.select("title", "rank").schema
+    inputs = prepare_rounds(weighted_edges, ranked, **layout)
     if start_round in wanted:
         out[start_round] = ranks
     ranks_table: str | None = None
@@ -111,7 +129,7 @@ def iterate_ranks(
                     else new_folder(spark, "round")
                 )
                 ranks_table = inputs.save_ranks(inputs.step(ranks_table, ranks, n, damping), folder)
-                ranks = spark.read.schema(RANK_SCHEMA).parquet(folder)
+                ranks = spark.read.schema(schema).parquet(folder)
                 if not state_dir:
                     if scratch:
                         remove_own_folder(spark, scratch)

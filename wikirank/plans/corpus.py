@@ -94,9 +94,14 @@ def rank_graph(
         state_dir=f"{out_dir}/state",
     )
     reports = {k: report(snaps[k], stage.n, factor) for k in sorted(snaps)}
-    publish_results(stage.adjacency, stage.n, reports, out_dir, single_file=single_file)
-    spark = graph.vertices.sparkSession
-    out = spark.createDataFrame([], "iteration int, title string, rank double, position bigint")
+    return publish_reports(stage.adjacency, stage.n, reports, out_dir, single_file)
+
+
+def publish_reports(adjacency: DataFrame, n: int, reports: dict[int, DataFrame], out_dir: str, single_file: bool = False) -> DataFrame:
+    """Publish the results (:func:`publish_results`) and return the reports as one table:
+    ``iteration, title, rank, position``."""
+    publish_results(adjacency, n, reports, out_dir, single_file=single_file)
+    out = adjacency.sparkSession.createDataFrame([], "iteration int, title string, rank double, position bigint")
     for k, rep in reports.items():
         out = out.unionByName(rep.select(F.lit(k).cast("int").alias("iteration"), "title", "rank", "position"))
     return out

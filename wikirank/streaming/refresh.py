@@ -31,10 +31,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import graph as G
+from ..functions.order import number_rows
 from ..operators import parse as P
 from ..operators import quality as Q
-from ..operators import reports as REP
+from ..operators import rank as R
 from ..plans import corpus as C
 from ..sources.records import PAGE_RECORDS_SCHEMA
 from ..storage import committed_children, file_count, join_side, materialize, path_exists
@@ -156,19 +156,6 @@ def stream_parse_pages(stream: DataFrame, folder: str, **kw) -> DataFrame:
     return pages.read().drop("batch_id")
 
 
-def _graph_refresh(stream: DataFrame, folder: str, publish: Callable[[G.LinkGraph, int], None], **kw) -> None:
-    spark = stream.sparkSession
-    seen = Incremental(spark, folder)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        seen.add(batch, batch_id)
-        graph = G.graph_from_link_records(seen.all_records())
-        publish(graph, batch_id)
-        graph.release()
-
-    run(stream, folder, on_batch, **kw)
-
-
 class Incremental:
     """Records seen so far, appended once per record_id: a batch appends only records whose id has
     not been stored yet (a repeat arriving in a later batch adds nothing). Their titles can be
@@ -193,10 +180,6 @@ class Incremental:
         self.titles.append(titles, batch_id)
         return self.titles.read().where(F.col("batch_id") == batch_id).select("title")
 
-    def all_records(self) -> DataFrame:
-        """Every stored record; each record_id is stored once, so no de-duplication."""
-        return self.records.read().drop("batch_id")
-
     def all_titles(self) -> DataFrame:
         """``title`` of everything seen, each once."""
         return self.titles.read().select("title")
@@ -214,6 +197,24 @@ def _links_of(recs: DataFrame) -> DataFrame:
     return recs.where(F.col("has_body")).select(F.col("title").alias("src"), F.explode("links").alias("dst"))
 
 
+def _list_rows(fresh: DataFrame, lists: DataFrame, known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What a batch adds to the out-link lists (``title, outlinks, targets, red``): targets of its records
+    ``fresh``, and of red links in the stored ``lists`` whose target just ``arrived``. ``known`` and ``arrived``
+    hold titles as ``dst``, each with what stands for it in ``targets``."""
+    links = _links_of(fresh).join(join_side(known), "dst", "left").select("src", "dst", "target", F.col("target").isNull().alias("is_red"))
+    red = lists.select(F.col("title").alias("src"), F.explode("red").alias("dst"))
+    mended = red.join(join_side(arrived), "dst").select("src", "dst", "target", F.lit(False).alias("is_red"))
+    # Pages without links have a list too.
+    pages = fresh.where(F.col("has_body")).select(
+        F.col("title").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(None).alias("target"), F.lit(False).alias("is_red")
+    )
+    return links.unionByName(mended).unionByName(pages).groupBy(F.col("src").alias("title")).agg(
+        F.collect_list(F.when(~F.col("is_red"), F.col("dst"))).alias("outlinks"),
+        F.collect_list("target").alias("targets"),
+        F.collect_list(F.when(F.col("is_red"), F.col("dst"))).alias("red"),
+    )
+
+
 def stream_outlink_graph(stream: DataFrame, folder: str, **kw) -> DataFrame:
     """Out-link lists of everything seen so far (``title, outlinks``). Each batch upserts the pages
     it brings targets for: those of new records, and those of red links whose target just arrived.
@@ -224,20 +225,9 @@ def stream_outlink_graph(stream: DataFrame, folder: str, **kw) -> DataFrame:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = seen.add(batch, batch_id)
-        arrived = seen.add_titles(fresh, batch_id).withColumnRenamed("title", "dst")
-        known = seen.all_titles().select(F.col("title").alias("dst"), F.lit(True).alias("_known"))
-        links = _links_of(fresh).join(join_side(known), "dst", "left").select("src", "dst", F.col("_known").isNull().alias("is_red"))
-        red = lists.read().select(F.col("title").alias("src"), F.explode("red").alias("dst"))
-        mended = red.join(join_side(arrived), "dst", "left_semi").select("src", "dst", F.lit(False).alias("is_red"))
-        # Pages without links have a list too.
-        pages = fresh.where(F.col("has_body")).select(
-            F.col("title").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(False).alias("is_red")
-        )
-        upd = links.unionByName(mended).unionByName(pages).groupBy(F.col("src").alias("title")).agg(
-            F.collect_list(F.when(~F.col("is_red"), F.col("dst"))).alias("outlinks"),
-            F.collect_list(F.when(F.col("is_red"), F.col("dst"))).alias("red"),
-        )
-        lists.append(upd, batch_id)
+        arrived = seen.add_titles(fresh, batch_id).select(F.col("title").alias("dst"), F.lit(True).alias("target"))
+        known = seen.all_titles().select(F.col("title").alias("dst"), F.lit(True).alias("target"))
+        lists.append(_list_rows(fresh, lists.read(), known, arrived).drop("targets"), batch_id)
 
     run(stream, folder, on_batch, **kw)
     return lists.read().groupBy("title").agg(F.array_sort(F.flatten(F.collect_list("outlinks"))).alias("outlinks"))
@@ -317,19 +307,63 @@ def stream_revisions_per_day(stream: DataFrame, folder: str, **kw) -> DataFrame:
     return _latest_per_key(days, "day")
 
 
+def _number_titles(names: BatchTable, fresh: DataFrame, batch_id: int) -> None:
+    """Store the titles of the batch's records ``fresh`` that no earlier batch held, each with a number
+    of its own (``title, id``)."""
+    if names.holds(batch_id):
+        return
+    known = names.read()
+    titles = fresh.select("title").distinct().join(known, "title", "left_anti")
+    numbered = number_rows(titles, [F.col("title")], name="id")
+    names.append(numbered.select("title", (F.col("id") + F.lit(known.count())).alias("id")), batch_id)
+
+
+def _rank_lists(lists: BatchTable, names: BatchTable, target: str) -> DataFrame:
+    """Rank the pages of the stored ``lists`` and publish the results under ``target``. Titles are numbers
+    until the reports are made."""
+    rows = lists.read()
+    pages = materialize(rows.groupBy(F.col("id").alias("src")).agg(F.sum(F.size("targets")).alias("out_degree")))
+    n = pages.count()
+    links = rows.select(F.col("id").alias("src"), F.explode("targets").alias("dst"))
+    edges = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("edges")).join(join_side(pages), "src")
+    vertices = pages.select(F.col("src").alias("title"))
+    ranked = vertices.union(links.select("dst")).distinct()
+    snaps = R.rank_links(edges, ranked, vertices.withColumn("rank", F.lit(1.0 / max(n, 1))), n) if n else {}
+    reports = {}
+    for k in R.SNAPSHOTS:
+        kept = R.filter_ranks(snaps[k], n) if n else vertices.withColumn("rank", F.lit(0.0))
+        named = names.read().join(join_side(kept.withColumnRenamed("title", "id")), "id")
+        reports[k] = C.report(named.select("title", "rank"), n)
+    # Laid out in title order before the lists are merged, so that publishing them in that order moves them once.
+    merged = rows.select("title", "outlinks").repartitionByRange("title").groupBy("title")
+    adjacency = merged.agg(F.sort_array(F.flatten(F.collect_list("outlinks"))).alias("outlinks"))
+    return C.publish_reports(adjacency, n, reports, target)
+
+
 def stream_rank_refresh(stream: DataFrame, folder: str, **kw) -> DataFrame:
     """Re-rank everything seen so far after every batch and republish ``outlinks``,
     ``page_count`` and both rankings under ``folder/published/batch_id=<id>/attempt-*``; returns
-    the newest rankings (``iteration, title, rank, position``)."""
+    the newest rankings (``iteration, title, rank, position``).
+
+    Out-link lists grow as in :func:`stream_outlink_graph`, with the targets' numbers beside their
+    titles, so a link is looked up when it arrives and the rank rounds join and shuffle numbers."""
     spark = stream.sparkSession
+    seen = Incremental(spark, folder)
+    names = BatchTable(spark, f"{folder}/titles", "title string, id bigint")
+    lists = BatchTable(spark, f"{folder}/lists", "title string, id bigint, outlinks array<string>, targets array<bigint>, red array<string>")
     out = BatchTable(spark, f"{folder}/results", "iteration int, title string, rank double, position bigint")
 
-    def publish(g: G.LinkGraph, b: int) -> None:
-        if out.holds(b):
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if out.holds(batch_id):
             return
+        fresh = seen.add(batch, batch_id)
+        _number_titles(names, fresh, batch_id)
+        known = names.read().select(F.col("title").alias("dst"), F.col("id").alias("target"), "batch_id")
+        arrived = known.where(F.col("batch_id") == batch_id).drop("batch_id")
+        lists.append(_list_rows(fresh, lists.read(), known.drop("batch_id"), arrived).join(names.read().drop("batch_id"), "title"), batch_id)
         # a replayed batch publishes into a fresh attempt folder next to any partial one
-        target = f"{folder}/published/batch_id={b}/attempt-{uuid.uuid4().hex[:12]}"
-        out.append(C.rank_graph(g, target), b)
+        target = f"{folder}/published/batch_id={batch_id}/attempt-{uuid.uuid4().hex[:12]}"
+        out.append(_rank_lists(lists, names, target), batch_id)
 
-    _graph_refresh(stream, folder, publish, **kw)
+    run(stream, folder, on_batch, **kw)
     return out.latest()
